@@ -17,7 +17,9 @@ PLAIN_FORMAT = "yyyy-MM-dd HH:mm:ss"
 ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 _PLAIN_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-_ISO_TIME = r"\A(\d{4}-\d\d-\d\d[T ]\d\d:\d\d)(:\d\d(?:\.\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
+_ISO_PARTS = (r"(\d{4}-\d\d-\d\d[T ]\d\d:\d\d)", r"(:\d\d(?:\.\d+)?)", r"(Z|[+-]\d\d(?::?\d\d)?)")
+_ISO_TIME = r"\A{}{}?{}?\z".format(*_ISO_PARTS)
+_COMPLETE_ISO_TIME = r"\A{}{}{}\z".format(*_ISO_PARTS)
 
 Span = timedelta | Column
 
@@ -72,8 +74,8 @@ def parse_utc_text(text: Column) -> Column:
 def parse_iso_time(text: Column) -> Column:
     """The time that an ISO-8601 text names, in UTC if it gives no offset, or null."""
     minute, seconds, offset = (F.regexp_extract(text, _ISO_TIME, group) for group in (1, 2, 3))
-    complete = F.concat(minute, _or_default(seconds, ":00"), _or_default(offset, "Z"))
-    return complete.try_cast("timestamp")
+    completed = F.concat(minute, _or_default(seconds, ":00"), _or_default(offset, "Z"))
+    return F.when(text.rlike(_COMPLETE_ISO_TIME), text).otherwise(completed).try_cast("timestamp")
 
 
 def _or_default(text: Column, default: str) -> Column:

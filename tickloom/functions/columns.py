@@ -1,5 +1,7 @@
 """Small helpers for handling columns."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def using(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` evaluated once however often the body reads it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def computed_once(value: Column) -> Column:
     """`value` for a `select`, evaluated once per row however many later filters read it.
 

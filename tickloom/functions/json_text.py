@@ -6,11 +6,13 @@ seal. A cut or any rubbish breaks the envelope, adds an element or keeps the par
 """
 
 import uuid
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickloom.functions.columns import using
 from tickloom.schemas import INT, STRING, record
 
 # Drawn anew by each process, so that no message can bring its own seal.
@@ -27,9 +29,17 @@ def parse_value(text: Column, kind: T.DataType) -> Column:
     return F.get(_intact_envelope(text, kind)["items"], 0)
 
 
-def parse_object(text: Column, *keys: str) -> Column:
-    """A struct of the named top-level members as text, or null if the text is no JSON object."""
-    return parse_value(text, record(**dict.fromkeys(keys, STRING)))
+def parse_object(text: Column, readers: Mapping[str, Callable[[Column], Column]]) -> Column:
+    """A struct of the named top-level members, or null if the text is no JSON object.
+
+    Each member goes to its reader as text, so a number may be quoted or bare, and a bad member spoils no other.
+    """
+
+    def read(members: Column) -> Column:
+        fields = [reader(members[key]).alias(key) for key, reader in readers.items()]
+        return F.when(members.isNotNull(), F.struct(*fields))
+
+    return using(parse_value(text, record(**dict.fromkeys(readers, STRING))), read)
 
 
 def is_well_formed(text: Column) -> Column:
@@ -44,14 +54,16 @@ def quote(text: Column) -> Column:
 
 def unquote(text: Column) -> Column:
     """The content of a JSON string, null for a broken one, and any other text as it is."""
-    return F.when(text.rlike(r'\A\s*"'), parse_value(text, STRING)).otherwise(text)
+    is_string = F.ltrim(text, F.lit(" \t\r\n")).startswith('"')
+    return F.when(is_string, parse_value(text, STRING)).otherwise(text)
 
 
 def _intact_envelope(text: Column, kind: T.DataType) -> Column:
     sealed = F.concat(F.lit('{"items":['), text, F.lit(f'],"{_SEAL}":1}}'))
     schema = record(items=T.ArrayType(kind), damaged=STRING, **{_SEAL: INT})
 
-    def is_intact(envelope: Column) -> Column:
-        return envelope[_SEAL].isNotNull() & envelope["damaged"].isNull() & (F.size(envelope["items"]) == 1)
+    def if_intact(envelope: Column) -> Column:
+        intact = envelope[_SEAL].isNotNull() & envelope["damaged"].isNull() & (F.size(envelope["items"]) == 1)
+        return F.when(intact, envelope)
 
-    return F.get(F.filter(F.array(F.from_json(sealed, schema, _STRICT)), is_intact), 0)
+    return using(F.from_json(sealed, schema, _STRICT), if_intact)

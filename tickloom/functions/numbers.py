@@ -16,6 +16,11 @@ def parse_double(text: Column) -> Column:
     return F.when(text.rlike(_NUMBER), text.try_cast("double"))
 
 
+def parse_long(text: Column) -> Column:
+    """The 64-bit integer that the text spells, or null. A fraction is not cut off but refused."""
+    return text.try_cast("long")
+
+
 def is_finite(value: ColumnOrName) -> Column:
     """False for NaN and the infinities, null for null. Written as a range so that scans can apply it."""
     number = as_column(value)

@@ -4,13 +4,19 @@ A topic message is a tick's JSON text, encoded once more as a JSON string, in UT
 JSON object of a bar's seven fields, with times as UTC text.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tickloom.functions import json_text
-from tickloom.functions.clock import ISO_FORMAT, parse_iso_time, utc_text
-from tickloom.functions.numbers import finite_or_null, parse_double
-from tickloom.schemas import DOUBLE, PRICES, TICK, TIME
+from tickloom.functions.clock import ISO_FORMAT, parse_iso_time, parse_utc_text, utc_text
+from tickloom.functions.columns import as_column, using
+from tickloom.functions.numbers import finite_or_null, parse_double, parse_long
+from tickloom.schemas import BAR, DOUBLE, LONG, PRICES, STRING, TICK, TIME
+
+_TICK_READERS = {STRING: as_column, LONG: parse_long, DOUBLE: parse_double, TIME: parse_iso_time}
+_BAR_READERS = _TICK_READERS | {TIME: parse_utc_text}
 
 
 def wrap(payload: Column) -> Column:
@@ -25,7 +31,7 @@ def message_text(value: Column) -> Column:
 
 def unwrap(value: Column) -> Column:
     """The JSON text that a topic message carries, whether it was encoded once or twice."""
-    return json_text.unquote(message_text(value))
+    return using(message_text(value), json_text.unquote)
 
 
 def strip_wrapping(text: Column) -> Column:
@@ -33,14 +39,14 @@ def strip_wrapping(text: Column) -> Column:
     return F.regexp_replace(F.replace(text, F.lit("\\")), r'\A"|"\z', "")
 
 
-def tick_field(members: Column, name: str) -> Column:
-    """One typed field from a tick's members as text; null if it is missing or unreadable."""
-    text, kind = members[name], TICK[name].dataType
-    if kind == DOUBLE:
-        return parse_double(text)
-    if kind == TIME:
-        return parse_iso_time(text)
-    return text.try_cast(kind)
+def parse_tick(text: Column, fields: Sequence[str]) -> Column:
+    """A struct of the named tick fields, each null if missing or unreadable; null if the text is no object."""
+    return json_text.parse_object(text, {name: _TICK_READERS[TICK[name].dataType] for name in fields})
+
+
+def parse_bar(text: Column) -> Column:
+    """A struct of a bar's fields, each null if missing or unreadable; null if the text is no object."""
+    return json_text.parse_object(text, {field.name: _BAR_READERS[field.dataType] for field in BAR})
 
 
 def tick_json() -> Column:

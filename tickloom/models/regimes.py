@@ -5,6 +5,7 @@ many passes. So the restarts run on a histogram of bounded size, and only the be
 where it usually converges in a pass or two.
 """
 
+from collections.abc import Callable
 from datetime import timedelta
 
 import numpy as np
@@ -22,6 +23,8 @@ FEATURES = ("volatility", "swing")
 _CELLS_PER_LOG_UNIT = 12
 _RESTARTS = 40
 _LEAST_GAIN = 1e-3
+# Values that differ by a smaller share count as equal, since a sum depends on the order of its terms.
+_RESOLUTION = 1e-11
 
 
 def cluster_regimes(
@@ -29,7 +32,8 @@ def cluster_regimes(
 ) -> DataFrame:
     """Each product's periods with their `regime`, numbered from 0 by rising mean volatility."""
     periods = scratch.materialize(describe_periods(bars, period, least_returns), "periods")
-    scales = periods.agg(*[F.stddev_pop(name).alias(name) for name in FEATURES]).first()
+    spreads = [F.greatest(F.stddev_pop(name), _RESOLUTION * F.avg(name)).alias(name) for name in FEATURES]
+    scales = periods.agg(*spreads).first()
     # Distances do not depend on where zero lies, so scaling is all that standardising needs here.
     points = periods.withColumn("point", F.array(*[F.col(name) / (scales[name] or 1.0) for name in FEATURES]))
     cells = _histogram(points)
@@ -50,13 +54,13 @@ def describe_periods(bars: DataFrame, period: timedelta, least_returns: int) ->
     return described.where(F.col("returns") >= least_returns).drop("returns")
 
 
-def _mean_point() -> Column:
-    return F.array(*[F.avg(F.col("point")[axis]) for axis in range(len(FEATURES))]).alias("mean")
+def _per_axis(aggregate: Callable[[Column], Column]) -> Column:
+    return F.array(*[aggregate(F.col("point")[axis]) for axis in range(len(FEATURES))])
 
 
 def _histogram(points: DataFrame) -> list[Row]:
     cell = [F.floor(F.log(name) * _CELLS_PER_LOG_UNIT) for name in FEATURES]
-    cells = points.groupBy(*cell).agg(_mean_point(), F.count("*").alias("size"))
+    cells = points.groupBy(*cell).agg(_per_axis(F.avg).alias("mean"), F.count("*").alias("size"))
     return sorted(cells.select("mean", "size").collect())
 
 
@@ -97,21 +101,38 @@ def _nearest(centres: list[list[float]]) -> Column:
 def _converge(points: DataFrame, centres: list[list[float]], count: int) -> list[list[float]]:
     """Lloyd's iteration over all points. Returns the centres in the order of their clusters' mean volatility."""
     while True:
-        assigned = points.select("point", _nearest(centres).alias("nearest"))
-        clusters = assigned.groupBy("nearest.cluster").agg(
-            _mean_point(),
-            F.count("*").alias("size"),
-            F.sum("nearest.distance").alias("cost"),
-            F.array_distinct(F.array(F.min("point"), F.max("point"))).alias("extremes"),
-        )
-        found = sorted(clusters.collect(), key=lambda cluster: cluster.mean)
-        widest = max(found, key=lambda cluster: (len(cluster.extremes), cluster.cost))
-        if len(found) < count and len(widest.extremes) > 1:
-            centres = [cluster.mean for cluster in found if cluster is not widest] + widest.extremes
+        clusters = _clusters(points, centres)
+        used = [centres[cluster.cluster] for cluster in clusters]
+        centres = [cluster.mean for cluster in clusters]
+        divisible = [cluster for cluster in clusters if _extent(cluster).any()]
+        if not divisible:
+            return used
+        if len(clusters) < count:
+            centres.append(_offshoot(max(divisible, key=lambda cluster: cluster.cost)))
             continue
-        used = [centres[cluster.cluster] for cluster in found]
-        centres = [cluster.mean for cluster in found]
-        movable_sizes = [cluster.size if len(cluster.extremes) > 1 else 0 for cluster in found]
-        gain = movable_sizes @ ((np.array(centres) - used) ** 2).sum(axis=1)
-        if gain <= _LEAST_GAIN * sum(cluster.cost for cluster in found):
+        gain = [cluster.size for cluster in clusters] @ ((np.array(centres) - used) ** 2).sum(axis=1)
+        if gain <= _LEAST_GAIN * sum(cluster.cost for cluster in clusters):
             return used
+
+
+def _clusters(points: DataFrame, centres: list[list[float]]) -> list[Row]:
+    """A summary of the points nearest to each centre that has any, by rising mean."""
+    assigned = points.select("point", _nearest(centres).alias("nearest"))
+    clusters = assigned.groupBy("nearest.cluster").agg(
+        _per_axis(F.avg).alias("mean"),
+        _per_axis(F.min).alias("least"),
+        _per_axis(F.max).alias("greatest"),
+        F.count("*").alias("size"),
+        F.sum("nearest.distance").alias("cost"),
+    )
+    return sorted(clusters.collect(), key=lambda cluster: cluster.mean)
+
+
+def _extent(cluster: Row) -> np.ndarray:
+    return np.maximum(np.multiply(cluster.greatest, 1 - _RESOLUTION) - cluster.least, 0)
+
+
+def _offshoot(cluster: Row) -> list[float]:
+    """A second centre for a cluster: its mean, moved to the far end of its longest axis."""
+    axis = _extent(cluster).argmax()
+    return [cluster.greatest[axis] if index == axis else value for index, value in enumerate(cluster.mean)]

@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import json_text, wire
-from tickloom.functions.clock import parse_utc_text
 from tickloom.functions.columns import computed_once
-from tickloom.functions.numbers import finite_or_null, parse_double
+from tickloom.functions.numbers import finite_or_null
 from tickloom.operators.ticks import TICKER, valid_ticks
-from tickloom.schemas import BAR, PRICES, TICK
+from tickloom.schemas import BAR_KEY, TICK
 
 # The fields that decide whether a tick is valid and where it stands in event order.
 CORE_FIELDS = ("type", "sequence", "product_id", "price", "time")
@@ -29,11 +28,8 @@ def encode_ticks(ticks: DataFrame) -> DataFrame:
 
 def decode_ticks(messages: DataFrame, fields: Sequence[str] = tuple(TICK.names)) -> DataFrame:
     """Add the named tick fields, null where missing or unreadable, and `is_object`, to every message."""
-    payloads = messages.withColumn("_payload", wire.unwrap(F.col("value")))
-    parsed = payloads.withColumn("_members", computed_once(json_text.parse_object(F.col("_payload"), *fields)))
-    members = F.col("_members")
-    typed = [wire.tick_field(members, name).alias(name) for name in fields]
-    return parsed.select(*messages.columns, *typed, members.isNotNull().alias("is_object"))
+    parsed = messages.withColumn("_tick", computed_once(wire.parse_tick(wire.unwrap(F.col("value")), fields)))
+    return parsed.select(*messages.columns, "_tick.*", F.col("_tick").isNotNull().alias("is_object"))
 
 
 def decode_valid_ticks(messages: DataFrame, *more_fields: str) -> DataFrame:
@@ -44,16 +40,10 @@ def decode_valid_ticks(messages: DataFrame, *more_fields: str) -> DataFrame:
 def decode_stripped(messages: DataFrame) -> DataFrame:
     """Show what a consumer that strips backslashes and outer quotes makes of each message that is text."""
     texts = messages.select("msg_offset", wire.message_text(F.col("value")).alias("text")).dropna(subset="text")
-    members = F.col("members")
     return (
         texts.select("msg_offset", wire.strip_wrapping(F.col("text")).alias("stripped"))
-        .withColumn("members", computed_once(json_text.parse_object(F.col("stripped"), "product_id", "side", "price")))
-        .select(
-            "msg_offset",
-            "stripped",
-            members.isNotNull().alias("readable"),
-            *[wire.tick_field(members, name).alias(name) for name in ("product_id", "side", "price")],
-        )
+        .withColumn("tick", computed_once(wire.parse_tick(F.col("stripped"), ["product_id", "side", "price"])))
+        .select("msg_offset", "stripped", F.col("tick").isNotNull().alias("readable"), "tick.*")
     )
 
 
@@ -78,15 +68,8 @@ def encode_bars(bars: DataFrame) -> DataFrame:
 
 def decode_bars(messages: DataFrame) -> DataFrame:
     """Replace `data` by the bar it describes, and drop the messages that name no product or start."""
-    members = F.col("_members")
-    parsed = messages.withColumn("_members", computed_once(json_text.parse_object(F.col("data"), *BAR.names)))
-    bars = parsed.select(
-        *messages.drop("data").columns,
-        members["product_id"].alias("product_id"),
-        *[parse_utc_text(members[name]).alias(name) for name in ("start_time", "end_time")],
-        *[parse_double(members[name]).alias(name) for name in PRICES],
-    )
-    return bars.dropna(subset=["product_id", "start_time"])
+    parsed = messages.withColumn("_bar", computed_once(wire.parse_bar(F.col("data"))))
+    return parsed.select(*messages.drop("data").columns, "_bar.*").dropna(subset=BAR_KEY)
 
 
 def _rejection_reason() -> Column:

@@ -21,7 +21,7 @@ def ratio_chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_chart_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each product's 36 newest quarter-hour bars, taking pushed messages as fresher than the store."""
-    received = charts.received_bars(read_table(spark, data_dir, "bar_messages"))
+    received = charts.received_bars(read_table(spark, data_dir, "bar_messages", spread=True))
     return charts.period_chart(read_bars(spark, data_dir), received)
 
 

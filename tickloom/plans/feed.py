@@ -25,12 +25,12 @@ def feed_bridge_publish(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def tick_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type the fields of every topic message, leaving null whatever cannot be read."""
-    return messages.decode_ticks(read_table(spark, data_dir, "feed_messages")).select("msg_offset", *TICK.names)
+    return messages.decode_ticks(_topic_messages(spark, data_dir)).select("msg_offset", *TICK.names)
 
 
 def tick_decode_stripped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which messages an older consumer, which just deletes backslashes and outer quotes, can still read."""
-    return messages.decode_stripped(read_table(spark, data_dir, "feed_messages"))
+    return messages.decode_stripped(_topic_messages(spark, data_dir))
 
 
 def tick_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -39,7 +39,7 @@ def tick_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = No
     One write fills both tables, as the folders `verdict=loaded` and `verdict=rejected`. The topic is decoded
     once, and no failure can leave a message in both or in neither.
     """
-    judged = messages.judge_messages(read_table(spark, data_dir, "feed_messages"))
+    judged = messages.judge_messages(_topic_messages(spark, data_dir))
     stored = Workspace(spark, out_dir).save("messages", judged, partition_by=["verdict"])
     return stored.where(F.col("verdict") == "rejected").select("msg_offset", "reason")
 
@@ -56,7 +56,7 @@ def subscribed_ticks(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def tick_replay_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the archive's valid ticks as topic messages, for running the streaming jobs over history."""
     topic = Workspace(spark, out_dir).topic("topic", record(arrival_id=LONG, value=BINARY))
-    topic.publish(messages.encode_ticks(valid_ticks(read_table(spark, data_dir, "ticks"))))
+    topic.publish(messages.encode_ticks(valid_ticks(read_table(spark, data_dir, "ticks", spread=True))))
     shown = ("product_id", "sequence", "time", "price", "side", "last_size")
     return messages.decode_ticks(topic.read(), shown).drop("is_object")
 
@@ -64,8 +64,12 @@ def tick_replay_publish(spark: SparkSession, data_dir: str, out_dir: str | None
 def tick_archive_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build an archive, divided by date, that holds every tick once: first the recorded ones, then the topic's."""
     archive = Workspace(spark, out_dir).table("archive", ARCHIVED_TICK, dated_by="time")
-    from_topic = messages.decode_ticks(read_table(spark, data_dir, "feed_messages"))
+    from_topic = messages.decode_ticks(_topic_messages(spark, data_dir))
     archive_new_ticks(archive, valid_ticks(read_table(spark, data_dir, "ticks")), "arrival_id", origin="archive")
     archive_new_ticks(archive, valid_ticks(from_topic), "msg_offset", origin="topic")
     tick_date = utc_date("time").alias("tick_date")
     return archive.read().select("product_id", "sequence", "time", "price", tick_date, "origin")
+
+
+def _topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "feed_messages", spread=True)

@@ -12,24 +12,23 @@ from tickloom.streaming.views import ARTICLE, keep_articles
 
 def headline_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give what the news panel shows for each response: the titles and links of its first ten articles."""
-    return news.panel_headlines(read_table(spark, data_dir, "news_responses"))
+    return news.panel_headlines(_responses(spark, data_dir))
 
 
 def headline_panel_stays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure each article's spells on a source's panel, as a sign of how much it mattered."""
-    return news.panel_stays(read_table(spark, data_dir, "news_responses"))
+    return news.panel_stays(_responses(spark, data_dir))
 
 
 def headline_currency_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how many new headlines, from how many sources, named each traded currency each day."""
-    responses = read_table(spark, data_dir, "news_responses")
-    return news.currency_mentions(responses, read_table(spark, data_dir, "products"))
+    return news.currency_mentions(_responses(spark, data_dir), read_table(spark, data_dir, "products"))
 
 
 def headline_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare a currency's dollar price when a headline named it with its price a quarter of an hour later."""
     return news.price_reactions(
-        read_table(spark, data_dir, "news_responses"),
+        _responses(spark, data_dir),
         read_table(spark, data_dir, "products"),
         positive_ticks(read_table(spark, data_dir, "ticks")),
     )
@@ -41,3 +40,7 @@ def stream_article_upsert(spark: SparkSession, data_dir: str, out_dir: str | Non
     articles = work.keyed("articles", ARTICLE, ["url"])
     keep_articles(stream_table(spark, data_dir, "news_responses"), articles, Run(work.checkpoint)).awaitTermination()
     return articles.read()
+
+
+def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "news_responses", spread=True)

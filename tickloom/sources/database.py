@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.clock import utc_date
-from tickloom.schemas import STRING
 from tickloom import scratch
+from tickloom.functions.clock import utc_date
+from tickloom.schemas import BAR_KEY, BAR_REVISION, RATIO_KEY, RATIO_REVISION, STRING
+from tickloom.sources.logs import KeyedTable
 from tickloom.sources.tables import no_rows
 
 SETTINGS_PREFIX = "spark.tickloom.database."
@@ -25,7 +26,7 @@ class Database:
     `options` are JDBC properties, such as user and password. At most `connections` tasks use it at once.
     """
 
-    spark: SparkSession
+    spark: SparkSession = field(repr=False)
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
@@ -45,9 +46,21 @@ class Database:
             return cls(spark, options.pop("url"), options)
         if not scratch.runs_in_one_process(spark):
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
-        spark._jvm.java.lang.System.setProperty("derby.stream.error.field", "java.lang.System.err")
+        # Derby would otherwise leave a log file in the working directory.
+        spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
         return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
 
+    def bar_tables(self, products: Sequence[str]) -> dict[str, KeyedTable]:
+        """A table of bar revisions for each product."""
+        return {
+            product: KeyedTable(DatabaseTable(self, f"bars-{product}", BAR_REVISION, "start_time"), BAR_KEY)
+            for product in products
+        }
+
+    def ratio_table(self) -> KeyedTable:
+        """The table of stored ratios."""
+        return KeyedTable(DatabaseTable(self, "ratios", RATIO_REVISION, "time"), RATIO_KEY)
+
     def has_table(self, name: str) -> bool:
         """Whether a table of exactly that name exists in the connection's schema."""
         with self._connect() as connection:

@@ -47,6 +47,7 @@ STATEMENTS = {
     "stream_bar_push": streams_sql.PUSHED_BARS,
     "stream_bar_revisions": streams_sql.BAR_REVISIONS,
     "stream_late_tick_quarantine": streams_sql.LATE_TICKS,
+    "late_tick_bar_repair": streams_sql.REPAIRED_BARS,
     "stream_closed_bars": streams_sql.CLOSED_BARS,
     "stream_pair_ratio": streams_sql.CURRENT_RATIOS,
     "stream_tick_ratio": streams_sql.TICK_RATIOS,
@@ -71,12 +72,15 @@ STATEMENTS = {
     "trade_id_gaps": audits_sql.SKIPPED_TRADES,
     "tick_repeat_audit": audits_sql.REPEATED_TICKS,
     "price_spike_ticks": audits_sql.PRICE_SPIKES,
+    "price_precision_audit": audits_sql.PRECISION_LOSSES,
+    "subscription_coverage": audits_sql.SUBSCRIPTION_YIELDS,
     "bar_revision_audit": audits_sql.REVISION_SUMMARY,
     "bar_store_reconciliation": audits_sql.STORE_FINDINGS,
     "headline_panel": news_sql.PANEL_HEADLINES,
     "headline_panel_stays": news_sql.PANEL_STAYS,
     "headline_currency_mentions": news_sql.CURRENCY_MENTIONS,
     "headline_price_reaction": news_sql.PRICE_REACTIONS,
+    "stream_headline_panel": news_sql.CURRENT_PANELS,
     "stream_article_upsert": news_sql.ARTICLE_HISTORIES,
 }
 

@@ -5,7 +5,8 @@ import pytest
 from tests.compare import assert_matches_sql
 from tickloom.catalog import JOBS
 from tickloom.cli import main
-from tickloom.plans import bars_sql, streams_sql
+from tickloom.plans import bars_sql
+from tickloom.plans.common_sql import MINUTE_BARS, SOCKET
 from tickloom.sources.workspace import Workspace
 
 
@@ -28,10 +29,11 @@ def test_an_output_folder_is_refused_for_a_job_that_keeps_no_tables(capsys):
     assert "--save" in capsys.readouterr().err
 
 
-def test_app_tracks_the_pair_that_it_is_given(spark, awkward_dir, tmp_path):
-    topic = f"{awkward_dir}/feed_messages.parquet"
-    main(["app", topic, str(tmp_path), "--pair", "cross", "ETH-USD", "ETH-BTC"], spark)
+def test_the_app_reads_what_the_bridge_published_and_tracks_the_given_pair(spark, awkward_dir, tmp_path):
+    places = ["--topic", str(tmp_path / "topic"), "--out", str(tmp_path)]
+    main(["bridge", awkward_dir, *places], spark)
+    main(["app", *places, "--pair", "cross", "ETH-USD", "ETH-BTC"], spark)
     work = Workspace(spark, str(tmp_path))
-    stored = work.bar_tables(["ETH-USD"])["ETH-USD"].read()
-    assert_matches_sql(stored, awkward_dir, f"{streams_sql.STORED_BARS} AND product_id = 'ETH-USD'")
+    expected = f"WITH {SOCKET}, {MINUTE_BARS} SELECT * FROM minute_bars WHERE product_id = 'ETH-BTC'"
+    assert_matches_sql(work.bar_tables(["ETH-BTC"])["ETH-BTC"].read(), awkward_dir, expected)
     assert [row.product_id for row in work.ratio_table().read().collect()] == ["cross"]

@@ -23,6 +23,7 @@ PATIENT_STREAMS = [
     "stream_tick_ratio",
     "stream_feed_sessions",
     "stream_feed_health",
+    "stream_headline_panel",
     "stream_article_upsert",
 ]
 # Streaming jobs that wait five minutes for late ticks.

@@ -86,6 +86,14 @@ def test_only_top_level_keys_of_the_exact_name_count(spark):
     assert_rows(messages.decode_ticks(topic(spark, [text])).select("price", "type", "side"), [(None, None, " Buy ")])
 
 
+def test_a_wanted_product_is_found_however_its_name_is_escaped(spark):
+    texts = [GOOD.replace("BTC-USD", spelling) for spelling in ("BTC-USD", "BTC\\u002dUSD", "A\\/B", "BTC-USDT")]
+    values = [*texts, *map(json.dumps, texts), json.dumps(GOOD).replace("B", "\\u0042"), b"\xf0BTC-USD"]
+    for product, count in [("BTC-USD", 5), ("A/B", 2)]:
+        found = messages.decode_ticks_of(topic(spark, values), [product])
+        assert_rows(found.select("product_id"), [(product,)] * count)
+
+
 def test_the_first_fault_is_given_as_the_reason(spark):
     cases = {
         None: "empty",
@@ -98,7 +106,8 @@ def test_the_first_fault_is_given_as_the_reason(spark):
         GOOD.replace("67123.45", "NaN"): "bad_price",
         GOOD.replace("67123.45", "-1"): None,
     }
-    assert_rows(messages.judge_messages(topic(spark, cases)).select("msg_offset", "reason"), enumerate(cases.values()))
+    verdicts = messages.validate_messages(topic(spark, cases))
+    assert_rows(verdicts.select("msg_offset", "reason"), enumerate(cases.values()))
 
 
 def test_stripping_damages_escapes_and_removes_only_the_outermost_quotes(spark):

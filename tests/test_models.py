@@ -34,9 +34,9 @@ def bars_with_returns(spark, moves: dict):
 
 
 def test_ratio_forecasts_equal_least_squares_on_the_training_part(spark, data_dir):
-    points = table(data_dir, f"WITH {RATIO_STORE} SELECT * FROM points WHERE isfinite(ratio) AND ratio > 0 ORDER BY time")
+    points = table(data_dir, f"WITH {RATIO_STORE} SELECT * FROM points WHERE isfinite(ratio) AND ratio > 0")
     training, held_out = [], []
-    for _, pair in points.groupby("product_id"):
+    for _, pair in points.sort_values("time").groupby("product_id"):
         change = np.log(pair.ratio / pair.ratio.shift())
         lags = {name: change.shift(lag) for lag, name in enumerate("yabc")}
         examples = pair.assign(previous=pair.ratio.shift(), **lags).dropna()
@@ -163,7 +163,8 @@ def assert_near_optimal(result, series: dict) -> None:
     shares = np.concatenate([[0, 1], 1 / (1 + np.exp(np.linspace(-10, 10, 200)))])
     persistence, alpha_share = np.meshgrid(0.999 * shares, shares)
     fits = rows_of(result)
-    assert [fit[0] for fit in fits] == sorted(name for name, moves in series.items() if len(moves) >= 36 and moves.any())
+    fittable = [product for product, moves in series.items() if len(moves) >= 36 and moves.any()]
+    assert [fit[0] for fit in fits] == sorted(fittable)
     for product, count, mean_square, alpha, beta, next_volatility in fits:
         moves = series[product]
         assert alpha >= 0 and beta >= 0 and alpha + beta <= 0.999

@@ -85,7 +85,8 @@ def test_decayed_sums_carry_a_value_through_many_chunks(spark):
     for position, value in enumerate(values):
         fast, slow = 0.5 * fast + value, 0.99 * slow + value
         expected.append(("key", position, fast, slow))
-    rows = frame(spark, "key string, n long, fast double, slow double", [("key", n, x, x) for n, x in enumerate(values)])
+    inputs = [("key", position, value, value) for position, value in enumerate(values)]
+    rows = frame(spark, "key string, n long, fast double, slow double", inputs)
     assert_rows(decayed_sums(rows, ["key"], "n", {"fast": 0.5, "slow": 0.99}), expected, relative=1e-12)
 
 

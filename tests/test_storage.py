@@ -135,5 +135,6 @@ def test_kafka_records_carry_other_columns_as_headers_and_get_unique_offsets(spa
     outgoing = to_kafka_records(frame(spark, "frame_id long, value binary", [(7, b"x")]))
     assert rows_of(outgoing) == [(b"x", [{"key": "frame_id", "value": b"7"}])]
     records = [(0, 5, at(0), b"a"), (1, 5, at(0), b"b"), (0, 6, at(1), b"c")]
-    incoming = from_kafka_records(frame(spark, "partition int, offset long, timestamp timestamp, value binary", records))
+    schema = "partition int, offset long, timestamp timestamp, value binary"
+    incoming = from_kafka_records(frame(spark, schema, records))
     assert [value for *_, value in rows_of(incoming.dropDuplicates(["msg_offset"]))] == [b"a", b"b", b"c"]

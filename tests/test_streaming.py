@@ -153,13 +153,14 @@ def test_the_ratio_outlives_a_zero_divisor_and_reaches_back_over_days(spark, fee
 
     deliver_and_run(days[:4], [5.0, 10.0, 20.0, 30.0], [7.0, 0.0, 0.0, 0.0])
     deliver_and_run(days[4:], [40.0], [9.0])
-    earlier = [("BTC-ETH", at(days[2] + 1), 5.0)] if ratio_per_bar else []
-    assert_rows(outputs.ratios.read(), [*earlier, ("BTC-ETH", at(days[3] + 1), None), ("BTC-ETH", at(days[4] + 1), 10.0)])
+    per_bar = [("BTC-ETH", at(minute + 1), ratio) for minute, ratio in zip(days[2:], [5.0, None, 10.0])]
+    assert_rows(outputs.ratios.read(), per_bar if ratio_per_bar else per_bar[1:])
 
 
 def test_settings_that_cannot_work_are_refused_before_anything_starts(feed, work):
     outputs = Outputs(print, work.bar_tables(["BTC-USD"]), work.ratio_table())
     with pytest.raises(ValueError, match="ETH-USD"):
         run_market_app(feed.messages, outputs, Run(work.checkpoint))
+    two_minutes = bars.Timing(width=timedelta(minutes=2))
     with pytest.raises(ValueError, match="multiples"):
-        bars.write_closed_bars(feed.messages, work.path("bars"), Run(work.checkpoint), [5], bars.Timing(timedelta(minutes=2)))
+        bars.write_closed_bars(feed.messages, work.path("bars"), Run(work.checkpoint), [5], two_minutes)

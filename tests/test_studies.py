@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import assert_rows, rows_of, run_sql
 from tests.market import at, flat_bars, frame, tick
-from tickloom.operators import currencies, indicators, news, returns
+from tickloom.operators import comovement, currencies, feed_audits, indicators, news, returns
 from tickloom.plans import audits, pairs, studies
 from tickloom.plans.common_sql import ARCHIVE, EVENT_ORDER, POSITIVE_ARCHIVE, STORE
 
@@ -38,7 +38,8 @@ def stepwise_strength(product, times, closes):
         return []
     moves = [np.maximum(sign * np.diff(closes), 0) for sign in (1, -1)]
     gains, losses = (smoothed([side[:14].mean(), *side[14:]], 1 / 14) for side in moves)
-    return [(product, t, 100 * up / (up + down) if up + down else None) for t, up, down in zip(times[14:], gains, losses)]
+    strengths = [100 * gain / (gain + loss) if gain + loss else None for gain, loss in zip(gains, losses)]
+    return [(product, *row) for row in zip(times[14:], strengths)]
 
 
 def test_macd_equals_the_recurrence(spark, data_dir):
@@ -82,11 +83,25 @@ def test_drawdown_takes_the_earliest_peak_and_trough(spark):
     )
 
 
+def test_narrow_price_types_flatten_or_overflow_bars(spark):
+    ticks = frame(spark, "ticks", [tick("A", 1, 0, 131072.01), tick("A", 2, 0, 131072.02), tick("A", 3, 1, 1e50)])
+    for price_type, expected in [("float", (2, 1, 1)), ("decimal(18,8)", (2, 0, 1)), ("double", (2, 0, 0))]:
+        losses = feed_audits.precision_losses(ticks, price_type)
+        assert_rows(losses.select("bars", "flattened_bars", "overflowing_bars"), [expected])
+
+
+def test_a_pair_listed_twice_does_not_double_its_observations(spark):
+    history = flat_bars(spark, {"A": [1, 2, 1, 3, 1, 4, 1], "B": [1, 2, 1, 3, 1, 4, 1]})
+    twice = frame(spark, "product_pairs", [("one", "A", "B"), ("other", "A", "B")])
+    assert_rows(comovement.comoving_groups(history, twice), [("A", "A", 1), ("B", "B", 1)])
+
+
 def test_currency_names_match_in_ascii_only(spark):
     # A made-up headline, whose non-ASCII letters would fold to SS and I.
     body = '{"articles": [{"url": "u", "title": "gro\\u00df b\\u0131t: eth-BTC2"}]}'
     listed = [(f"{base}-USD", base, "USD") for base in ("GROSS", "GRO", "BIT", "ETH", "Eth", "BTC")]
-    mentions = news.currency_mentions(frame(spark, "news_responses", [(1, at(0), "s", body)]), frame(spark, "products", listed))
+    responses = frame(spark, "news_responses", [(1, at(0), "source", body)])
+    mentions = news.currency_mentions(responses, frame(spark, "products", listed))
     assert_rows(mentions.select("base_currency"), [("GRO",), ("ETH",), ("Eth",)])
 
 

@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or start the market application."""
+"""The command line: list the jobs, run one, or start the bridge or the market application."""
 
 import argparse
 import pkgutil
@@ -9,14 +9,15 @@ from pyspark.sql import SparkSession
 
 from tickloom import catalog, scratch
 from tickloom.operators.ratios import DEFAULT_PAIR, Pair
-from tickloom.schemas import BINARY, record
 from tickloom.session import build_session
 from tickloom.sources.database import Database
+from tickloom.sources.inputs import stream_table
 from tickloom.sources.receivers import INBOX, connection_receiver, inbox_receiver
-from tickloom.sources.topics import FolderTopic, KafkaTopic
+from tickloom.sources.topics import FolderTopic, KafkaTopic, Topic
 from tickloom.sources.workspace import Workspace
 from tickloom.streaming.app import Outputs, Settings, run_market_app
 from tickloom.streaming.bars import Timing
+from tickloom.streaming.bridge import BRIDGED_MESSAGE, bridge_frames
 from tickloom.streaming.runtime import Run
 
 
@@ -42,13 +43,21 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
             result.show(truncate=40)
 
 
+def _topic(spark: SparkSession, options: argparse.Namespace) -> Topic:
+    if options.kafka:
+        return KafkaTopic(spark, options.kafka, options.topic)
+    return FolderTopic(spark, options.topic, BRIDGED_MESSAGE)
+
+
+def _run_bridge(spark: SparkSession, options: argparse.Namespace) -> None:
+    frames = stream_table(spark, options.data_dir, "socket_frames")
+    run = Run(Workspace(spark, options.out).checkpoint, options.live)
+    bridge_frames(frames, _topic(spark, options), run.part("bridge")).awaitTermination()
+
+
 def _run_app(spark: SparkSession, options: argparse.Namespace) -> None:
     work = Workspace(spark, options.out)
     pair = Pair(*options.pair)
-    if options.kafka:
-        topic = KafkaTopic(spark, options.kafka, options.topic)
-    else:
-        topic = FolderTopic(spark, options.topic, record(value=BINARY))
     if options.connect:
         receiver = connection_receiver(pkgutil.resolve_name(options.connect))
     else:
@@ -61,7 +70,7 @@ def _run_app(spark: SparkSession, options: argparse.Namespace) -> None:
         timing=Timing(lateness=timedelta(minutes=options.lateness)),
         ratio_per_bar=options.ratio_per_bar,
     )
-    run_market_app(topic.stream(), outputs, Run(work.checkpoint, options.live), settings)
+    run_market_app(_topic(spark, options).stream(), outputs, Run(work.checkpoint, options.live), settings)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -77,12 +86,18 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--out", help="keep the job's tables and checkpoints here, and resume from them")
     run.add_argument("--save", help="write the result to this new Parquet folder instead of showing its start")
 
-    app = commands.add_parser("app", help="turn a tick topic into pushed bars, stored bars and a ratio")
+    stream = argparse.ArgumentParser(add_help=False)
+    stream.add_argument("--topic", required=True, help="a folder of messages, or with --kafka the topic's name")
+    stream.add_argument("--out", required=True, help="the folder for checkpoints and tables")
+    stream.add_argument("--kafka", metavar="SERVERS", help="the Kafka bootstrap servers that hold the topic")
+    stream.add_argument("--live", action="store_true", help="keep running once the backlog is done")
+
+    bridge = commands.add_parser("bridge", parents=[stream], help="publish socket frames to a tick topic")
+    bridge.set_defaults(carry_out=_run_bridge)
+    bridge.add_argument("data_dir", help="the folder whose table socket_frames the frames are added to")
+
+    app = commands.add_parser("app", parents=[stream], help="turn a tick topic into bars and a ratio")
     app.set_defaults(carry_out=_run_app)
-    app.add_argument("topic", help="a folder of messages, or with --kafka the topic's name")
-    app.add_argument("out", help="the folder for checkpoints and tables")
-    app.add_argument("--kafka", metavar="SERVERS", help="read from these Kafka bootstrap servers")
-    app.add_argument("--live", action="store_true", help="keep running once the backlog is done")
     app.add_argument("--database", action="store_true", help="store in the database that the session names")
     app.add_argument("--connect", metavar="MODULE:FUNCTION", help="push over the connections that this opens")
     app.add_argument("--pair", nargs=3, default=DEFAULT_PAIR, metavar=("LABEL", "NUMERATOR", "DENOMINATOR"))

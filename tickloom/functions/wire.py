@@ -4,6 +4,9 @@ A topic message is a tick's JSON text, encoded once more as a JSON string, in UT
 JSON object of a bar's seven fields, with times as UTC text.
 """
 
+import functools
+import operator
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -34,6 +37,17 @@ def unwrap(value: Column) -> Column:
     return using(message_text(value), json_text.unquote)
 
 
+def may_name(value: Column, names: Sequence[str]) -> Column:
+    """False only for messages that cannot hold any of the names. Far cheaper than parsing them.
+
+    JSON can spell a plain name only literally or with \\u escapes.
+    """
+    if not all(re.fullmatch(r"[A-Za-z0-9_.-]+", name) for name in names):
+        return F.lit(True)
+    text = value.cast("string")
+    return functools.reduce(operator.or_, [text.contains(spelling) for spelling in (*names, "\\u")])
+
+
 def strip_wrapping(text: Column) -> Column:
     """Unwrap as older consumers do, by deleting backslashes and the outer quotes. This damages escapes."""
     return F.regexp_replace(F.replace(text, F.lit("\\")), r'\A"|"\z', "")

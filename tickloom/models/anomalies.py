@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from tickloom import scratch
 from tickloom.functions.clock import micros_between
-from tickloom.functions.numbers import finite_or_null
-from tickloom.operators.quotes import BASIS_POINTS
+from tickloom.functions.numbers import BASIS_POINTS, finite_or_null
 from tickloom.operators.series import Series
 from tickloom.operators.ticks import DELIVERY_ORDER
 

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tickloom import scratch
 from tickloom.functions import clock
 from tickloom.functions.numbers import is_positive
+from tickloom.operators.returns import with_previous
 from tickloom.operators.series import Series
 from tickloom.operators.ticks import DELIVERY_ORDER
-from tickloom.schemas import BAR_KEY
 
 # Log odds are held within this, so that a probability never becomes exactly 0 or 1.
 _GREATEST_LOG_ODDS = 20.0
@@ -32,21 +32,13 @@ def direction_examples(ticks: DataFrame) -> DataFrame:
     """Each minute's closing `imbalance`, from -1 (all ask) to 1 (all bid), and whether the next minute `rose`."""
     closing = F.max(F.struct(*DELIVERY_ORDER, "price", "best_bid_size", "best_ask_size"))
     minutes = ticks.groupBy("product_id", clock.floor_time("time", clock.MINUTE).alias("start_time"))
-    closes = minutes.agg(closing.alias("closing"))
-    following = closes.select(
+    following = with_previous(minutes.agg(closing.alias("closing")), "closing")
+    bid, ask = F.col("previous.best_bid_size"), F.col("previous.best_ask_size")
+    return following.where(is_positive(bid) & is_positive(ask)).select(
         "product_id",
         clock.shift("start_time", -clock.MINUTE).alias("start_time"),
-        F.col("closing.price").alias("next_close"),
-    )
-    bid, ask = F.col("closing.best_bid_size"), F.col("closing.best_ask_size")
-    return (
-        closes.where(is_positive(bid) & is_positive(ask))
-        .join(following, list(BAR_KEY))
-        .select(
-            *BAR_KEY,
-            ((bid - ask) / (bid + ask)).alias("imbalance"),
-            (F.col("next_close") > F.col("closing.price")).alias("rose"),
-        )
+        ((bid - ask) / (bid + ask)).alias("imbalance"),
+        (F.col("closing.price") > F.col("previous.price")).alias("rose"),
     )
 
 

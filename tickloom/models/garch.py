@@ -30,12 +30,15 @@ def _unit_grid(points: int) -> np.ndarray:
 
 
 _BETAS = GREATEST_PERSISTENCE * _unit_grid(64)
-# Alpha is tried as each of these shares of the room that beta leaves.
+# Alpha is tried as each of these shares of the room that beta leaves, rounded down to keep within the limit.
+_ROOM = np.nextafter(GREATEST_PERSISTENCE - _BETAS, 0)
 _SHARES = _unit_grid(48)
 
 
 def fit_garch(bars: DataFrame, least_returns: int = 36) -> DataFrame:
     """Alpha, beta and the next minute's volatility for each product with enough returns, not all zero."""
+    # Spark would merge these shuffles by their bytes, which understate the work.
+    tasks = shuffle_partitions(bars.sparkSession)
     days = _daily_squares(bars)
     summaries = days.select(
         "product_id",
@@ -45,13 +48,13 @@ def fit_garch(bars: DataFrame, least_returns: int = 36) -> DataFrame:
         F.pandas_udf(_decayed_totals, "array<double>")("squares").alias("decayed"),
     )
     state_schema = "product_id string, day date, return_count long, mean_square double, excess array<double>"
-    states = summaries.groupBy("product_id").applyInPandas(_day_states, state_schema)
+    states = summaries.repartition(tasks, "product_id").groupBy("product_id").applyInPandas(_day_states, state_schema)
     states = scratch.materialize(states.where(F.col("return_count") >= least_returns), "garch-states")
 
     day_losses = F.pandas_udf(_grid_losses, "array<double>")("squares", "mean_square", "excess")
     best = (
         days.join(states, ["product_id", "day"])
-        .repartition(shuffle_partitions(bars.sparkSession), "product_id", "day")
+        .repartition(tasks, "product_id", "day")
         .select("product_id", F.posexplode(day_losses).alias("cell", "loss"))
         .groupBy("product_id", "cell")
         .agg(F.sum("loss").alias("loss"))
@@ -60,7 +63,7 @@ def fit_garch(bars: DataFrame, least_returns: int = 36) -> DataFrame:
     )
     beta_index, share_index = F.col("cell") % len(_BETAS), floor_div("cell", len(_BETAS)).cast("int")
     beta = F.get(F.lit(_BETAS.tolist()), beta_index)
-    alpha = F.get(F.lit(_SHARES.tolist()), share_index) * (GREATEST_PERSISTENCE - beta)
+    alpha = F.get(F.lit(_SHARES.tolist()), share_index) * F.get(F.lit(_ROOM.tolist()), beta_index)
     next_variance = F.col("mean_square") * (1 + alpha * F.get("excess", beta_index))
     return best.join(states.where(F.col("day").isNull()), "product_id").select(
         "product_id",
@@ -111,6 +114,6 @@ def _day_losses(relative_squares: np.ndarray, excess: np.ndarray) -> np.ndarray:
         excess = _BETAS * excess + (square - 1)
     losses = []
     for share in _SHARES:
-        variance = 1 + path * (share * (GREATEST_PERSISTENCE - _BETAS))
+        variance = 1 + path * (share * _ROOM)
         losses.append((np.log(variance) + relative_squares[:, None] / variance).sum(axis=0))
     return np.concatenate(losses)

@@ -46,6 +46,14 @@ def build_bars(ticks: DataFrame, width: timedelta = clock.MINUTE, extra: Sequenc
     return bars.select("product_id", *bounds, *bars.drop("product_id", "window").columns)
 
 
+def rebuild_bars(ticks: DataFrame, missed: DataFrame, width: timedelta = clock.MINUTE) -> DataFrame:
+    """Just the bars that the `missed` ticks belong to, built from all ticks, with the number missed."""
+    start = clock.floor_time("time", width).alias("start_time")
+    damaged = missed.groupBy("product_id", start).agg(F.count("*").alias("missed_ticks"))
+    affected = ticks.select("*", start).join(damaged, list(BAR_KEY))
+    return build_bars(affected, width, [F.max("missed_ticks").alias("missed_ticks")])
+
+
 def with_text_times(bars: DataFrame) -> DataFrame:
     """The bars with their bounds as UTC text, as the dashboard shows them."""
     return bars.withColumns({name: clock.utc_text(name) for name in ("start_time", "end_time")})

@@ -44,7 +44,7 @@ def comoving_groups(
 ) -> DataFrame:
     """Every leg with its group: the products chained to it by pairs whose returns correlate above `threshold`."""
     linked = (F.count("*") >= least_observations) & (correlation(*_RETURNS) > threshold)
-    links = _shared_returns(bars, pairs).groupBy("numerator", "denominator").agg(linked.alias("linked"))
+    links = _shared_returns(bars, pairs).groupBy(*pairs.columns).agg(linked.alias("linked"))
     roots = connected_components(links.where("linked"), "numerator", "denominator").toDF("product_id", "root")
     members = (
         pair_legs(pairs)

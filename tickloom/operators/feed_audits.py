@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock
+from tickloom.functions.numbers import BASIS_POINTS, finite_or_null
 from tickloom.operators.bars import build_bars
 from tickloom.operators.series import Series
-from tickloom.operators.ticks import DELIVERY_ORDER
-from tickloom.schemas import BAR_KEY
+from tickloom.operators.ticks import DELIVERY_ORDER, only_products
+from tickloom.schemas import BAR_KEY, PRICES
 
 _TRADES_PER_BLOCK = 2**18
 
@@ -101,3 +102,40 @@ def price_spikes(ticks: DataFrame, neighbours: int = 5, tolerance: float = 0.05)
         "arrival_id", "product_id", "time", "price", F.get("nearby", neighbours).alias("median_price")
     )
     return compared.where(F.abs(F.col("price") - F.col("median_price")) > tolerance * F.abs("median_price"))
+
+
+def precision_losses(ticks: DataFrame, price_type: str = "float") -> DataFrame:
+    """Per product, what its minute bars would lose if prices were held in another numeric type.
+
+    Rounding keeps prices in order, so rounding a bar gives the same as building it from rounded ticks.
+    """
+    held = {price: finite_or_null(F.col(price).try_cast(price_type).cast("double")) for price in PRICES}
+    errors = [F.abs(F.try_divide(held[price] - F.col(price), price)) for price in PRICES]
+    return build_bars(ticks).groupBy("product_id").agg(
+        F.count("*").alias("bars"),
+        F.count_if((F.col("low") < F.col("high")) & (held["low"] == held["high"])).alias("flattened_bars"),
+        F.count_if(held["low"].isNull() | held["high"].isNull()).alias("overflowing_bars"),
+        (BASIS_POINTS * F.max(F.greatest(*errors))).alias("worst_error_bps"),
+    )
+
+
+def subscription_yields(ticks: DataFrame, subscriptions: DataFrame, products: DataFrame) -> DataFrame:
+    """Each subscribed product with whether the exchange lists it, and how much of it arrived and when."""
+    minutes = only_products(ticks, subscriptions).groupBy("product_id", clock.floor_time("time", clock.MINUTE))
+    arrived = (
+        minutes.agg(F.count("*").alias("ticks"), F.min("time").alias("first"), F.max("time").alias("last"))
+        .groupBy("product_id")
+        .agg(
+            F.sum("ticks").alias("tick_count"),
+            F.count("*").alias("active_minutes"),
+            F.min("first").alias("first_time"),
+            F.max("last").alias("last_time"),
+        )
+    )
+    return (
+        subscriptions.select("product_id")
+        .distinct()
+        .join(products.select("product_id", F.lit(True).alias("listed")), "product_id", "left")
+        .join(arrived, "product_id", "left")
+        .fillna({"listed": False, "tick_count": 0, "active_minutes": 0})
+    )

@@ -37,6 +37,12 @@ def decode_valid_ticks(messages: DataFrame, *more_fields: str) -> DataFrame:
     return valid_ticks(decode_ticks(messages, (*CORE_FIELDS, *more_fields))).drop("value", "is_object", "type")
 
 
+def decode_ticks_of(messages: DataFrame, products: Sequence[str]) -> DataFrame:
+    """The valid ticks of a few products. Messages that are plainly about others are not parsed."""
+    candidates = messages.where(wire.may_name(F.col("value"), products))
+    return decode_valid_ticks(candidates).where(F.col("product_id").isin(list(products)))
+
+
 def decode_stripped(messages: DataFrame) -> DataFrame:
     """Show what a consumer that strips backslashes and outer quotes makes of each message that is text."""
     texts = messages.select("msg_offset", wire.message_text(F.col("value")).alias("text")).dropna(subset="text")
@@ -47,7 +53,7 @@ def decode_stripped(messages: DataFrame) -> DataFrame:
     )
 
 
-def judge_messages(messages: DataFrame) -> DataFrame:
+def validate_messages(messages: DataFrame) -> DataFrame:
     """Give each message a `verdict`: 'loaded', with its typed fields, or 'rejected', with value and reason."""
     loaded = F.col("reason").isNull()
     return (

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from tickloom import scratch
 from tickloom.functions import clock, json_text
 from tickloom.functions.columns import computed_once
 from tickloom.functions.text import ascii_upper, distinct_words
@@ -14,7 +15,6 @@ from tickloom.operators.currencies import DOLLAR
 from tickloom.operators.series import Series
 from tickloom.operators.ticks import EVENT_ORDER, only_products
 from tickloom.schemas import STRING, record
-from tickloom import scratch
 
 PANEL_SIZE = 10
 
@@ -36,20 +36,20 @@ def read_articles(responses: DataFrame, *fields: str, limit: int | None = None)
 
 def panel_headlines(responses: DataFrame, size: int = PANEL_SIZE) -> DataFrame:
     """Title and link of each response's first articles, with their position from 0."""
-    panels = read_articles(responses, "title", "url", limit=size)
-    shown = panels.select("response_id", F.posexplode("articles").alias("position", "article"))
-    return shown.select("response_id", "position", "article.*")
+    return each_article(read_articles(responses, "title", "url", limit=size).select("response_id", "articles"))
+
+
+def each_article(listed: DataFrame) -> DataFrame:
+    """Replace the array `articles` by one row per element, with its `position` from 0 and its fields."""
+    others = listed.drop("articles").columns
+    exploded = listed.select(*others, F.posexplode("articles").alias("position", "article"))
+    return exploded.select(*others, "position", "article.*")
 
 
 def sightings(listed: DataFrame) -> DataFrame:
     """From the output of `read_articles`, one row per response and url, at the url's first `position`."""
-    is_first = F.array_position("urls", F.col("article.url")) == F.col("position") + 1
-    return (
-        listed.withColumn("urls", F.col("articles.url"))
-        .select("*", F.posexplode("articles").alias("position", "article"))
-        .where(is_first)
-        .select(*listed.drop("articles").columns, "position", "article.*")
-    )
+    articles = each_article(listed.withColumn("urls", F.col("articles.url")))
+    return articles.where(F.array_position("urls", F.col("url")) == F.col("position") + 1).drop("urls")
 
 
 def first_sightings(responses: DataFrame, *fields: str) -> DataFrame:

@@ -4,12 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock
-from tickloom.functions.numbers import is_positive
+from tickloom.functions.numbers import BASIS_POINTS, is_positive
 from tickloom.operators.series import Series
 from tickloom.operators.ticks import DELIVERY_ORDER
 
-BASIS_POINTS = 10_000
-
 
 def hourly_spreads(ticks: DataFrame) -> DataFrame:
     """Each product's bid-ask spread per hour in basis points, every quote weighted by how long it stood.
@@ -36,4 +34,5 @@ def last_ticks(ticks: DataFrame) -> DataFrame:
     """Each product's last tick in event order, whole. Of equal ones the later message wins."""
     order = ["time", "sequence", "msg_offset"]
     others = [name for name in ticks.columns if name not in ("product_id", *order)]
-    return ticks.groupBy("product_id").agg(F.max(F.struct(*order, *others)).alias("last")).select("product_id", "last.*")
+    last = F.max(F.struct(*order, *others)).alias("last")
+    return ticks.groupBy("product_id").agg(last).select("product_id", "last.*")

@@ -9,13 +9,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom import scratch
 from tickloom.functions.numbers import finite_or_null
 from tickloom.operators.asof import asof_join
 from tickloom.operators.revisions import distinct_revisions, latest_revisions, newest_per_product
 from tickloom.operators.series import BLOCK, Series
 from tickloom.operators.ticks import only_products
 from tickloom.schemas import BAR_KEY, RATIO_KEY
-from tickloom import scratch
 
 BARS_PER_MEAN = 3
 
@@ -79,8 +79,7 @@ def trailing_means(bars: DataFrame, count: int = BARS_PER_MEAN) -> DataFrame:
         frame = window.rowsBetween(1 - count, 0)
         return {"mean_close": F.when(F.count("*").over(frame) == count, F.avg(finite_or_null("close")).over(frame))}
 
-    closes = bars.select(*BAR_KEY, "end_time", "close")
-    return Series.by_day(closes, ["product_id"], "start_time").rolling(mean, before=count - 1).rows
+    return Series.by_day(bars, ["product_id"], "start_time").rolling(mean, before=count - 1).rows
 
 
 def latest_ratios(bars: DataFrame, pairs: DataFrame, count: int = BARS_PER_MEAN) -> DataFrame:
@@ -95,7 +94,8 @@ def latest_ratios(bars: DataFrame, pairs: DataFrame, count: int = BARS_PER_MEAN)
 
 def ratio_series(bars: DataFrame, pairs: DataFrame, count: int = BARS_PER_MEAN) -> DataFrame:
     """A ratio at the end of every numerator bar, against the denominator's newest mean up to then."""
-    means = trailing_means(only_products(bars, pair_legs(pairs)), count).dropna(subset="mean_close")
+    closes = only_products(bars.select(*BAR_KEY, "end_time", "close"), pair_legs(pairs))
+    means = trailing_means(closes, count).dropna(subset="mean_close")
     means = means.select("product_id", F.col("end_time").alias("time"), F.col("mean_close").alias("mean"))
     return _divide_as_of(means, pairs, "time").select(
         "pair_id", "time", F.col("quote.time").alias("denominator_time"), "ratio"

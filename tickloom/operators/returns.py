@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions import clock
@@ -16,14 +16,23 @@ def positive_closes(bars: DataFrame) -> DataFrame:
     return bars.where(is_positive("close")).select(*BAR_KEY, "close")
 
 
+def with_previous(bars: DataFrame, value: str, step: timedelta = clock.MINUTE) -> DataFrame:
+    """The bars that have one starting exactly a step earlier, with that bar's `value` as `previous`.
+
+    The window runs per product and day. A bar whose successor lies in another day is lent to that day.
+    """
+    own_day = clock.utc_date("start_time")
+    days = F.array_distinct(F.array(own_day, clock.utc_date(clock.shift("start_time", step))))
+    in_day = Window.partitionBy("product_id", "_day").orderBy(F.unix_micros("start_time"))
+    previous = F.max(value).over(in_day.rangeBetween(-clock.micros(step), -clock.micros(step)))
+    paired = bars.withColumn("_day", F.explode(days)).withColumn("previous", previous)
+    return paired.where((F.col("_day") == own_day) & F.col("previous").isNotNull()).drop("_day")
+
+
 def log_returns(bars: DataFrame, step: timedelta = clock.MINUTE) -> DataFrame:
     """The positive closes that have one exactly a step earlier, with their `log_return`. None spans a gap."""
-    closes = positive_closes(bars)
-    earlier = closes.select(
-        "product_id", clock.shift("start_time", step).alias("start_time"), F.col("close").alias("previous")
-    )
     change = F.log(F.col("close") / F.col("previous"))
-    return closes.join(earlier, list(BAR_KEY)).select(*BAR_KEY, "close", change.alias("log_return"))
+    return with_previous(positive_closes(bars), "close", step).select(*BAR_KEY, "close", change.alias("log_return"))
 
 
 def period_volatility(bars: DataFrame, period: timedelta = clock.HOUR) -> DataFrame:

@@ -12,9 +12,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom import scratch
 from tickloom.functions.clock import utc_date
 from tickloom.functions.numbers import floor_div
-from tickloom import scratch
 
 BLOCK = "_block"
 _LENT = "_lent"
@@ -27,6 +27,8 @@ class Series:
     blocked: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
+    # Set where each block is a task's worth of rows. Hashing would put several such blocks into one task.
+    tasks: int | None = None
 
     @classmethod
     def by_day(cls, rows: DataFrame, keys: Sequence[str], time: str) -> "Series":
@@ -45,8 +47,9 @@ class Series:
         Their bounds come from a sample, so the rows are written down once to keep them the same for every
         reader. Select only the needed columns first.
         """
-        blocked = rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id())
-        return cls(scratch.materialize(blocked, "series"), keys, order)
+        ranged = rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id())
+        blocked = scratch.materialize(ranged, "series")
+        return cls(blocked, keys, order, tasks=len(blocked.inputFiles()))
 
     @property
     def rows(self) -> DataFrame:
@@ -100,6 +103,8 @@ class Series:
         padded = self.blocked.withColumn(_LENT, F.lit(False))
         for loan in loans:
             padded = padded.unionByName(loan.withColumn(_LENT, F.lit(True)), allowMissingColumns=True)
+        if self.tasks:
+            padded = padded.repartitionById(self.tasks, BLOCK)
         return replace(self, blocked=step(padded).where(~F.col(_LENT)).drop(_LENT))
 
     def _margin(self, count: int, ahead: bool) -> DataFrame:

@@ -33,6 +33,20 @@ def price_spike_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audits.price_spikes(valid_ticks(read_table(spark, data_dir, "ticks")))
 
 
+def price_precision_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far each product's bars are off in a consumer or table that holds prices as 32-bit floats."""
+    return feed_audits.precision_losses(valid_ticks(read_table(spark, data_dir, "ticks")))
+
+
+def subscription_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show what each subscription has delivered, to catch those that are misspelt, delisted or silent."""
+    return feed_audits.subscription_yields(
+        valid_ticks(read_table(spark, data_dir, "ticks")),
+        read_table(spark, data_dir, "subscriptions"),
+        read_table(spark, data_dir, "products"),
+    )
+
+
 def feed_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate per hour how long ticks took to arrive, typically and at worst."""
     return estimates.delay_quantiles(valid_ticks(read_table(spark, data_dir, "ticks")))

@@ -10,10 +10,10 @@ clocked AS (
     FROM valid
 ),
 tried AS (SELECT *, unnest([0, 1, 5, 15, 60]) AS allowance_minutes FROM clocked),
-judged AS (SELECT *, start_time + to_minutes(1 + allowance_minutes) <= clock AS lost FROM tried)
+flagged AS (SELECT *, start_time + to_minutes(1 + allowance_minutes) <= clock AS lost FROM tried)
 SELECT product_id, allowance_minutes, count(*) AS tick_count, count(*) FILTER (lost) AS lost_ticks,
        count(DISTINCT start_time) FILTER (lost) AS affected_bars
-FROM judged GROUP BY ALL
+FROM flagged GROUP BY ALL
 """
 
 MISORDERED_BARS = f"""
@@ -55,6 +55,27 @@ WINDOW nearby AS (PARTITION BY product_id ORDER BY {DELIVERY_ORDER} ROWS BETWEEN
 QUALIFY count(*) OVER nearby = 11 AND abs(price - median_price) > 0.05 * abs(median_price)
 """
 
+PRECISION_LOSSES = f"""
+WITH {ARCHIVE}, {MINUTE_BARS},
+prices AS (SELECT *, unnest([open, low, high, close]) AS price FROM minute_bars),
+held AS (SELECT *, try_cast(price AS FLOAT)::DOUBLE AS held FROM prices),
+compared AS (
+    SELECT product_id, low < high AND count(held) = 4 AND min(held) = max(held) AS flattened,
+           count(held) < 4 AS overflows, max(abs((held - price) / nullif(price, 0))) AS error
+    FROM held GROUP BY product_id, start_time, low, high
+)
+SELECT product_id, count(*) AS bars, count(*) FILTER (flattened) AS flattened_bars,
+       count(*) FILTER (overflows) AS overflowing_bars, 10000 * max(error) AS worst_error_bps
+FROM compared GROUP BY ALL
+"""
+
+SUBSCRIPTION_YIELDS = f"""
+WITH {ARCHIVE}
+SELECT product_id, product_id IN (SELECT product_id FROM products) AS listed, count(time) AS tick_count,
+       count(DISTINCT date_trunc('minute', time)) AS active_minutes, min(time) AS first_time, max(time) AS last_time
+FROM (SELECT DISTINCT product_id FROM subscriptions) LEFT JOIN valid USING (product_id) GROUP BY product_id
+"""
+
 REVISION_SUMMARY = f"""
 WITH {STORE},
 revisions AS (

@@ -65,7 +65,7 @@ POSITIVE_ARCHIVE = archive("price > 0")
 
 _MEASURES = ", ".join(f"try_cast(tick ->> '{f.name}' AS DOUBLE) AS {f.name}" for f in TICK if f.dataType == DOUBLE)
 _IDS = ", ".join(
-    f"CASE WHEN regexp_full_match(tick ->> '{name}', '-?[0-9]+') THEN try_cast(tick ->> '{name}' AS BIGINT) END AS {name}"
+    f"try_cast(regexp_extract(tick ->> '{name}', '^-?[0-9]+$') AS BIGINT) AS {name}"
     for name in ("sequence", "trade_id")
 )
 

@@ -39,8 +39,8 @@ def tick_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = No
     One write fills both tables, as the folders `verdict=loaded` and `verdict=rejected`. The topic is decoded
     once, and no failure can leave a message in both or in neither.
     """
-    judged = messages.judge_messages(_topic_messages(spark, data_dir))
-    stored = Workspace(spark, out_dir).save("messages", judged, partition_by=["verdict"])
+    verdicts = messages.validate_messages(_topic_messages(spark, data_dir))
+    stored = Workspace(spark, out_dir).save("messages", verdicts, partition_by=["verdict"])
     return stored.where(F.col("verdict") == "rejected").select("msg_offset", "reason")
 
 
@@ -54,7 +54,10 @@ def subscribed_ticks(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def tick_replay_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the archive's valid ticks as topic messages, for running the streaming jobs over history."""
+    """Publish the archive's valid ticks as topic messages, for running the streaming jobs over history.
+
+    A topic only grows, so a second run into the same one publishes every tick again.
+    """
     topic = Workspace(spark, out_dir).topic("topic", record(arrival_id=LONG, value=BINARY))
     topic.publish(messages.encode_ticks(valid_ticks(read_table(spark, data_dir, "ticks", spread=True))))
     shown = ("product_id", "sequence", "time", "price", "side", "last_size")

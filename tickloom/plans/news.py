@@ -7,7 +7,7 @@ from tickloom.operators.ticks import positive_ticks
 from tickloom.sources.inputs import read_table, stream_table
 from tickloom.sources.workspace import Workspace
 from tickloom.streaming.runtime import Run
-from tickloom.streaming.views import ARTICLE, keep_articles
+from tickloom.streaming.views import ARTICLE, PANEL, keep_articles, keep_news_panels
 
 
 def headline_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +34,14 @@ def headline_price_reaction(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_headline_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Follow the polls, keeping the ten headlines that each source's panel should be showing now."""
+    work = Workspace(spark, out_dir)
+    panels = work.snapshot("panels", PANEL)
+    keep_news_panels(stream_table(spark, data_dir, "news_responses"), panels, Run(work.checkpoint)).awaitTermination()
+    return news.each_article(panels.read())
+
+
 def stream_article_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Follow the polls, which repeat one another, keeping a table that has each article once."""
     work = Workspace(spark, out_dir)

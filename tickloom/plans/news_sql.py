@@ -67,6 +67,12 @@ priced AS (
 SELECT *, price_after / price_before AS growth FROM priced
 """
 
+CURRENT_PANELS = f"""
+WITH {_ARTICLES}
+SELECT source_id, response_id, fetched_at, position, title, url FROM articles
+WHERE position < 10 AND response_id IN (SELECT max(response_id) FROM readable GROUP BY source_id)
+"""
+
 ARTICLE_HISTORIES = f"""
 WITH {_ARTICLES}
 SELECT url, first(title ORDER BY response_id DESC, position) AS title, arg_max(source_id, response_id) AS source_id,

@@ -4,8 +4,9 @@ import functools
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators.bars import with_text_times
+from tickloom.operators.bars import rebuild_bars, with_text_times
 from tickloom.operators.charts import received_bars
+from tickloom.operators.messages import decode_valid_ticks
 from tickloom.operators.ratios import DEFAULT_PAIR
 from tickloom.schemas import BAR_KEY, BAR_REVISION, PRICES, RATIO_REVISION
 from tickloom.sources.inputs import read_table, stream_table
@@ -37,7 +38,7 @@ def stream_bar_revisions(spark: SparkSession, data_dir: str, out_dir: str | None
     work = Workspace(spark, out_dir)
     log = work.log("revisions", bars.DELIVERED_REVISION, BAR_KEY, dated_by="start_time")
     job = functools.partial(bars.log_revisions, log=log, run=Run(work.checkpoint))
-    replay_deliveries(read_table(spark, data_dir, "feed_messages"), work.path("deliveries"), job)
+    replay_deliveries(read_table(spark, data_dir, "feed_messages", spread=True), work.path("deliveries"), job)
     return log.read().select("delivery", *BAR_KEY, *PRICES)
 
 
@@ -47,13 +48,21 @@ def stream_late_tick_quarantine(spark: SparkSession, data_dir: str, out_dir: str
     quarantine = work.log("late-ticks", bars.LATE_TICK, ["msg_offset"])
     stream_clock = work.snapshot("stream-clock", bars.STREAM_CLOCK)
     replay_deliveries(
-        read_table(spark, data_dir, "feed_messages"),
+        read_table(spark, data_dir, "feed_messages", spread=True),
         work.path("deliveries"),
         lambda messages: bars.quarantine_late_ticks(messages, quarantine, stream_clock, Run(work.checkpoint)),
     )
     return quarantine.read().drop("sequence", "batch_id")
 
 
+def late_tick_bar_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the quarantine of late ticks up to date, and write a table of the bars that they correct."""
+    work = Workspace(spark, out_dir)
+    late_ticks = stream_late_tick_quarantine(spark, data_dir, work.folder)
+    ticks = decode_valid_ticks(read_table(spark, data_dir, "feed_messages", spread=True))
+    return work.save("repaired-bars", rebuild_bars(ticks, late_ticks))
+
+
 def stream_closed_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write final bars of 1, 5, 15 and 30 minutes, for readers that cannot handle revisions."""
     messages, work, run = _open(spark, data_dir, out_dir)

@@ -20,7 +20,7 @@ clocks AS (
            max(max(time)) OVER (ORDER BY delivery ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS stream_time
     FROM delivered GROUP BY delivery
 ),
-judged AS (
+flagged AS (
     SELECT *, (start_time + INTERVAL 6 MINUTE <= stream_time) IS TRUE AS dropped
     FROM delivered JOIN clocks USING (delivery)
 )"""
@@ -34,7 +34,7 @@ SELECT * REPLACE ({TEXT_TIMES}) FROM minute_bars WHERE product_id = 'BTC-USD'
 
 BAR_REVISIONS = f"""
 WITH {_DELIVERIES},
-kept AS (SELECT * FROM judged WHERE NOT dropped),
+kept AS (SELECT * FROM flagged WHERE NOT dropped),
 revised AS (SELECT DISTINCT delivery, product_id, start_time FROM kept)
 SELECT revised.delivery, product_id, start_time, {TICK_PRICES}
 FROM revised JOIN kept USING (product_id, start_time) WHERE kept.delivery <= revised.delivery GROUP BY ALL
@@ -42,7 +42,13 @@ FROM revised JOIN kept USING (product_id, start_time) WHERE kept.delivery <= rev
 
 LATE_TICKS = f"""
 WITH {_DELIVERIES}
-SELECT msg_offset, product_id, time, price, delivery, stream_time FROM judged WHERE dropped
+SELECT msg_offset, product_id, time, price, delivery, stream_time FROM flagged WHERE dropped
+"""
+
+REPAIRED_BARS = f"""
+WITH {_DELIVERIES}, {MINUTE_BARS},
+damaged AS (SELECT product_id, start_time, count(*) AS missed_ticks FROM flagged WHERE dropped GROUP BY ALL)
+SELECT * FROM minute_bars JOIN damaged USING (product_id, start_time)
 """
 
 CLOSED_BARS = f"""
@@ -102,10 +108,10 @@ FROM numbered GROUP BY product_id, spell
 """
 
 FEED_HEALTH = f"""
-WITH {TOPIC}, judged AS (SELECT *, {IS_VALID} AS usable FROM decoded)
+WITH {TOPIC}, flagged AS (SELECT *, {IS_VALID} AS usable FROM decoded)
 SELECT date_trunc('minute', received_at) AS minute_start, count(*) AS messages,
        coalesce(sum(octet_length(value)), 0)::BIGINT AS total_bytes, count(*) FILTER (usable) AS valid_ticks,
        count(DISTINCT product_id) FILTER (usable) AS active_products,
        max(epoch_us(received_at) - epoch_us(time)) FILTER (usable) AS max_delay_micros
-FROM judged GROUP BY ALL
+FROM flagged GROUP BY ALL
 """

@@ -1,6 +1,15 @@
 """The results of the product studies in DuckDB SQL."""
 
-from tickloom.plans.common_sql import ARCHIVE, DELIVERY_ORDER, MINUTE_BARS, POSITIVE_ARCHIVE, RETURNS, SIZE, STORE, TICK_PRICES
+from tickloom.plans.common_sql import (
+    ARCHIVE,
+    DELIVERY_ORDER,
+    MINUTE_BARS,
+    POSITIVE_ARCHIVE,
+    RETURNS,
+    SIZE,
+    STORE,
+    TICK_PRICES,
+)
 
 TRAILING_DAY_STATS = f"""
 WITH {ARCHIVE},

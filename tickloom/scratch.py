@@ -1,7 +1,6 @@
 """Intermediate results, written to the cluster's shared folder so that they outlive any executor."""
 
 import functools
-import re
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -11,6 +10,7 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.folders import OwnFolder
+from tickloom.session import runs_in_one_process
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -48,11 +48,6 @@ def scope() -> Iterator[None]:
             folder.remove()
 
 
-def runs_in_one_process(spark: SparkSession) -> bool:
-    """Whether all tasks run as threads of this application's own JVM."""
-    return re.fullmatch(r"local(\[.*\])?", spark.conf.get("spark.master")) is not None
-
-
 def _shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if named:

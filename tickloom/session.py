@@ -1,9 +1,12 @@
 """A Spark session tuned for these jobs. Results do not depend on it: any session gives the same rows."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 COMMON_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -34,14 +37,21 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     return SparkSession.builder.appName("tickloom").config(map=merged).getOrCreate()
 
 
+def runs_in_one_process(spark: SparkSession) -> bool:
+    """Whether all tasks run as threads of this application's own JVM."""
+    return re.fullmatch(r"local(\[.*\])?", spark.conf.get("spark.master")) is not None
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The tasks for a shuffle that Spark cannot resize. Its default of 200 is too many for one machine."""
+    if spark.conf.get(SHUFFLE_PARTITIONS, None) is None and runs_in_one_process(spark):
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 def _local_settings(cores: int) -> dict[str, str]:
     return {
         "spark.master": f"local[{cores}]",
-        "spark.sql.shuffle.partitions": str(cores),
+        SHUFFLE_PARTITIONS: str(cores),
         "spark.ui.showConsoleProgress": "false",
     }

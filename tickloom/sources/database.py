@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom import scratch
 from tickloom.functions.clock import utc_date
 from tickloom.schemas import BAR_KEY, BAR_REVISION, RATIO_KEY, RATIO_REVISION, STRING
+from tickloom.session import runs_in_one_process
 from tickloom.sources.logs import KeyedTable
 from tickloom.sources.tables import no_rows
 
@@ -44,7 +44,7 @@ class Database:
         }
         if "url" in options:
             return cls(spark, options.pop("url"), options)
-        if not scratch.runs_in_one_process(spark):
+        if not runs_in_one_process(spark):
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
         # Derby would otherwise leave a log file in the working directory.
         spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickloom.functions import clock
 from tickloom.operators.bars import CHART_PERIODS, assign_periods, build_bars, merge_periods
-from tickloom.operators.messages import decode_valid_ticks, encode_bars
+from tickloom.operators.messages import decode_ticks_of, decode_valid_ticks, encode_bars
 from tickloom.schemas import BAR, BAR_REVISION, DOUBLE, INT, LONG, STRING, TIME, record
 from tickloom.sources.logs import BatchLog, KeyedTable, stamp_batch
 from tickloom.sources.receivers import Receiver
@@ -49,9 +49,7 @@ def bar_changes(
     extra: Sequence[Column] = (),
 ) -> DataFrame:
     """The bars of all products or the named ones, as a stream that revises a bar while it is open."""
-    ticks = decode_valid_ticks(messages)
-    if products is not None:
-        ticks = ticks.where(F.col("product_id").isin(list(products)))
+    ticks = decode_valid_ticks(messages) if products is None else decode_ticks_of(messages, products)
     return build_bars(with_lateness(ticks, timing), timing.width, extra)
 
 
@@ -125,5 +123,4 @@ def write_closed_bars(
     assigned = assign_periods(build_bars(ticks, timing.width), periods)
     # Passing the watermark on to the period's end lets one aggregate close periods of different lengths.
     watermarked = assigned.withMetadata("period_end", ticks.schema["time"].metadata)
-    closed = merge_periods(watermarked).select(*CLOSED_BAR.names)
-    return run.start(closed.writeStream.format("parquet").option("path", path), timing.store_every)
+    return run.append_final(merge_periods(watermarked).select(*CLOSED_BAR.names), path, timing.store_every)

@@ -87,9 +87,7 @@ def log_activity(messages: DataFrame, log: BatchLog, run: Run, gap: timedelta =
     """
 
     def summarise(ticks: DataFrame, batch_id: int) -> None:
-        spans = ticks.select(
-            "product_id", F.col("time").alias("first_time"), F.col("time").alias("last_time"), F.lit(1).alias("messages")
-        )
+        spans = ticks.withColumns({"first_time": F.col("time"), "last_time": F.col("time"), "messages": F.lit(1)})
         log.append(_merge_activity(spans, clock.floor_time("first_time", gap)), batch_id)
 
     return run.each_batch(decode_valid_ticks(messages), summarise)

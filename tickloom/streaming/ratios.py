@@ -35,7 +35,7 @@ def track_pair_ratios(
 ) -> StreamingQuery:
     """Upsert a pair's ratio whenever one of the bars behind it changes, in either leg.
 
-    `newest_bars` holds just `count` bar revisions per leg, so a batch never reads the history.
+    `newest_bars` holds just the `count` newest bars of each product, so a batch never reads the history.
     """
 
     def update(changed: DataFrame, batch_id: int) -> None:

@@ -2,7 +2,7 @@
 
 import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 from datetime import timedelta
 
@@ -11,18 +11,19 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickloom import scratch
 from tickloom.functions.clock import duration_text
+from tickloom.session import SHUFFLE_PARTITIONS, shuffle_partitions
 
 BatchHandler = Callable[[DataFrame, int], None]
 
 AT_ONCE = timedelta(0)
 
-_UPDATE_SETTINGS = {
-    # Judge lateness by all earlier batches. Otherwise Spark looks one batch further back, and whether a
-    # tick is dropped would depend on whether the job paused before it.
-    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
-    # A batch without data changes no row. Closed windows are forgotten with the next batch instead.
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+_CHAINED_STATE = "spark.sql.streaming.statefulOperator.allowMultiple"
+_EMPTY_BATCHES = "spark.sql.streaming.noDataMicroBatches.enabled"
+# To allow for chained aggregates, Spark judges lateness by the watermark of one batch earlier, so whether a tick
+# is dropped would depend on whether the job paused before it. An empty batch would change no row.
+_UPDATE_SETTINGS = {_CHAINED_STATE: "false", _EMPTY_BATCHES: "false"}
+# Windows that the last data closed are put out by an empty batch after it.
+_APPEND_SETTINGS = {_CHAINED_STATE: "true", _EMPTY_BATCHES: "true"}
 
 _starting = threading.Lock()
 
@@ -40,8 +41,13 @@ class Run:
 
     def start(self, writer: DataStreamWriter, every: timedelta = AT_ONCE) -> StreamingQuery:
         """Start or resume a query. When live, it takes in new data at the given pace."""
-        with _starting:
-            return self._paced(writer, every).start()
+        trigger = {"processingTime": duration_text(every)} if self.live else {"availableNow": True}
+        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger).start()
+
+    def append_final(self, rows: DataFrame, path: str, every: timedelta = AT_ONCE) -> StreamingQuery:
+        """Start or resume a query that writes each row to a Parquet folder exactly once, when it is final."""
+        with _settings(rows.sparkSession, _APPEND_SETTINGS):
+            return self.start(rows.writeStream.format("parquet").option("path", path), every)
 
     def each_batch(self, changes: DataFrame, handle: BatchHandler, every: timedelta = AT_ONCE) -> StreamingQuery:
         """Start or resume a query that hands each batch's new or changed rows to `handle`.
@@ -53,13 +59,8 @@ class Run:
             with scratch.scope():
                 handle(batch, batch_id)
 
-        writer = changes.writeStream.outputMode("update").foreachBatch(handle_and_tidy)
-        with _starting, _settings(changes.sparkSession, _UPDATE_SETTINGS):
-            return self._paced(writer, every).start()
-
-    def _paced(self, writer: DataStreamWriter, every: timedelta) -> DataStreamWriter:
-        trigger = {"processingTime": duration_text(every)} if self.live else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
+        with _settings(changes.sparkSession, _UPDATE_SETTINGS):
+            return self.start(changes.writeStream.outputMode("update").foreachBatch(handle_and_tidy), every)
 
 
 def supervise(starters: Sequence[Callable[[], StreamingQuery]], poll_seconds: float = 0.2) -> None:
@@ -89,11 +90,11 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A query copies the session's settings as it starts, so they need hold no longer than that."""
-    before = {key: spark.conf.get(key) for key in settings}
-    try:
-        for key, value in settings.items():
+    with _starting, ExitStack() as undo:
+        for key, value in {SHUFFLE_PARTITIONS: str(shuffle_partitions(spark)), **settings}.items():
+            if (before := spark.conf.get(key, None)) is None:
+                undo.callback(spark.conf.unset, key)
+            else:
+                undo.callback(spark.conf.set, key, before)
             spark.conf.set(key, value)
         yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)

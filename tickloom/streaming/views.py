@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
 from tickloom.functions.numbers import is_positive
 from tickloom.operators.charts import CHART_POINTS, live_bars
 from tickloom.operators.messages import decode_bars, decode_valid_ticks
-from tickloom.operators.news import article_histories
+from tickloom.operators.news import PANEL_SIZE, article_histories, read_articles
 from tickloom.operators.quotes import last_ticks
+from tickloom.operators.revisions import latest_revisions
 from tickloom.schemas import BAR, DOUBLE, INT, LONG, STRING, TIME, record
 from tickloom.sources.logs import KeyedTable
 from tickloom.sources.tables import Snapshot
@@ -25,6 +27,8 @@ BOARD_QUOTE = record(
     sequence=LONG,
     msg_offset=LONG,
 )
+HEADLINE = record(title=STRING, url=STRING)
+PANEL = record(source_id=STRING, response_id=LONG, fetched_at=TIME, articles=ArrayType(HEADLINE))
 ARTICLE = record(
     url=STRING, title=STRING, source_id=STRING, first_seen=TIME, last_seen=TIME, responses=LONG, batch_id=LONG
 )
@@ -50,6 +54,15 @@ def keep_quote_board(messages: DataFrame, board: Snapshot, run: Run) -> Streamin
     return run.each_batch(quotes.select(*BOARD_QUOTE.names), merge)
 
 
+def keep_news_panels(responses: DataFrame, panels: Snapshot, run: Run, size: int = PANEL_SIZE) -> StreamingQuery:
+    """Upsert each source's last readable response into a table of `PANEL`. A failed poll blanks no panel."""
+
+    def merge(polled: DataFrame, _batch_id: int) -> None:
+        panels.replace(latest_revisions(panels.read().unionByName(polled), ["source_id"], "response_id"))
+
+    return run.each_batch(read_articles(responses, "title", "url", limit=size), merge)
+
+
 def keep_articles(responses: DataFrame, articles: KeyedTable, run: Run) -> StreamingQuery:
     """Upsert into a table of `ARTICLE` the articles that each batch of polls has seen.
 

@@ -19,6 +19,7 @@ START = datetime(2024, 3, 10)
 MINUTE = timedelta(minutes=1)
 
 PRODUCTS = ["BTC-USD", "ETH-USD", "ETH-BTC", "XYZ-ETH", "XYZ-USD", "ABC-DEF", "btc-usd", "BTC-USD ", "É/=%-USD", ""]
+PEGGED = "XYZ-USD"
 _SHARES = [12, 6, 4, 2, 2, 1, 1, 1, 1, 1]
 _BAD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -1.0]
 
@@ -87,7 +88,7 @@ def flat_bars(spark: SparkSession, closes: dict[str, list[float]], step: int = 1
 
 
 def awkward_tables(seed: int) -> dict[str, list]:
-    """A market with one dominant product, many exact ties, gaps of days, and dirt in every column."""
+    """A market with one dominant product, one that never moves, many exact ties, gaps of days, and dirt in every column."""
     chance = random.Random(seed)
     ticks = _ticks(chance, 2500, _busy_minutes())
     live = _ticks(chance, 900, range(1380, 1500))
@@ -134,6 +135,8 @@ def _spoilt(chance: random.Random, text, foreign):
 
 
 def _price(chance: random.Random, product: str, minute: int) -> float:
+    if product == PEGGED:
+        return 0.7
     trend = math.sin(minute) if PRODUCTS.index(product) < 3 else 0
     return round(100 + 2 * trend + chance.random(), 2)
 

@@ -37,56 +37,67 @@ WATERMARKED_STREAMS = [
     "stream_trade_volume",
     "stream_move_alerts",
 ]
-RERUNNABLE = [
-    name for name in STATEMENTS if catalog.writes_folder(name) and name not in PATIENT_STREAMS + WATERMARKED_STREAMS
-]
+REPLAYED_STREAMS = ["stream_bar_revisions", "stream_late_tick_quarantine"]
+STREAMS = [*PATIENT_STREAMS, *WATERMARKED_STREAMS, *REPLAYED_STREAMS]
+RERUNNABLE = [name for name in STATEMENTS if catalog.writes_folder(name) and name not in STREAMS]
+
+
+@pytest.fixture(scope="module")
+def outcomes() -> dict:
+    return {}
 
 
-def check_all(names, check) -> None:
-    """Check the jobs side by side, since each spends most of its time waiting, and report all that fail."""
+@pytest.fixture
+def side_by_side(request, outcomes):
+    """Check this test's job. Small jobs mostly wait, so a test's first case runs all its selected cases at once."""
+    test = request.node.originalname
 
-    def tidily(name: str) -> None:
-        with scratch.scope():
-            check(name)
+    def run(name: str, check) -> None:
+        if test not in outcomes:
+            names = [item.callspec.params["job"] for item in request.session.items if item.originalname == test]
+            with ThreadPoolExecutor(6) as pool:
+                outcomes[test] = {each: pool.submit(scratch.scope()(check), each) for each in names}
+        outcomes[test][name].result()
 
-    with ThreadPoolExecutor(6) as pool:
-        outcomes = {name: pool.submit(tidily, name) for name in names}
-    failures = [f"{name}: {outcome.exception()}" for name, outcome in outcomes.items() if outcome.exception()]
-    assert not failures, "\n".join(failures)
+    return run
 
 
 def assert_right(name: str, result, data_dir: str) -> None:
     assert_matches_sql(result, data_dir, STATEMENTS[name], ABSOLUTE_ERRORS.get(name, 0.0))
 
 
-def test_jobs_match_their_sql_on_the_sample_tables_with_plans_that_scale(spark, sample_dir):
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_matches_its_sql_on_the_sample_tables_with_a_plan_that_scales(spark, sample_dir, side_by_side, job):
     def check(name: str) -> None:
         result = JOBS[name](spark, sample_dir)
         assert_right(name, result, sample_dir)
         plan = result._jdf.queryExecution().executedPlan().toString()
         assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
 
-    check_all(STATEMENTS, check)
+    side_by_side(job, check)
 
 
 @pytest.mark.usefixtures("many_blocks")
-def test_jobs_match_their_sql_on_awkward_tables(spark, awkward_dir):
-    check_all(STATEMENTS, lambda name: assert_right(name, JOBS[name](spark, awkward_dir), awkward_dir))
+@pytest.mark.parametrize("job", STATEMENTS)
+def test_matches_its_sql_on_awkward_tables(spark, awkward_dir, side_by_side, job):
+    side_by_side(job, lambda name: assert_right(name, JOBS[name](spark, awkward_dir), awkward_dir))
 
 
-def test_jobs_give_nothing_for_empty_tables(spark, empty_dir):
+@pytest.mark.parametrize("job", JOBS)
+def test_gives_nothing_for_empty_tables(spark, empty_dir, side_by_side, job):
     def check(name: str) -> None:
         assert JOBS[name](spark, empty_dir).collect() == []
 
-    check_all(JOBS, check)
+    side_by_side(job, check)
 
 
-def test_running_a_job_again_into_the_same_folder_changes_nothing(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("job", RERUNNABLE)
+def test_running_again_into_the_same_folder_changes_nothing(spark, awkward_dir, tmp_path, side_by_side, job):
     def check(name: str) -> None:
         JOBS[name](spark, awkward_dir, str(tmp_path / name))
         assert_right(name, JOBS[name](spark, awkward_dir, str(tmp_path / name)), awkward_dir)
 
-    check_all(RERUNNABLE, check)
+    side_by_side(job, check)
 
 
 def assert_right_after_every_portion(spark, name: str, source_dir: str, folder: Path) -> None:
@@ -101,12 +112,27 @@ def assert_right_after_every_portion(spark, name: str, source_dir: str, folder:
         assert_right(name, JOBS[name](spark, str(data), str(folder / "out")), str(data))
 
 
-def test_streams_without_a_watermark_resume_and_take_messages_in_any_order(spark, awkward_dir, tmp_path):
-    check_all(PATIENT_STREAMS, lambda name: assert_right_after_every_portion(spark, name, awkward_dir, tmp_path / name))
+@pytest.mark.parametrize("job", PATIENT_STREAMS)
+def test_resumes_and_takes_messages_in_any_order(spark, awkward_dir, tmp_path, side_by_side, job):
+    side_by_side(job, lambda name: assert_right_after_every_portion(spark, name, awkward_dir, tmp_path / name))
 
 
-def test_streams_with_a_watermark_resume_and_take_late_and_repeated_ticks(spark, tmp_path):
+@pytest.mark.parametrize("job", WATERMARKED_STREAMS)
+def test_resumes_and_takes_late_and_repeated_ticks(spark, tmp_path, side_by_side, job):
     source_dir = market.write_tables(tmp_path / "source", market.slightly_late_tables(seed=2))
-    check_all(
-        WATERMARKED_STREAMS, lambda name: assert_right_after_every_portion(spark, name, source_dir, tmp_path / name)
-    )
+    side_by_side(job, lambda name: assert_right_after_every_portion(spark, name, source_dir, tmp_path / name))
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_batch_written_but_not_committed_counts_once(spark, awkward_dir, tmp_path, side_by_side, job):
+    def check(name: str) -> None:
+        JOBS[name](spark, awkward_dir, str(tmp_path / name))
+        commit_logs = list((tmp_path / name).rglob("commits"))
+        assert commit_logs
+        for commits in commit_logs:
+            last = max(int(commit.name) for commit in commits.glob("[0-9]*"))
+            for record in (str(last), f".{last}.crc"):
+                (commits / record).unlink()
+        assert_right(name, JOBS[name](spark, awkward_dir, str(tmp_path / name)), awkward_dir)
+
+    side_by_side(job, check)

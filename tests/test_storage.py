@@ -132,8 +132,9 @@ def test_kafka_options_name_the_topic_and_yield_to_the_callers(spark):
 
 
 def test_kafka_records_carry_other_columns_as_headers_and_get_unique_offsets(spark):
-    outgoing = to_kafka_records(frame(spark, "frame_id long, value binary", [(7, b"x")]))
-    assert rows_of(outgoing) == [(b"x", [{"key": "frame_id", "value": b"7"}])]
+    outgoing = to_kafka_records(frame(spark, "frame_id long, at timestamp, value binary", [(7, at(0), b"x")]))
+    headers = [{"key": "frame_id", "value": b"7"}, {"key": "at", "value": b"2024-03-10T00:00:00.000000Z"}]
+    assert rows_of(outgoing) == [(b"x", headers)]
     records = [(0, 5, at(0), b"a"), (1, 5, at(0), b"b"), (0, 6, at(1), b"c")]
     schema = "partition int, offset long, timestamp timestamp, value binary"
     incoming = from_kafka_records(frame(spark, schema, records))

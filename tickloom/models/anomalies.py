@@ -27,7 +27,7 @@ def score_ticks(ticks: DataFrame) -> DataFrame:
     A measure that a tick lacks, or that never varies for its product, counts as average.
     """
     measured = scratch.materialize(measure_ticks(ticks), "measures")
-    scored = measured.join(_profiles(measured), "product_id").withColumns(
+    scored = scratch.join_summary(measured, _profiles(measured), "product_id").withColumns(
         {name: F.zeroifnull(F.try_divide(F.col(name) - F.col(f"mean_{name}"), f"sd_{name}")) for name in MEASURES}
     )
     for index, name in enumerate(MEASURES):
@@ -70,7 +70,8 @@ def _profiles(measured: DataFrame) -> DataFrame:
         earlier = MEASURES[: MEASURES.index(column)]
         overlap = sum((F.col(f"l_{row}_{other}") * F.col(f"l_{column}_{other}") for other in earlier), F.lit(0.0))
         if row == column:
-            entry = F.sqrt(1 - overlap)
+            # Only rounding can take the remainder below what shrinking leaves.
+            entry = F.sqrt(F.greatest(1 - overlap, F.lit(1 - SHRINKAGE)))
         else:
             entry = (SHRINKAGE * F.col(f"r_{row}_{column}") - overlap) / F.col(f"l_{column}_{column}")
         profiles = profiles.withColumn(f"l_{row}_{column}", entry)

@@ -13,7 +13,7 @@ def forecast_ratios(ratios: DataFrame, lags: int = 3, training_percent: int = 80
     """Fit on the earlier part of each pair's history, and forecast every later ratio from those before it."""
     examples = scratch.materialize(_examples(ratios, lags), "examples")
     totals = examples.groupBy("product_id").agg(F.count("*").alias("examples"))
-    counted = examples.join(totals, "product_id")
+    counted = scratch.join_summary(examples, totals, "product_id")
     trains = F.col("position") * 100 <= F.col("examples") * training_percent
     weights = _least_squares(counted.where(trains), lags)
     predicted = sum(weight * F.col(f"change_{lag}") for lag, weight in enumerate(weights, start=1))

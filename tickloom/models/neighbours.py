@@ -41,30 +41,29 @@ def similar_products(bars: DataFrame, partners: int = 5, tolerance: float = 0.01
 
     The search ends when the audited products' mean similarity is within `tolerance` of the best possible.
     """
-    returns = scratch.materialize(_unit_returns(bars), "returns")
-    shortlist = _shortlist(scratch.materialize(_sketches(returns), "sketches"), partners, tolerance)
-    theirs = returns.toDF("partner_id", "start_time", "partner_value")
-    cosines = (
-        shortlist.join(returns, "product_id")
-        .join(theirs, ["partner_id", "start_time"], "left")
-        .groupBy("product_id", "partner_id")
-        .agg(F.zeroifnull(F.sum(F.col("value") * F.col("partner_value"))).alias("similarity"))
+    moves = scratch.materialize(log_returns(bars).where(F.col("log_return") != 0).drop("close"), "returns")
+    norms = moves.groupBy("product_id").agg(F.sqrt(F.sum(F.col("log_return") ** 2)).alias("norm"))
+    units = scratch.join_summary(moves, norms, "product_id").select(
+        "product_id", "start_time", (F.col("log_return") / F.col("norm")).alias("value")
     )
-    return _best(cosines, partners)
+    shortlist = _shortlist(scratch.materialize(_sketches(units), "sketches"), partners, tolerance)
+    return _best(_true_cosines(shortlist, units), partners)
 
 
-def _unit_returns(bars: DataFrame) -> DataFrame:
-    moves = log_returns(bars).where(F.col("log_return") != 0)
-    norms = moves.groupBy("product_id").agg(F.sqrt(F.sum(F.col("log_return") * F.col("log_return"))).alias("norm"))
-    value = F.col("log_return") / F.col("norm")
-    return moves.join(norms, "product_id").select("product_id", "start_time", value.alias("value"))
+def _true_cosines(shortlist: DataFrame, units: DataFrame) -> DataFrame:
+    return (
+        shortlist.join(units, "product_id")
+        .join(units.toDF("partner_id", "start_time", "partner_value"), ["partner_id", "start_time"], "left")
+        .groupBy("product_id", "partner_id")
+        .agg(F.zeroifnull(F.sum(F.col("value") * F.col("partner_value"))).alias("similarity"))
+    )
 
 
-def _sketches(returns: DataFrame) -> DataFrame:
+def _sketches(units: DataFrame) -> DataFrame:
     """Fold the minutes, with random signs, onto `SKETCH_WIDTH` slots. A shorter history is kept exactly."""
     slot = F.pmod(floor_div(F.unix_micros("start_time"), clock.micros(clock.MINUTE)), F.lit(SKETCH_WIDTH))
     sign = F.when(F.xxhash64("start_time") < 0, -1).otherwise(1)
-    entries = returns.groupBy("product_id", slot.cast("short").alias("slot"))
+    entries = units.groupBy("product_id", slot.cast("short").alias("slot"))
     weighted = entries.agg(F.sum(sign * F.col("value")).cast("float").alias("weight"))
     packed = weighted.groupBy("product_id").agg(F.collect_list(F.struct("slot", "weight")).alias("entries"))
     return packed.select("product_id", "entries.slot", "entries.weight")

@@ -16,6 +16,7 @@ from tickloom.operators.series import Series
 from tickloom.operators.ticks import EVENT_ORDER, only_products
 from tickloom.schemas import STRING, record
 
+# How many headlines the news panel shows.
 PANEL_SIZE = 10
 
 _POLLS_PER_BLOCK = 2**16

@@ -17,6 +17,7 @@ from tickloom.operators.series import BLOCK, Series
 from tickloom.operators.ticks import only_products
 from tickloom.schemas import BAR_KEY, RATIO_KEY
 
+# How many closes are averaged in each leg of a ratio.
 BARS_PER_MEAN = 3
 
 _BATCHES_PER_BLOCK = 1024
@@ -41,6 +42,7 @@ class Pair(NamedTuple):
         return spark.range(1).select(*[F.lit(value).alias(name) for name, value in self._asdict().items()])
 
 
+# The pair that the application tracks unless it is given another.
 DEFAULT_PAIR = Pair("BTC-ETH", "BTC-USD", "ETH-USD")
 
 

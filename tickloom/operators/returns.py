@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickloom import scratch
 from tickloom.functions import clock
 from tickloom.functions.numbers import is_positive
 from tickloom.operators.series import Series
@@ -63,7 +64,7 @@ def worst_drawdowns(bars: DataFrame) -> DataFrame:
     troughs = peaked.groupBy("product_id").agg(F.min(fall).alias("worst")).select("product_id", "worst.*")
     recovered = (F.col("start_time") > F.col("trough_time")) & (F.col("close") >= F.col("peak_close"))
     return (
-        closes.join(troughs, "product_id")
+        scratch.join_summary(closes, troughs, "product_id")
         .groupBy("product_id", (1 - F.col("share_left")).alias("drawdown"), "peak_time", "trough_time")
         .agg(F.min(F.when(recovered, F.col("start_time"))).alias("recovered_time"))
     )

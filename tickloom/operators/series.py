@@ -22,7 +22,10 @@ _LENT = "_lent"
 
 @dataclass(frozen=True)
 class Series:
-    """Rows in ascending `order`, nulls first, within each value of `keys`. `order` must leave no ties."""
+    """Rows in ascending `order`, nulls first, within each value of `keys`. `order` must leave no ties.
+
+    With no `keys` the whole table is one series. Even then only the blocks' summaries meet in one task.
+    """
 
     blocked: DataFrame
     keys: Sequence[str]

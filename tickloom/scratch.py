@@ -35,6 +35,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
+    """Join rows to a summary that has one row per key and may have come from a large table.
+
+    Unmeasured, such a summary looks large to Spark, which would start to shuffle `rows` by the key, hot values
+    and all. Once written it is broadcast if it is small enough, and otherwise joined with hot keys split.
+    """
+    return rows.join(materialize(summary, "summary"), key)
+
+
 @contextmanager
 def scope() -> Iterator[None]:
     """Remove, on leaving, the scratch folders made inside. Results must be consumed before then."""

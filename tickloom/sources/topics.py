@@ -4,12 +4,14 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tickloom import folders
+from tickloom.functions.clock import ISO_FORMAT, utc_text
+from tickloom.schemas import TIME
 
 
 class Topic(Protocol):
@@ -97,11 +99,12 @@ class KafkaTopic:
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Records whose other columns travel as headers. They have no key, so no product overloads a partition."""
-    headers = [
-        F.struct(F.lit(name).alias("key"), F.col(name).cast("string").cast("binary").alias("value"))
-        for name in messages.columns
-        if name != "value"
-    ]
+
+    def header(name: str) -> Column:
+        text = utc_text(name, ISO_FORMAT) if messages.schema[name].dataType == TIME else F.col(name).cast("string")
+        return F.struct(F.lit(name).alias("key"), text.cast("binary").alias("value"))
+
+    headers = [header(name) for name in messages.columns if name != "value"]
     return messages.select("value", F.array(*headers).alias("headers")) if headers else messages
 
 

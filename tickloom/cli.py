@@ -26,8 +26,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     parser = _parser()
     options = parser.parse_args(arguments)
     if options.command == "list":
-        for name in catalog.JOBS:
-            print(f"{name:30}{catalog.purpose(name)}")
+        print("\n".join(f"{name:30}{catalog.purpose(name)}" for name in catalog.JOBS))
         return
     if options.command == "run" and options.out and not catalog.writes_folder(options.job):
         parser.error(f"{options.job} keeps no tables in a folder; use --save for its result")

@@ -6,6 +6,8 @@ first summarised for every beta of a grid; the summaries give the excess at whic
 each day scores the whole grid by itself. A full grid cannot be caught in a local optimum.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -13,7 +15,6 @@ from pyspark.sql import functions as F
 
 from tickloom import scratch
 from tickloom.functions.clock import utc_date
-from tickloom.functions.numbers import floor_div
 from tickloom.models.shipping import ship_with_tasks
 from tickloom.operators.returns import log_returns
 from tickloom.session import shuffle_partitions
@@ -25,14 +26,13 @@ GREATEST_PERSISTENCE = 0.999
 
 def _unit_grid(points: int) -> np.ndarray:
     """0, 1 and points between, in small steps of log odds about the middle and wider ones near the ends."""
-    log_odds = 1 + 4 * np.sinh(np.linspace(-1.45, 1.3, points - 2))
+    log_odds = 1 + 4 * np.sinh(np.linspace(-1.7, 1.35, points - 2))
     return np.concatenate([[0.0], 1 / (1 + np.exp(-log_odds)), [1.0]])
 
 
-_BETAS = GREATEST_PERSISTENCE * _unit_grid(64)
-# Alpha is tried as each of these shares of the room that beta leaves, rounded down to keep within the limit.
-_ROOM = np.nextafter(GREATEST_PERSISTENCE - _BETAS, 0)
-_SHARES = _unit_grid(48)
+_BETAS = GREATEST_PERSISTENCE * _unit_grid(144)
+# A column per beta: shares of the room that it leaves, rounded down so that no sum passes the limit.
+_ALPHAS = np.outer(_unit_grid(88), np.nextafter(GREATEST_PERSISTENCE - _BETAS, 0))
 
 
 def fit_garch(bars: DataFrame, least_returns: int = 36) -> DataFrame:
@@ -51,27 +51,16 @@ def fit_garch(bars: DataFrame, least_returns: int = 36) -> DataFrame:
     states = summaries.repartition(tasks, "product_id").groupBy("product_id").applyInPandas(_day_states, state_schema)
     states = scratch.materialize(states.where(F.col("return_count") >= least_returns), "garch-states")
 
-    day_losses = F.pandas_udf(_grid_losses, "array<double>")("squares", "mean_square", "excess")
     best = (
         days.join(states, ["product_id", "day"])
         .repartition(tasks, "product_id", "day")
-        .select("product_id", F.posexplode(day_losses).alias("cell", "loss"))
-        .groupBy("product_id", "cell")
-        .agg(F.sum("loss").alias("loss"))
+        .mapInPandas(_partial_losses, "product_id string, losses array<float>")
         .groupBy("product_id")
-        .agg(F.min(F.struct("loss", "cell"))["cell"].alias("cell"))
+        .applyInPandas(_best_cell, "product_id string, alpha double, beta double, beta_index int")
     )
-    beta_index, share_index = F.col("cell") % len(_BETAS), floor_div("cell", len(_BETAS)).cast("int")
-    beta = F.get(F.lit(_BETAS.tolist()), beta_index)
-    alpha = F.get(F.lit(_SHARES.tolist()), share_index) * F.get(F.lit(_ROOM.tolist()), beta_index)
-    next_variance = F.col("mean_square") * (1 + alpha * F.get("excess", beta_index))
+    next_variance = F.col("mean_square") * (1 + F.col("alpha") * F.get("excess", "beta_index"))
     return best.join(states.where(F.col("day").isNull()), "product_id").select(
-        "product_id",
-        "return_count",
-        "mean_square",
-        alpha.alias("alpha"),
-        beta.alias("beta"),
-        F.sqrt(next_variance).alias("next_volatility"),
+        "product_id", "return_count", "mean_square", "alpha", "beta", F.sqrt(next_variance).alias("next_volatility")
     )
 
 
@@ -102,18 +91,31 @@ def _day_states(days: pd.DataFrame) -> pd.DataFrame:
     return states.assign(product_id=days["product_id"].iloc[0], return_count=count, mean_square=mean_square)
 
 
-def _grid_losses(squares: pd.Series, mean_square: pd.Series, excess: pd.Series) -> pd.Series:
-    return pd.Series([_day_losses(day / mean, start) for day, mean, start in zip(squares, mean_square, excess)])
+def _partial_losses(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each product in a batch of days, the grid of losses summed over those days."""
+    for batch in batches:
+        for product, days in batch.groupby("product_id"):
+            losses = sum(_day_losses(day.squares / day.mean_square, day.excess) for day in days.itertuples())
+            yield pd.DataFrame({"product_id": [product], "losses": [losses]})
 
 
 def _day_losses(relative_squares: np.ndarray, excess: np.ndarray) -> np.ndarray:
     """One day's sum of ln(h / v) + r^2 / h for every cell of the grid, beta varying fastest."""
-    path = np.empty((len(relative_squares), len(_BETAS)))
+    path = np.empty((len(relative_squares), len(_BETAS)), dtype=np.float32)
     for step, square in enumerate(relative_squares):
         path[step] = excess
         excess = _BETAS * excess + (square - 1)
+    # Single precision is ample for comparing cells, and several times faster.
+    squares = relative_squares[:, None].astype(np.float32)
     losses = []
-    for share in _SHARES:
-        variance = 1 + path * (share * _ROOM)
-        losses.append((np.log(variance) + relative_squares[:, None] / variance).sum(axis=0))
+    for alphas in _ALPHAS.astype(np.float32):
+        variance = 1 + path * alphas
+        losses.append((np.log(variance) + squares / variance).sum(axis=0))
     return np.concatenate(losses)
+
+
+def _best_cell(key: tuple, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Add up one product's partial losses as they stream in, and give the parameters with the least."""
+    total = sum(losses.astype(float) for batch in batches for losses in batch["losses"])
+    share, beta = divmod(total.argmin(), len(_BETAS))
+    yield pd.DataFrame({"product_id": key, "alpha": _ALPHAS[share, beta], "beta": _BETAS[beta], "beta_index": beta})

@@ -110,13 +110,15 @@ def _links(ticks: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def _step_outward(links: DataFrame, levels: list[DataFrame]) -> DataFrame:
+    """The currencies whose best route, by hops and then by product, is one link longer than the last level's."""
+    hops = len(levels)
     frontier = levels[-1].select(F.col("currency").alias("neighbour"), "usd_rate")
-    known = functools.reduce(DataFrame.unionByName, levels[-2:]).select("currency")
-    route = F.struct(F.col("product_id").alias("via_product"), (F.col("worth") * F.col("usd_rate")).alias("usd_rate"))
-    return (
-        links.join(frontier, "neighbour")
-        .groupBy("currency")
-        .agg(F.min(route).alias("route"))
-        .join(known, "currency", "left_anti")
-        .select("currency", F.lit(len(levels)).alias("hops"), "route.*")
+    extended = links.join(frontier, "neighbour").select(
+        "currency",
+        F.lit(hops).alias("hops"),
+        F.col("product_id").alias("via_product"),
+        (F.col("worth") * F.col("usd_rate")).alias("usd_rate"),
     )
+    routes = functools.reduce(DataFrame.unionByName, levels[-2:], extended)
+    best = routes.groupBy("currency").agg(F.min(F.struct("hops", "via_product", "usd_rate")).alias("route"))
+    return best.select("currency", "route.*").where(F.col("hops") == hops)

@@ -8,7 +8,7 @@ from tickloom.operators.bars import rebuild_bars, with_text_times
 from tickloom.operators.charts import received_bars
 from tickloom.operators.messages import decode_valid_ticks
 from tickloom.operators.ratios import DEFAULT_PAIR
-from tickloom.schemas import BAR_KEY, BAR_REVISION, PRICES, RATIO_REVISION
+from tickloom.schemas import BAR_KEY, BAR_REVISION, PRICES
 from tickloom.sources.inputs import read_table, stream_table
 from tickloom.sources.receivers import INBOX, inbox_receiver
 from tickloom.sources.workspace import Workspace
@@ -75,9 +75,9 @@ def stream_pair_ratio(spark: SparkSession, data_dir: str, out_dir: str | None =
     messages, work, run = _open(spark, data_dir, out_dir)
     pairs = read_table(spark, data_dir, "product_pairs")
     newest_bars = work.snapshot("newest-bars", BAR_REVISION)
-    current = work.keyed("current-ratios", RATIO_REVISION, ["product_id"])
+    current = work.snapshot("current-ratios", ratios.CURRENT_RATIO)
     ratios.track_pair_ratios(messages, pairs, newest_bars, current, run).awaitTermination()
-    return current.read().withColumnRenamed("product_id", "pair_id")
+    return current.read()
 
 
 def stream_tick_ratio(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickloom.functions import clock
 from tickloom.operators.asof import asof_join
 from tickloom.operators.messages import decode_valid_ticks
-from tickloom.operators.ratios import BARS_PER_MEAN, as_stored_ratios, latest_ratios, pair_legs
+from tickloom.operators.ratios import BARS_PER_MEAN, latest_ratios, pair_legs
 from tickloom.operators.revisions import latest_revisions, newest_per_product
 from tickloom.operators.ticks import EVENT_ORDER, only_products
 from tickloom.schemas import BAR_KEY, DOUBLE, LONG, STRING, TIME, record
@@ -18,6 +18,7 @@ from tickloom.sources.tables import Snapshot, Table
 from tickloom.streaming.bars import DEFAULT_TIMING, Timing, bar_changes
 from tickloom.streaming.runtime import Run, cached
 
+CURRENT_RATIO = record(pair_id=STRING, time=TIME, ratio=DOUBLE)
 LEG_TICK = record(product_id=STRING, time=TIME, sequence=LONG, price=DOUBLE, msg_offset=LONG)
 TICK_RATIO = record(
     pair_id=STRING, msg_offset=LONG, time=TIME, price=DOUBLE, denominator_price=DOUBLE, ratio=DOUBLE, batch_id=LONG
@@ -28,12 +29,12 @@ def track_pair_ratios(
     messages: DataFrame,
     pairs: DataFrame,
     newest_bars: Snapshot,
-    ratios: KeyedTable,
+    ratios: Snapshot,
     run: Run,
     count: int = BARS_PER_MEAN,
     timing: Timing = DEFAULT_TIMING,
 ) -> StreamingQuery:
-    """Upsert a pair's ratio whenever one of the bars behind it changes, in either leg.
+    """Keep a table of `CURRENT_RATIO`, one row per pair, up with every change to a bar of either leg.
 
     `newest_bars` holds just the `count` newest bars of each product, so a batch never reads the history.
     """
@@ -41,10 +42,7 @@ def track_pair_ratios(
     def update(changed: DataFrame, batch_id: int) -> None:
         known = newest_bars.read().unionByName(stamp_batch(changed, batch_id))
         newest_bars.replace(newest_per_product(latest_revisions(known, BAR_KEY), "start_time", count))
-        bars = newest_bars.read()
-        moved = only_products(pair_legs(pairs), bars.where(F.col("batch_id") == batch_id))
-        affected = pairs.join(moved, "pair_id", "left_semi")
-        ratios.upsert(as_stored_ratios(latest_ratios(bars, affected, count)), batch_id)
+        ratios.replace(latest_ratios(newest_bars.read(), pairs, count))
 
     return run.each_batch(bar_changes(messages, timing), update)
 

@@ -88,7 +88,7 @@ def flat_bars(spark: SparkSession, closes: dict[str, list[float]], step: int = 1
 
 
 def awkward_tables(seed: int) -> dict[str, list]:
-    """A market with one dominant product, one that never moves, many exact ties, gaps of days, and dirt in every column."""
+    """A market with a dominant product, a pegged one, many exact ties, gaps of days, and dirt in every column."""
     chance = random.Random(seed)
     ticks = _ticks(chance, 2500, _busy_minutes())
     live = _ticks(chance, 900, range(1380, 1500))

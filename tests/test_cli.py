@@ -1,9 +1,11 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.compare import assert_matches_sql
-from tickloom.catalog import JOBS
+from tickloom.catalog import JOBS, purpose
 from tickloom.cli import main
 from tickloom.plans import bars_sql
 from tickloom.plans.common_sql import MINUTE_BARS, SOCKET
@@ -16,6 +18,11 @@ def test_list_names_every_job_with_its_purpose(capsys):
     assert [name for name, _purpose in lines] == list(JOBS)
 
 
+def test_the_readme_describes_every_job():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    assert [name for name in JOBS if f"`{name}`: {purpose(name)}" not in readme] == []
+
+
 def test_run_keeps_tables_and_saves_the_result(spark, awkward_dir, tmp_path):
     out, saved = str(tmp_path / "out"), str(tmp_path / "saved")
     main(["run", "bar_log_compaction", awkward_dir, "--out", out, "--save", saved], spark)

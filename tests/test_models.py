@@ -242,3 +242,9 @@ def test_planted_anomalies_score_highest(spark):
     ticks[200] |= {"last_size": math.exp(2), "best_ask": ticks[200]["best_bid"] + 0.1 * math.exp(-1.8 / 4)}
     highest = anomalies.score_ticks(frame(spark, "ticks", ticks)).orderBy(F.desc("score")).limit(3)
     assert_rows(highest.select("arrival_id", "main_cause"), [(599, "move"), (100, "delay"), (200, "size")])
+
+
+def test_a_tick_dated_centuries_ahead_spoils_no_score(spark):
+    ticks = [tick("A", n, minute, 1.0, arrival_id=n, received_at=at(n)) for n, minute in enumerate([0, 1, 1e8])]
+    scores = [score for (score,) in rows_of(anomalies.score_ticks(frame(spark, "ticks", ticks)).select("score"))]
+    assert len(scores) == 3 and all(map(math.isfinite, scores))

@@ -47,7 +47,7 @@ def measure_ticks(ticks: DataFrame) -> DataFrame:
         "price",
         _relative_gap(F.col("best_bid"), F.col("best_ask")).alias("spread"),
         F.log(finite_or_null("last_size")).alias("size"),
-        F.asinh(micros_between("time", "received_at") / 1e6).alias("delay"),
+        _signed_log(micros_between("time", "received_at") / 1e6).alias("delay"),
     )
     ordered = Series.by_volume(own, ["product_id"], DELIVERY_ORDER)
     return ordered.rolling(
@@ -55,8 +55,12 @@ def measure_ticks(ticks: DataFrame) -> DataFrame:
     ).rows.drop("sequence")
 
 
+def _signed_log(value: Column) -> Column:
+    return F.signum(value) * F.log1p(F.abs(value))
+
+
 def _relative_gap(start: Column, end: Column) -> Column:
-    return F.asinh(BASIS_POINTS * finite_or_null(F.try_divide(end - start, F.greatest(F.abs(start), F.abs(end)))))
+    return _signed_log(BASIS_POINTS * finite_or_null(F.try_divide(end - start, F.greatest(F.abs(start), F.abs(end)))))
 
 
 def _profiles(measured: DataFrame) -> DataFrame:

@@ -91,16 +91,13 @@ def repeated_ticks(ticks: DataFrame) -> DataFrame:
 def price_spikes(ticks: DataFrame, neighbours: int = 5, tolerance: float = 0.05) -> DataFrame:
     """The ticks whose price is off the median of itself and its neighbours on both sides by more than a share."""
 
-    def median(window: WindowSpec) -> dict[str, Column]:
-        prices = F.array(*[F.lead("price", offset).over(window) for offset in range(-neighbours, neighbours + 1)])
-        return {"nearby": F.sort_array(prices)}
+    def nearby(window: WindowSpec) -> dict[str, Column]:
+        return {"nearby": F.collect_list("price").over(window.rowsBetween(-neighbours, neighbours))}
 
     ordered = Series.by_volume(ticks.select("product_id", *DELIVERY_ORDER, "price"), ["product_id"], DELIVERY_ORDER)
-    # A missing neighbour is a null, which sorts first.
-    surrounded = ordered.rolling(median, before=neighbours, after=neighbours).rows.where(F.get("nearby", 0).isNotNull())
-    compared = surrounded.select(
-        "arrival_id", "product_id", "time", "price", F.get("nearby", neighbours).alias("median_price")
-    )
+    surrounded = ordered.rolling(nearby, neighbours, neighbours).rows.where(F.size("nearby") == 2 * neighbours + 1)
+    median = F.get(F.sort_array("nearby"), neighbours).alias("median_price")
+    compared = surrounded.select("arrival_id", "product_id", "time", "price", median)
     return compared.where(F.abs(F.col("price") - F.col("median_price")) > tolerance * F.abs("median_price"))
 
 

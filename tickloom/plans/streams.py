@@ -95,7 +95,7 @@ def stream_trade_volume(spark: SparkSession, data_dir: str, out_dir: str | None
     messages, work, run = _open(spark, data_dir, out_dir)
     log = work.log("volume", monitors.VOLUME, BAR_KEY, dated_by="start_time")
     monitors.log_trade_volume(messages, log, run).awaitTermination()
-    return monitors.trade_volumes(log)
+    return monitors.trade_volumes(log.read())
 
 
 def stream_move_alerts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -111,7 +111,7 @@ def stream_feed_sessions(spark: SparkSession, data_dir: str, out_dir: str | None
     messages, work, run = _open(spark, data_dir, out_dir)
     log = work.log("activity", monitors.ACTIVITY, ["product_id", "first_time"], dated_by="first_time")
     monitors.log_activity(messages, log, run).awaitTermination()
-    return monitors.activity_sessions(log)
+    return monitors.activity_sessions(log.read())
 
 
 def stream_feed_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -119,7 +119,7 @@ def stream_feed_health(spark: SparkSession, data_dir: str, out_dir: str | None =
     messages, work, run = _open(spark, data_dir, out_dir)
     log = work.log("traffic", monitors.TRAFFIC, ["minute_start", "product_id"], dated_by="minute_start")
     monitors.log_traffic(messages, log, run).awaitTermination()
-    return monitors.feed_health(log)
+    return monitors.feed_health(log.read())
 
 
 def _open(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[DataFrame, Workspace, Run]:

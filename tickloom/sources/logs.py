@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.operators.revisions import latest_revisions
+from tickloom.operators.revisions import distinct_revisions, latest_revisions
 from tickloom.sources.tables import Table
 
 
@@ -26,9 +26,9 @@ class BatchLog:
         """Add one batch."""
         self.table.append(stamp_batch(rows, batch_id))
 
-    def read(self) -> DataFrame:
-        """The rows of all batches, each once."""
-        return self.table.read().dropDuplicates([*self.keys, "batch_id"])
+    def read(self, since: date | None = None) -> DataFrame:
+        """The rows of all batches, or those dated from a UTC day on, each once."""
+        return distinct_revisions(self.table.read(since), self.keys)
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,6 @@
 """Watching the tick topic: volume, sharp moves, activity and health.
 
-Counts are logged as the part that each batch adds, already aggregated, and summed on reading.
+Counts are logged as the part that each batch adds, already aggregated. A reader sums the days it needs.
 """
 
 from datetime import timedelta
@@ -53,9 +53,9 @@ def log_trade_volume(messages: DataFrame, log: BatchLog, run: Run, timing: Timin
     return run.each_batch(seen.where("is_new").select("product_id", "window", "size"), count)
 
 
-def trade_volumes(log: BatchLog) -> DataFrame:
+def trade_volumes(logged: DataFrame) -> DataFrame:
     """Trades and volume per product and bar."""
-    return log.read().groupBy(*BAR_KEY).agg(F.sum("trades").alias("trades"), F.sum("volume").alias("volume"))
+    return logged.groupBy(*BAR_KEY).agg(F.sum("trades").alias("trades"), F.sum("volume").alias("volume"))
 
 
 def raise_move_alerts(
@@ -93,14 +93,14 @@ def log_activity(messages: DataFrame, log: BatchLog, run: Run, gap: timedelta =
     return run.each_batch(decode_valid_ticks(messages), summarise)
 
 
-def activity_sessions(log: BatchLog, gap: timedelta = SESSION_GAP) -> DataFrame:
+def activity_sessions(logged: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """Each product's stretches of ticks that are never more than `gap` apart, the unfinished one included."""
 
     def opens_session(window: WindowSpec) -> dict[str, Column]:
         silence = clock.micros_between(F.lag("last_time").over(window), "first_time")
         return {"opens": F.when(silence <= clock.micros(gap), 0).otherwise(1)}
 
-    slots = _merge_activity(log.read(), clock.floor_time("first_time", gap))
+    slots = _merge_activity(logged, clock.floor_time("first_time", gap))
     marked = Series.by_day(slots, ["product_id"], "first_time").rolling(opens_session, before=1)
     return _merge_activity(marked.running(sums={"session": F.col("opens")}).rows, F.col("session"))
 
@@ -126,9 +126,9 @@ def log_traffic(messages: DataFrame, log: BatchLog, run: Run) -> StreamingQuery:
     return run.each_batch(described, summarise)
 
 
-def feed_health(log: BatchLog) -> DataFrame:
+def feed_health(logged: DataFrame) -> DataFrame:
     """Per minute of arrival: messages, bytes, valid ticks, products heard from and the worst delay."""
-    return log.read().groupBy("minute_start").agg(
+    return logged.groupBy("minute_start").agg(
         F.sum("messages").alias("messages"),
         F.sum("total_bytes").alias("total_bytes"),
         F.sum(F.when(F.col("product_id").isNotNull(), F.col("messages")).otherwise(0)).alias("valid_ticks"),

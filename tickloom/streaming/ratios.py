@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tickloom import scratch
 from tickloom.functions import clock
 from tickloom.operators.asof import asof_join
 from tickloom.operators.messages import decode_valid_ticks
@@ -67,7 +68,8 @@ def track_tick_ratios(
             leg_ticks.append(arrived)
             nearby = _ticks_around(leg_ticks, arrived, max_age)
             if nearby is not None:
-                ratios.upsert(_tick_ratios(nearby, _stale_slots(arrived, pairs, max_age), max_age), batch_id)
+                stale = scratch.materialize(_stale_slots(arrived, pairs, max_age), "stale-slots")
+                ratios.upsert(_tick_ratios(nearby, stale, max_age), batch_id)
 
     return run.each_batch(decode_valid_ticks(messages), update)
 

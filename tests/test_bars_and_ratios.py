@@ -10,7 +10,7 @@ from tests.market import at, flat_bars, frame, tick
 from tickloom.operators import bars, charts, ratios
 from tickloom.operators.ticks import first_deliveries, valid_ticks
 from tickloom.plans.bars import ohlc_minute_bars
-from tickloom.schemas import BAR, PRICES
+from tickloom.schemas import BAR, PRICES, RATIO
 
 LAST_INSTANT = 1 - 1 / 60e6
 
@@ -107,6 +107,11 @@ def test_a_late_message_about_an_old_bar_displaces_nothing(spark):
     )
 
 
+def test_downsampling_keeps_the_earliest_of_equal_extremes(spark):
+    points = frame(spark, RATIO, [("A", at(minute), float(ratio)) for minute, ratio in enumerate([5, 9, 9, 1, 1, 5])])
+    assert_rows(charts.downsample_ratios(points).select("time"), [(at(minute),) for minute in (0, 1, 3, 5)])
+
+
 def test_minute_bars_read_five_columns_filter_in_the_scan_and_shuffle_once(spark, sample_dir, capsys):
     ohlc_minute_bars(spark, sample_dir).explain("formatted")
     plan = capsys.readouterr().out

@@ -8,9 +8,10 @@ import pytest
 
 from tests.compare import assert_rows, rows_of, run_sql
 from tests.market import at, flat_bars, frame, tick
-from tickloom.operators import comovement, currencies, feed_audits, indicators, news, returns
+from tickloom.operators import comovement, currencies, divergence, feed_audits, indicators, news, returns
 from tickloom.plans import audits, pairs, studies
 from tickloom.plans.common_sql import ARCHIVE, EVENT_ORDER, POSITIVE_ARCHIVE, STORE
+from tickloom.schemas import RATIO
 
 
 def stored_closes(data_dir: str):
@@ -96,6 +97,33 @@ def test_a_pair_listed_twice_does_not_double_its_observations(spark):
     assert_rows(comovement.comoving_groups(history, twice), [("A", "A", 1), ("B", "B", 1)])
 
 
+def test_copies_conflict_in_side_or_size_but_not_in_shared_nulls_and_nans(spark):
+    copies = [(1, "buy", 1.0), (1, None, 1.0), (2, "buy", math.nan), (2, "buy", None), *[(3, None, math.nan)] * 2]
+    ticks = [
+        tick("A", sequence, 0, 1.0, side=side, last_size=size, arrival_id=arrival)
+        for arrival, (sequence, side, size) in enumerate(copies)
+    ]
+    repeats = feed_audits.repeated_ticks(frame(spark, "ticks", ticks))
+    assert_rows(repeats.select("sequence", "conflicting"), [(1, True), (2, True), (3, False)])
+
+
+def test_an_episode_stays_open_through_points_that_have_no_score(spark):
+    ratios = [("A", at(day * 1440), float(ratio)) for day, ratio in enumerate([1, 2, 9, 9, 9, 9, 7, 8, 20])]
+    found = divergence.episodes(frame(spark, RATIO, ratios), baseline=2)
+    assert_rows(
+        found.select("opened_at", "closed_at", "points"), [(at(2 * 1440), at(7 * 1440), 2), (at(8 * 1440), None, 1)]
+    )
+
+
+def test_a_stay_outlasts_an_unreadable_poll_but_not_an_empty_one(spark):
+    # Made-up responses, fetched by a clock that runs backwards.
+    shown = '{"articles": [{"url": "u"}]}'
+    bodies = [shown, "{broken", shown, '{"articles": []}', shown]
+    polls = [(number, at(-number), "source", body) for number, body in enumerate(bodies)]
+    stays = news.panel_stays(frame(spark, "news_responses", polls))
+    assert_rows(stays.select("first_seen", "last_seen", "polls"), [(at(0), at(-2), 2), (at(-4), at(-4), 1)])
+
+
 def test_currency_names_match_in_ascii_only(spark):
     # A made-up headline, whose non-ASCII letters would fold to SS and I.
     body = '{"articles": [{"url": "u", "title": "gro\\u00df b\\u0131t: eth-BTC2"}]}'

@@ -76,6 +76,8 @@ STATEMENTS = {
     "subscription_coverage": audits_sql.SUBSCRIPTION_YIELDS,
     "bar_revision_audit": audits_sql.REVISION_SUMMARY,
     "bar_store_reconciliation": audits_sql.STORE_FINDINGS,
+    "ratio_store_audit": audits_sql.POLL_SUMMARY,
+    "bar_push_delay_audit": audits_sql.PUSH_DELAYS,
     "headline_panel": news_sql.PANEL_HEADLINES,
     "headline_panel_stays": news_sql.PANEL_STAYS,
     "headline_currency_mentions": news_sql.CURRENCY_MENTIONS,

@@ -1,4 +1,6 @@
-"""What is wrong with the bar store: superseded, doubled, inconsistent and missing bars."""
+"""What is wrong with the application's outputs: stored bars, stored ratios and pushed messages."""
+
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -7,7 +9,7 @@ from tickloom.functions import clock
 from tickloom.functions.numbers import finite_or_null
 from tickloom.operators.bars import build_bars, current_bars, has_finite_prices
 from tickloom.operators.series import Series
-from tickloom.schemas import BAR_KEY, PRICES
+from tickloom.schemas import BAR_KEY, PRICES, RATIO_KEY
 
 _BATCHES_PER_BLOCK = 2**16
 
@@ -65,6 +67,40 @@ def reconcile(bar_log: DataFrame, ticks: DataFrame, tolerance: float = 0.001) ->
     return compared.select(*BAR_KEY, finding.alias("finding"), "stored_close", "rebuilt_close")
 
 
+def poll_summary(ratio_log: DataFrame) -> DataFrame:
+    """Per pair, how many polls were stored and lost, found no new bar, or gave no finite ratio.
+
+    Polls are numbered one after another, so a number missing between a pair's first and last is a lost poll.
+    """
+    polls = ratio_log.groupBy(*RATIO_KEY, "batch_id").agg(F.max(finite_or_null("ratio")).alias("ratio"))
+    stored = F.count_distinct("batch_id")
+    return polls.groupBy("product_id").agg(
+        stored.alias("polls"),
+        (F.max("batch_id") - F.min("batch_id") + 1 - stored).alias("lost_polls"),
+        (F.count("*") - F.count_distinct("time")).alias("stalled_polls"),
+        F.count_if(F.col("ratio").isNull()).alias("unusable_ratios"),
+        F.max(F.when(F.col("ratio").isNotNull(), F.col("time"))).alias("last_usable_time"),
+    )
+
+
+def push_delays(received: DataFrame, open_for: timedelta) -> DataFrame:
+    """Per product, how long after its start a bar first reached the chart, on average and at worst.
+
+    A bar is overdue if a decoded message about it came when it should have been closed for good.
+    """
+    delay = clock.micros_between("start_time", "received_at")
+    bars = received.groupBy(*BAR_KEY).agg(
+        F.count("*").alias("messages"), F.min(delay).alias("first_delay"), F.max(delay).alias("last_delay")
+    )
+    return bars.groupBy("product_id").agg(
+        F.sum("messages").alias("messages"),
+        F.count("*").alias("bars"),
+        F.count_if(F.col("last_delay") > clock.micros(open_for)).alias("overdue_bars"),
+        F.avg("first_delay").alias("mean_delay_micros"),
+        F.max("first_delay").alias("worst_delay_micros"),
+    )
+
+
 def _shared_minutes(bar_log: DataFrame, ticks: DataFrame) -> tuple[Column, Column]:
     """The first and last bar start that both sides reach, as literals; null if a side is empty."""
 

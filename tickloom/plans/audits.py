@@ -1,11 +1,13 @@
-"""Jobs that check the feed and the bar store."""
+"""Jobs that check the feed and what the application made of it."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import estimates, feed_audits, store_audits
+from tickloom.operators.messages import decode_bars
 from tickloom.operators.ticks import numbered_trades, valid_ticks
 from tickloom.sources.inputs import read_table
 from tickloom.sources.workspace import Workspace
+from tickloom.streaming.bars import DEFAULT_TIMING
 
 
 def lateness_allowance_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +69,14 @@ def bar_store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the minutes in which the bar store and the tick archive tell different stories."""
     ticks = valid_ticks(read_table(spark, data_dir, "ticks"))
     return store_audits.reconcile(read_table(spark, data_dir, "bar_log"), ticks)
+
+
+def ratio_store_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per pair the polls that were lost, stalled or useless, which the ratio chart does not show."""
+    return store_audits.poll_summary(read_table(spark, data_dir, "ratio_log"))
+
+
+def bar_push_delay_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure per product how soon its bars appeared on the live chart, and how many changed there too late."""
+    received = decode_bars(read_table(spark, data_dir, "bar_messages", spread=True))
+    return store_audits.push_delays(received, open_for=DEFAULT_TIMING.width + DEFAULT_TIMING.lateness)

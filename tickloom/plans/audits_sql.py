@@ -1,6 +1,15 @@
 """The results of the audits in DuckDB SQL."""
 
-from tickloom.plans.common_sql import ALL_FINITE, ARCHIVE, DELIVERY_ORDER, MINUTE_BARS, STORE, TICK_PRICES
+from tickloom.plans.common_sql import (
+    ALL_FINITE,
+    ARCHIVE,
+    DELIVERY_ORDER,
+    MINUTE_BARS,
+    RATIO_STORE,
+    RECEIVED_BARS,
+    STORE,
+    TICK_PRICES,
+)
 
 LATENESS_LOSSES = f"""
 WITH {ARCHIVE},
@@ -108,3 +117,26 @@ WHERE finding IS NOT NULL
   AND start_time BETWEEN (SELECT min(start_time) FROM bars) AND (SELECT max(start_time) FROM bars)
   AND start_time BETWEEN (SELECT min(start_time) FROM minute_bars) AND (SELECT max(start_time) FROM minute_bars)
 """
+
+POLL_SUMMARY = f"""
+WITH {RATIO_STORE}
+SELECT product_id, count(DISTINCT batch_id) AS polls,
+       max(batch_id) - min(batch_id) + 1 - count(DISTINCT batch_id) AS lost_polls,
+       count(*) - count(DISTINCT time) AS stalled_polls,
+       count(*) FILTER (isfinite(ratio) IS NOT TRUE) AS unusable_ratios,
+       max(time) FILTER (isfinite(ratio)) AS last_usable_time
+FROM (SELECT DISTINCT * FROM stored_ratios) GROUP BY product_id
+"""
+
+PUSH_DELAYS = f"""
+WITH {RECEIVED_BARS},
+timed AS (
+    SELECT *, epoch_us(received_at) - epoch_us(start_time) AS delay,
+           row_number() OVER (PARTITION BY product_id, start_time ORDER BY received_at) = 1 AS is_first
+    FROM parsed WHERE product_id IS NOT NULL AND start_time IS NOT NULL
+)
+SELECT product_id, count(*) AS messages, count(DISTINCT start_time) AS bars,
+       count(DISTINCT start_time) FILTER (delay > 360000000) AS overdue_bars,
+       avg(delay) FILTER (is_first) AS mean_delay_micros, max(delay) FILTER (is_first) AS worst_delay_micros
+FROM timed GROUP BY product_id
+"""

@@ -130,14 +130,14 @@ points AS (
 _MESSAGE_PRICES = ", ".join(f"try_cast(bar ->> '{price}' AS DOUBLE) AS {price}" for price in PRICES)
 
 RECEIVED_BARS = f"""
-bar_objects AS MATERIALIZED (SELECT message_id, {json_object('data')} AS bar FROM bar_messages),
+bar_objects AS MATERIALIZED (SELECT *, {json_object('data')} AS bar FROM bar_messages),
 parsed AS (
-    SELECT message_id, bar ->> 'product_id' AS product_id,
+    SELECT message_id, received_at, bar ->> 'product_id' AS product_id,
            try_strptime(bar ->> 'start_time', '%Y-%m-%d %H:%M:%S') AS start_time,
            try_strptime(bar ->> 'end_time', '%Y-%m-%d %H:%M:%S') AS end_time, {_MESSAGE_PRICES}
     FROM bar_objects
 ),
 received AS (
-    SELECT * EXCLUDE (message_id) FROM parsed WHERE product_id IS NOT NULL AND start_time IS NOT NULL
+    SELECT * EXCLUDE (message_id, received_at) FROM parsed WHERE product_id IS NOT NULL AND start_time IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY product_id, start_time ORDER BY message_id DESC) = 1
 )"""

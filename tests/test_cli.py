@@ -36,6 +36,11 @@ def test_an_output_folder_is_refused_for_a_job_that_keeps_no_tables(capsys):
     assert "--save" in capsys.readouterr().err
 
 
+def test_the_app_does_not_start_without_the_database_it_was_told_to_use(spark, tmp_path):
+    with pytest.raises(SystemExit, match="database.url"):
+        main(["app", "--topic", str(tmp_path / "topic"), "--out", str(tmp_path), "--database"], spark)
+
+
 def test_the_app_reads_what_the_bridge_published_and_tracks_the_given_pair(spark, awkward_dir, tmp_path):
     places = ["--topic", str(tmp_path / "topic"), "--out", str(tmp_path)]
     main(["bridge", awkward_dir, *places], spark)

@@ -50,12 +50,12 @@ def test_a_snapshot_never_removes_what_another_run_wrote(spark, tmp_path):
         folders.OwnFolder(spark, inherited)
 
 
-def test_reading_from_a_day_on_lists_no_earlier_file(spark, tmp_path):
+def test_reading_some_days_lists_no_file_of_the_others(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path / "bars"), BAR, dated_by="start_time")
     assert table.days() == [] and table.read().isEmpty()
     table.append(flat_bars(spark, {"A": [1, 2, 3]}, step=1440))
     assert table.days() == [date(2024, 3, 10), date(2024, 3, 11), date(2024, 3, 12)]
-    recent = table.read(since=date(2024, 3, 11))
+    recent = table.read([date(2024, 3, day) for day in (11, 12, 20)])
     assert_rows(recent.select("close"), [(2.0,), (3.0,)])
     assert not any("2024-03-10" in path for path in recent.inputFiles())
 
@@ -76,7 +76,7 @@ def test_a_subscribed_product_can_be_read_alone(spark, awkward_dir, tmp_path):
 
 
 def test_a_database_upsert_replaces_by_key_and_ignores_a_task_done_twice(spark):
-    table = DatabaseTable(Database.from_session(spark), "bars", BAR, dated_by="start_time")
+    table = DatabaseTable(Database.in_memory(spark), "bars", BAR, dated_by="start_time")
     maintenance.export_bars(flat_bars(spark, {"A": [1, 0.1 + 0.2], "É": [math.nan]}, step=1440), table)
     revised = flat_bars(spark, {"A": [5]})
     maintenance.export_bars(revised.union(revised), table)
@@ -88,7 +88,7 @@ def test_a_database_upsert_replaces_by_key_and_ignores_a_task_done_twice(spark):
 
 
 def test_a_failed_transaction_changes_nothing(spark):
-    table = DatabaseTable(Database.from_session(spark), "bars", BAR, dated_by="start_time")
+    table = DatabaseTable(Database.in_memory(spark), "bars", BAR, dated_by="start_time")
     table.append(flat_bars(spark, {"A": [1]}))
     with pytest.raises(Exception, match="NOWHERE"):
         table.database.execute('DELETE FROM "bars"', "DELETE FROM nowhere")
@@ -114,7 +114,7 @@ def test_a_cluster_gets_no_folder_or_database_that_only_one_machine_can_see():
     with pytest.raises(RuntimeError, match=scratch.SHARED_FOLDER_SETTING):
         scratch.new_folder(cluster, "test")
     with pytest.raises(RuntimeError, match=SETTINGS_PREFIX):
-        Database.from_session(cluster)
+        Database.in_memory(cluster)
 
 
 def test_a_scope_removes_its_own_scratch_folders_only(spark):

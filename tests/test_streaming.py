@@ -142,7 +142,7 @@ def test_a_failing_output_ends_the_whole_live_application(spark, feed, work):
 @pytest.mark.parametrize("store", ["folder", "database"])
 @pytest.mark.parametrize("ratio_per_bar", [False, True])
 def test_the_ratio_outlives_a_zero_divisor_and_reaches_back_over_days(spark, feed, work, store, ratio_per_bar):
-    tables = work if store == "folder" else Database.from_session(spark)
+    tables = work if store == "folder" else Database.in_memory(spark)
     outputs = Outputs(inbox_receiver(work.table("inbox", INBOX)), tables.bar_tables(LEGS), tables.ratio_table())
     days = [1440 * day for day in (0, 3, 4, 9, 20)]
 

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from tickloom import catalog, scratch
 from tickloom.operators.ratios import DEFAULT_PAIR, Pair
 from tickloom.session import build_session
-from tickloom.sources.database import Database
+from tickloom.sources.database import SETTINGS_PREFIX, Database
 from tickloom.sources.inputs import stream_table
 from tickloom.sources.receivers import INBOX, connection_receiver, inbox_receiver
 from tickloom.sources.topics import FolderTopic, KafkaTopic, Topic
@@ -62,6 +62,8 @@ def _run_app(spark: SparkSession, options: argparse.Namespace) -> None:
     else:
         receiver = inbox_receiver(work.table("inbox", INBOX))
     store = Database.from_session(spark) if options.database else work
+    if store is None:
+        raise SystemExit(f"--database needs the setting {SETTINGS_PREFIX}url")
     outputs = Outputs(receiver, store.bar_tables(pair.legs), store.ratio_table())
     settings = Settings(
         charted=options.chart or [pair.numerator],

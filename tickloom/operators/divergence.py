@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from tickloom import scratch
 from tickloom.functions.numbers import is_finite
 from tickloom.operators.series import Series
 
@@ -26,7 +27,7 @@ def episodes(
     calm = score < close_below
     marked = (
         _scored(ratios, baseline)
-        .transform(lambda rows: rows.where(F.col("z").isNotNull()))
+        .transform(lambda rows: scratch.materialize(rows.where(F.col("z").isNotNull()), "scores"))
         .running(
             sums={"calm_points": calm.cast("long")},
             maxima={"last_signal": F.when(calm | (score > open_above), F.struct(time, (~calm).alias("opens")))},

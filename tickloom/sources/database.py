@@ -1,7 +1,7 @@
 """Tables in a relational database, over JDBC. The caller supplies the address and any credentials."""
 
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import date
@@ -32,18 +32,18 @@ class Database:
     connections: int = 8
 
     @classmethod
-    def from_session(cls, spark: SparkSession) -> "Database":
-        """The database named by `spark.tickloom.database.url`, with its sibling settings as options.
-
-        Without one, a local session gets a new in-memory Derby database, which only its own JVM can see.
-        """
+    def from_session(cls, spark: SparkSession) -> "Database | None":
+        """The database named by `spark.tickloom.database.url`, if any, with its sibling settings as options."""
         options = {
             key.removeprefix(SETTINGS_PREFIX): value
             for key, value in spark.conf.getAll.items()
             if key.startswith(SETTINGS_PREFIX)
         }
-        if "url" in options:
-            return cls(spark, options.pop("url"), options)
+        return cls(spark, options.pop("url"), options) if "url" in options else None
+
+    @classmethod
+    def in_memory(cls, spark: SparkSession) -> "Database":
+        """A new embedded Derby database for trials. Only this JVM can see it, and it ends with the session."""
         if not runs_in_one_process(spark):
             raise RuntimeError(f"set {SETTINGS_PREFIX}url to a database that all executors can reach")
         # Derby would otherwise leave a log file in the working directory.
@@ -130,18 +130,20 @@ class DatabaseTable:
         finally:
             self.database.execute(f"DROP TABLE {source}")
 
-    def read(self, since: date | None = None) -> DataFrame:
-        days = [day for day in self.days() if since is None or day >= since]
-        if not days:
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        wanted = [day for day in self.days() if days is None or day in days]
+        if not wanted:
             return no_rows(self.database.spark, self.schema)
         rows = self._load(
             _quoted(self.name),
             partitionColumn="day",
-            lowerBound=str(days[0]),
-            upperBound=str(days[-1]),
-            numPartitions=str(min(len(days), self.database.connections)),
+            lowerBound=str(wanted[0]),
+            upperBound=str(wanted[-1]),
+            numPartitions=str(min(len(wanted), self.database.connections)),
         )
-        return rows.where(F.col("day") >= days[0]).select(*self.schema.names)
+        if days is not None:
+            rows = rows.where(F.col("day").isin(wanted))
+        return rows.select(*self.schema.names)
 
     def days(self) -> list[date]:
         if not self.database.has_table(self.name):

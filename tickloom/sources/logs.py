@@ -4,7 +4,7 @@ A streaming job repeats its last batch after a failure, and a task may be retrie
 Batch numbers restart with a new checkpoint, so each of these tables belongs to one checkpoint.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -26,9 +26,9 @@ class BatchLog:
         """Add one batch."""
         self.table.append(stamp_batch(rows, batch_id))
 
-    def read(self, since: date | None = None) -> DataFrame:
-        """The rows of all batches, or those dated from a UTC day on, each once."""
-        return distinct_revisions(self.table.read(since), self.keys)
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The rows of all batches, or those dated on the given UTC days, each once."""
+        return distinct_revisions(self.table.read(days), self.keys)
 
 
 @dataclass(frozen=True)
@@ -48,9 +48,9 @@ class KeyedTable:
             batch_id = 0 if last is None else last + 1
         self.table.append(stamp_batch(rows, batch_id))
 
-    def read(self, since: date | None = None) -> DataFrame:
-        """The current row of every key, or of those dated from a UTC day on."""
-        return latest_revisions(self.table.read(since), self.keys).drop("batch_id")
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """The current row of every key, or of those dated on the given UTC days."""
+        return latest_revisions(self.table.read(days), self.keys).drop("batch_id")
 
 
 def stamp_batch(rows: DataFrame, batch_id: int) -> DataFrame:

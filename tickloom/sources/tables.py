@@ -4,7 +4,7 @@ Neither overwrites a file, so a job that stops halfway leaves all earlier data r
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from typing import Protocol
@@ -24,8 +24,8 @@ class Table(Protocol):
     def append(self, rows: DataFrame) -> None:
         """Add the rows, creating the table if it is missing."""
 
-    def read(self, since: date | None = None) -> DataFrame:
-        """All rows, or in a dated table those from a UTC day on. A missing table has none."""
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        """All rows, or in a dated table those of the given UTC days. A missing table has none."""
 
     def days(self) -> list[date]:
         """The UTC days for which a dated table has rows, oldest first."""
@@ -57,9 +57,9 @@ class ParquetTable:
             rows = rows.hint("rebalance", "day")
         rows.write.mode("append").partitionBy("day").parquet(self.path)
 
-    def read(self, since: date | None = None) -> DataFrame:
-        if since is not None:
-            paths = [f"{self.path}/day={day}" for day in self.days() if day >= since]
+    def read(self, days: Collection[date] | None = None) -> DataFrame:
+        if days is not None:
+            paths = [f"{self.path}/day={day}" for day in self.days() if day in days]
         else:
             paths = [self.path] if folders.exists(self.spark, self.path) else []
         if not paths:

@@ -1,5 +1,6 @@
 """The market application: one start feeds the live push, the bar tables and the ratio table."""
 
+import bisect
 import functools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -94,7 +95,8 @@ def _stored_legs(outputs: Outputs, settings: Settings, since: date) -> DataFrame
 
     def recent_bars(product: str) -> DataFrame:
         bars = outputs.bar_tables[product]
-        lead_in = [day for day in bars.table.days() if day < since][-settings.bars_per_mean :]
-        return bars.read(since=min(lead_in, default=since))
+        days = bars.table.days()
+        first = max(0, bisect.bisect_left(days, since) - settings.bars_per_mean)
+        return bars.read(days[first:])
 
     return functools.reduce(DataFrame.unionByName, map(recent_bars, dict.fromkeys(settings.pair.legs)))

@@ -75,13 +75,15 @@ def track_tick_ratios(
 
 
 def _ticks_around(leg_ticks: Table, arrived: DataFrame, max_age: timedelta) -> DataFrame | None:
-    """The stored ticks from one slot before the earliest arrival on, each with its `slot` of length `max_age`."""
-    start = clock.shift(clock.floor_time(F.min("time"), max_age), -max_age)
-    day, start_micros = arrived.agg(clock.utc_date(start), F.unix_micros(start)).first()
-    if day is None:
+    """The stored ticks that may lie within a `slot`, of length `max_age`, of an arrival; None if nothing arrived."""
+    slot = clock.floor_time("time", max_age)
+    start, end = clock.shift(slot, -max_age), clock.shift(slot, 2 * max_age)
+    reached = arrived.withColumn("day", F.explode(F.sequence(clock.utc_date(start), clock.utc_date(end))))
+    days, earliest = reached.agg(F.collect_set("day"), F.unix_micros(F.min(start))).first()
+    if not days:
         return None
-    recent = leg_ticks.read(since=day).where(F.col("time") >= F.timestamp_micros(F.lit(start_micros)))
-    return recent.withColumn("slot", clock.floor_time("time", max_age))
+    recent = leg_ticks.read(days).where(F.col("time") >= F.timestamp_micros(F.lit(earliest)))
+    return recent.withColumn("slot", slot)
 
 
 def _stale_slots(arrived: DataFrame, pairs: DataFrame, max_age: timedelta) -> DataFrame:

@@ -120,6 +120,11 @@ def test_one_wild_period_does_not_hide_the_differences_among_the_others(spark):
     assert_good_regimes(regimes.cluster_regimes(history))
 
 
+def test_nearly_equal_wild_periods_are_told_apart_when_all_else_is_calm(spark):
+    sizes = {f"P{number}": 1e-4 * (1 + number) for number in range(8)} | {"wild": 3.0, "wilder": 3.02}
+    assert_good_regimes(regimes.cluster_regimes(bars_with_returns(spark, {p: [s, -s] * 6 for p, s in sizes.items()})))
+
+
 @pytest.mark.parametrize(("sizes", "expected"), [([0, 0], [0, 0]), ([2, 1, 2], [1, 0, 1]), ([3, 1, 2], [2, 0, 1])])
 def test_there_are_as_many_regimes_as_distinct_points_however_close(spark, sizes, expected):
     history = bars_with_returns(spark, {f"P{n}": [0.01 + size * 1e-6] * 12 for n, size in enumerate(sizes)})

@@ -1,11 +1,12 @@
 """Market regimes: k-means over the volatility and swing of every product's half-hours.
 
 K-means is easily trapped by the long tails of these measures, and every restart over the whole table costs
-many passes. So the restarts run on a histogram of bounded size, and only the best goes on to the full data,
-where it usually converges in a pass or two.
+many passes. So the restarts run on a histogram of bounded size, which is refined until its cells hide almost
+none of the scatter. Only the best start goes on to the full data, where it converges in a pass or two.
 """
 
-from collections.abc import Callable
+import math
+from collections.abc import Sequence
 from datetime import timedelta
 
 import numpy as np
@@ -18,9 +19,13 @@ from tickloom.operators.returns import log_returns
 
 FEATURES = ("volatility", "swing")
 
-# Histogram cells per factor of e. Logs of quotients of doubles lie between 1e-17 and 1500 unless they are
-# zero, so an axis has fewer than 600 cells however many rows there are.
-_CELLS_PER_LOG_UNIT = 12
+Centres = list[list[float]]
+
+# Cells per factor of e in the first histogram. Logs of quotients of doubles lie between 1e-17 and 1500 unless
+# they are zero, so an axis has fewer than 750 cells however many rows there are.
+_CELLS_PER_LOG_UNIT = 16
+_MOST_REFINED_CELLS = 500_000
+_MOST_HIDDEN_SCATTER = 0.02
 _RESTARTS = 40
 _LEAST_GAIN = 1e-3
 # Values that differ by a smaller share count as equal, since a sum depends on the order of its terms.
@@ -32,14 +37,13 @@ def cluster_regimes(
 ) -> DataFrame:
     """Each product's periods with their `regime`, numbered from 0 by rising mean volatility."""
     periods = scratch.materialize(describe_periods(bars, period, least_returns), "periods")
+    if periods.isEmpty():
+        return periods.withColumn("regime", F.lit(0))
     spreads = [F.greatest(F.stddev_pop(name), _RESOLUTION * F.avg(name)).alias(name) for name in FEATURES]
     scales = periods.agg(*spreads).first()
     # Distances do not depend on where zero lies, so scaling is all that standardising needs here.
     points = periods.withColumn("point", F.array(*[F.col(name) / (scales[name] or 1.0) for name in FEATURES]))
-    cells = _histogram(points)
-    if not cells:
-        return periods.withColumn("regime", F.lit(0))
-    centres = _converge(points, _best_start(cells, regimes), regimes)
+    centres = _converge(points, _starting_centres(points, regimes))
     return points.select(*periods.columns, _nearest(centres)["cluster"].alias("regime"))
 
 
@@ -54,27 +58,44 @@ def describe_periods(bars: DataFrame, period: timedelta, least_returns: int) ->
     return described.where(F.col("returns") >= least_returns).drop("returns")
 
 
-def _per_axis(aggregate: Callable[[Column], Column]) -> Column:
-    return F.array(*[aggregate(F.col("point")[axis]) for axis in range(len(FEATURES))])
+def _axes() -> list[Column]:
+    return [F.col("point")[axis] for axis in range(len(FEATURES))]
 
 
-def _histogram(points: DataFrame) -> list[Row]:
-    cell = [F.floor(F.log(name) * _CELLS_PER_LOG_UNIT) for name in FEATURES]
-    cells = points.groupBy(*cell).agg(_per_axis(F.avg).alias("mean"), F.count("*").alias("size"))
-    return sorted(cells.select("mean", "size").collect())
+def _summarise(points: DataFrame, groups: Sequence[Column]) -> DataFrame:
+    """Each group's mean point, size, and `scatter`: the summed squared distance to that mean."""
+    return points.groupBy(*groups).agg(
+        F.array(*map(F.avg, _axes())).alias("mean"),
+        F.count("*").alias("size"),
+        (F.count("*") * sum(map(F.var_pop, _axes()))).alias("scatter"),
+    )
 
 
-def _best_start(cells: list[Row], count: int) -> list[list[float]]:
-    """The best centres that weighted k-means++ finds on the histogram's cells."""
+def _starting_centres(points: DataFrame, count: int) -> Centres:
+    cells = _summarise(points, [F.floor(F.log(name) * _CELLS_PER_LOG_UNIT) for name in FEATURES]).collect()
+    while True:
+        cost, centres = _cluster_cells(sorted(cells, key=lambda cell: cell.mean), count)
+        hidden = sum(cell.scatter for cell in cells)
+        # Cells of a sixth of the typical distance to a centre hide at most 1/72 of the present cost.
+        width = math.sqrt((cost + hidden) / sum(cell.size for cell in cells)) / 6
+        if hidden <= _MOST_HIDDEN_SCATTER * cost or width < _RESOLUTION * np.max(centres):
+            return centres
+        cells = _summarise(points, [F.floor(axis / width) for axis in _axes()]).take(_MOST_REFINED_CELLS + 1)
+        if len(cells) > _MOST_REFINED_CELLS:
+            return centres
+
+
+def _cluster_cells(cells: list[Row], count: int) -> tuple[float, Centres]:
+    """The least cost that weighted k-means++ finds on a histogram's cells, and its centres."""
     means, sizes = np.array([cell.mean for cell in cells]), np.array([cell.size for cell in cells], dtype=float)
     if len(cells) <= count:
-        return means.tolist()
+        return 0.0, means.tolist()
     random = np.random.default_rng(0)
 
     def distances(centres: np.ndarray) -> np.ndarray:
         return ((means[:, None] - centres) ** 2).sum(axis=2)
 
-    def attempt() -> tuple[float, list[list[float]]]:
+    def attempt() -> tuple[float, Centres]:
         centres, chance = means[:0], sizes
         while len(centres) < count:
             centres = np.vstack([centres, random.choice(means, p=chance / chance.sum())])
@@ -87,52 +108,24 @@ def _best_start(cells: list[Row], count: int) -> list[list[float]]:
             previous, cost = cost, sizes @ distances(centres).min(axis=1)
         return cost, centres.tolist()
 
-    return min(attempt() for _ in range(_RESTARTS))[1]
+    return min(attempt() for _ in range(_RESTARTS))
 
 
-def _nearest(centres: list[list[float]]) -> Column:
+def _nearest(centres: Centres) -> Column:
     def candidate(cluster: int, centre: list[float]) -> Column:
-        distance = sum((F.col("point")[axis] - value) ** 2 for axis, value in enumerate(centre))
+        distance = sum((axis - value) ** 2 for axis, value in zip(_axes(), centre))
         return F.struct(distance.alias("distance"), F.lit(cluster).alias("cluster"))
 
     return F.array_min(F.array(*[candidate(cluster, centre) for cluster, centre in enumerate(centres)]))
 
 
-def _converge(points: DataFrame, centres: list[list[float]], count: int) -> list[list[float]]:
+def _converge(points: DataFrame, centres: Centres) -> Centres:
     """Lloyd's iteration over all points. Returns the centres in the order of their clusters' mean volatility."""
+    cost = math.inf
     while True:
-        clusters = _clusters(points, centres)
-        used = [centres[cluster.cluster] for cluster in clusters]
+        summaries = _summarise(points, [_nearest(centres)["cluster"].alias("cluster")])
+        clusters = sorted(summaries.collect(), key=lambda cluster: cluster.mean)
+        previous, cost = cost, sum(cluster.scatter for cluster in clusters)
+        if cost >= previous * (1 - _LEAST_GAIN):
+            return [centres[cluster.cluster] for cluster in clusters]
         centres = [cluster.mean for cluster in clusters]
-        divisible = [cluster for cluster in clusters if _extent(cluster).any()]
-        if not divisible:
-            return used
-        if len(clusters) < count:
-            centres.append(_offshoot(max(divisible, key=lambda cluster: cluster.cost)))
-            continue
-        gain = [cluster.size for cluster in clusters] @ ((np.array(centres) - used) ** 2).sum(axis=1)
-        if gain <= _LEAST_GAIN * sum(cluster.cost for cluster in clusters):
-            return used
-
-
-def _clusters(points: DataFrame, centres: list[list[float]]) -> list[Row]:
-    """A summary of the points nearest to each centre that has any, by rising mean."""
-    assigned = points.select("point", _nearest(centres).alias("nearest"))
-    clusters = assigned.groupBy("nearest.cluster").agg(
-        _per_axis(F.avg).alias("mean"),
-        _per_axis(F.min).alias("least"),
-        _per_axis(F.max).alias("greatest"),
-        F.count("*").alias("size"),
-        F.sum("nearest.distance").alias("cost"),
-    )
-    return sorted(clusters.collect(), key=lambda cluster: cluster.mean)
-
-
-def _extent(cluster: Row) -> np.ndarray:
-    return np.maximum(np.multiply(cluster.greatest, 1 - _RESOLUTION) - cluster.least, 0)
-
-
-def _offshoot(cluster: Row) -> list[float]:
-    """A second centre for a cluster: its mean, moved to the far end of its longest axis."""
-    axis = _extent(cluster).argmax()
-    return [cluster.greatest[axis] if index == axis else value for index, value in enumerate(cluster.mean)]

@@ -220,6 +220,19 @@ def test_faint_sectors_are_found_among_far_more_products_than_a_cell_holds(spark
     assert_good_partners(neighbours.similar_products(bars_with_returns(spark, moves)), moves)
 
 
+def test_products_of_other_eras_do_not_pass_for_partners(spark):
+    """Every era falls on the same few slots of a sketch, where unrelated products look alike by chance."""
+    random = np.random.default_rng(5)
+    rows, moves = [], {}
+    for number in range(72):
+        minutes = number // 6 * neighbours.SKETCH_WIDTH + np.arange(5)
+        closes = np.exp(np.cumsum(random.normal(5e-4, 1e-3, 5)))
+        rows += [(f"P{number}", at(int(minute)), close) for minute, close in zip(minutes, closes)]
+        moves[f"P{number}"] = pd.Series(np.diff(np.log(closes)), minutes[1:])
+    history = frame(spark, "product_id string, start_time timestamp, close double", rows)
+    assert_good_partners(neighbours.similar_products(history), pd.DataFrame(moves))
+
+
 def test_anomaly_scores_equal_the_mahalanobis_distance(spark, data_dir):
     measured = anomalies.measure_ticks(valid_ticks(read_table(spark, data_dir, "ticks"))).toArrow().to_pandas()
     expected = []

@@ -3,12 +3,13 @@
 1. Each history is hashed into a sketch of fixed width, which keeps cosines up to a small error.
 2. Sketches are sorted by the side of random hyperplanes that they lie on, which brings similar ones together,
    and each keeps its best matches from a bounded cell of neighbours in that order.
-3. More orders are tried until an audit, a sample of products matched against all others, shows that little
-   similarity is being missed.
-4. The shortlist is ranked by the true cosine of the whole histories.
+3. Those matches are ranked by the true cosine of the whole histories.
+4. This is repeated, with new hashes and more orders, until an audit shows that little similarity is being
+   missed. The audit is a sample of products whose true cosines with all others are known.
 """
 
 import functools
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -31,8 +32,8 @@ AUDITED_PRODUCTS = 64
 
 _SMALLEST_CELL, _LARGEST_CELL = 64, 2048
 _HYPERPLANES = 24
-_FIRST_ORDERS = 6
-_SHORTLIST_FACTOR = 3
+_FIRST_ORDERS, _MOST_ORDERS = 8, 64
+_SHORTLIST_FACTOR = 2
 _MATCH = "product_id string, partner_id string, similarity double"
 
 
@@ -43,56 +44,65 @@ def similar_products(bars: DataFrame, partners: int = 5, tolerance: float = 0.01
     """
     moves = scratch.materialize(log_returns(bars).where(F.col("log_return") != 0).drop("close"), "returns")
     norms = moves.groupBy("product_id").agg(F.sqrt(F.sum(F.col("log_return") ** 2)).alias("norm"))
-    units = scratch.join_summary(moves, norms, "product_id").select(
+    norms = scratch.materialize(norms, "norms")
+    units = moves.join(norms, "product_id").select(
         "product_id", "start_time", (F.col("log_return") / F.col("norm")).alias("value")
     )
-    shortlist = _shortlist(scratch.materialize(_sketches(units), "sketches"), partners, tolerance)
-    return _best(_true_cosines(shortlist, units), partners)
+    products = norms.count()
+    sample = norms.orderBy(F.xxhash64("product_id")).take(AUDITED_PRODUCTS)
+    is_audited = F.col("product_id").isin([row.product_id for row in sample])
+    audit = scratch.materialize(_best(_all_cosines(units.where(is_audited), units), partners), "audit")
+
+    def quality(matches: DataFrame) -> tuple[int, float]:
+        audited_mean = F.zeroifnull(F.avg(F.when(is_audited, F.col("similarity"))))
+        return tuple(matches.agg(F.count("*"), audited_mean).first())
+
+    found, orders = audit.limit(0), range(_FIRST_ORDERS)
+    for attempt in itertools.count():
+        sketches = scratch.materialize(_sketches(units, attempt), "sketches")
+        keep = partners * _SHORTLIST_FACTOR * (attempt + 1)
+        shortlist = _best(_match_in_orders(sketches, orders, products, keep), keep).drop("similarity")
+        cosines = _true_cosines(scratch.materialize(shortlist, "shortlist"), units)
+        found = scratch.materialize(_best(found.union(cosines), partners), "partners")
+        rows, attained = quality(found)
+        _, attainable = quality(_best(found.where(is_audited).union(audit), partners))
+        if rows == products * min(partners, products - 1) and attained >= attainable - tolerance:
+            return found
+        orders = range(orders.stop, orders.stop + min(2 * len(orders), _MOST_ORDERS))
+
+
+def _as_partners(units: DataFrame) -> DataFrame:
+    return units.toDF("partner_id", "start_time", "partner_value")
+
+
+def _sum_products(aligned: DataFrame) -> DataFrame:
+    similarity = F.zeroifnull(F.sum(F.col("value") * F.col("partner_value")))
+    return aligned.groupBy("product_id", "partner_id").agg(similarity.alias("similarity"))
+
+
+def _all_cosines(audited: DataFrame, units: DataFrame) -> DataFrame:
+    """The cosines of a bounded sample of products with every other that shares a minute with them."""
+    aligned = audited.join(_as_partners(units), "start_time")
+    return _sum_products(aligned.where(F.col("product_id") != F.col("partner_id")))
 
 
 def _true_cosines(shortlist: DataFrame, units: DataFrame) -> DataFrame:
-    return (
-        shortlist.join(units, "product_id")
-        .join(units.toDF("partner_id", "start_time", "partner_value"), ["partner_id", "start_time"], "left")
-        .groupBy("product_id", "partner_id")
-        .agg(F.zeroifnull(F.sum(F.col("value") * F.col("partner_value"))).alias("similarity"))
-    )
+    own = shortlist.join(units, "product_id")
+    return _sum_products(own.join(_as_partners(units), ["partner_id", "start_time"], "left"))
 
 
-def _sketches(units: DataFrame) -> DataFrame:
+def _sketches(units: DataFrame, seed: int) -> DataFrame:
     """Fold the minutes, with random signs, onto `SKETCH_WIDTH` slots. A shorter history is kept exactly."""
     slot = F.pmod(floor_div(F.unix_micros("start_time"), clock.micros(clock.MINUTE)), F.lit(SKETCH_WIDTH))
-    sign = F.when(F.xxhash64("start_time") < 0, -1).otherwise(1)
+    sign = F.when(F.xxhash64("start_time", F.lit(seed)) < 0, -1).otherwise(1)
     entries = units.groupBy("product_id", slot.cast("short").alias("slot"))
     weighted = entries.agg(F.sum(sign * F.col("value")).cast("float").alias("weight"))
     packed = weighted.groupBy("product_id").agg(F.collect_list(F.struct("slot", "weight")).alias("entries"))
     return packed.select("product_id", "entries.slot", "entries.weight")
 
 
-def _shortlist(sketches: DataFrame, partners: int, tolerance: float) -> DataFrame:
-    products = sketches.count()
-    keep = partners * _SHORTLIST_FACTOR
-    cell_size = max(min(4 * math.isqrt(products), _LARGEST_CELL), _SMALLEST_CELL, 2 * keep)
-    sample = sketches.orderBy(F.xxhash64("product_id")).take(AUDITED_PRODUCTS)
-    audited = pd.DataFrame(sample, columns=sketches.columns)
-
-    def quality(matches: DataFrame) -> tuple[int, float]:
-        in_audit = F.when(F.col("product_id").isin(list(audited["product_id"])), F.col("similarity"))
-        return tuple(_best(matches, partners).agg(F.count("*"), F.zeroifnull(F.avg(in_audit))).first())
-
-    _, attainable = quality(sketches.mapInPandas(functools.partial(_match_audited, audited, partners), _MATCH))
-    found, orders = None, range(_FIRST_ORDERS)
-    while True:
-        matches = _match_in_orders(sketches, orders, products, cell_size, keep)
-        pooled = (matches if found is None else matches.union(found)).groupBy("product_id", "partner_id")
-        found = scratch.materialize(_best(pooled.agg(F.max("similarity").alias("similarity")), keep), "matches")
-        rows, attained = quality(found)
-        if rows == products * min(partners, products - 1) and attained >= attainable - tolerance:
-            return found.drop("similarity")
-        orders = range(orders.stop, 2 * orders.stop)
-
-
-def _match_in_orders(sketches: DataFrame, orders: range, products: int, cell_size: int, keep: int) -> DataFrame:
+def _match_in_orders(sketches: DataFrame, orders: range, products: int, keep: int) -> DataFrame:
+    cell_size = min(max(4 * math.isqrt(products), _SMALLEST_CELL), _LARGEST_CELL)
     coded_schema = f"{sketches.schema.toDDL()}, ordering int, code long"
     coded = sketches.mapInPandas(functools.partial(_add_codes, orders), coded_schema)
     position = ["ordering", "code", F.xxhash64("ordering", "product_id")]
@@ -102,8 +112,10 @@ def _match_in_orders(sketches: DataFrame, orders: range, products: int, cell_siz
 
 
 def _best(matches: DataFrame, count: int) -> DataFrame:
+    """Each product's `count` most similar distinct partners."""
+    distinct = matches.groupBy("product_id", "partner_id").agg(F.max("similarity").alias("similarity"))
     closest_first = Window.partitionBy("product_id").orderBy(F.desc("similarity"), "partner_id")
-    return matches.withColumn("rank", F.row_number().over(closest_first)).where(F.col("rank") <= count).drop("rank")
+    return distinct.withColumn("rank", F.row_number().over(closest_first)).where(F.col("rank") <= count).drop("rank")
 
 
 def _add_codes(orders: range, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -116,11 +128,7 @@ def _add_codes(orders: range, batches: Iterator[pd.DataFrame]) -> Iterator[pd.Da
 
 def _match_in_cells(cell_size: int, keep: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     runs = (run for batch in batches for _, run in batch.groupby("ordering"))
-    return (_closest(cell, cell, keep) for cell in _cells(runs, cell_size))
-
-
-def _match_audited(audited: pd.DataFrame, keep: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    return (_closest(audited, cell, keep) for cell in _cells(batches, _LARGEST_CELL))
+    return (_closest(cell, keep) for cell in _cells(runs, cell_size))
 
 
 def _cells(runs: Iterator[pd.DataFrame], size: int) -> Iterator[pd.DataFrame]:
@@ -136,14 +144,14 @@ def _dense(sketches: pd.DataFrame) -> np.ndarray:
     return vectors
 
 
-def _closest(seekers: pd.DataFrame, candidates: pd.DataFrame, keep: int) -> pd.DataFrame:
-    """Each seeker's `keep` most similar candidates other than itself."""
-    own, other = seekers["product_id"].to_numpy(), candidates["product_id"].to_numpy()
-    similarity = _dense(seekers) @ _dense(candidates).T
-    count = min(keep + 1, len(other))
+def _closest(cell: pd.DataFrame, keep: int) -> pd.DataFrame:
+    """Each sketch's `keep` most similar others in its cell."""
+    ids, vectors = cell["product_id"].to_numpy(), _dense(cell)
+    similarity = vectors @ vectors.T
+    count = min(keep + 1, len(ids))
     columns = np.argpartition(-similarity, count - 1, axis=1)[:, :count].ravel()
-    rows = np.repeat(np.arange(len(own)), count)
+    rows = np.repeat(np.arange(len(ids)), count)
     matches = pd.DataFrame(
-        {"product_id": own[rows], "partner_id": other[columns], "similarity": similarity[rows, columns].astype(float)}
+        {"product_id": ids[rows], "partner_id": ids[columns], "similarity": similarity[rows, columns].astype(float)}
     )
-    return matches[matches["product_id"] != matches["partner_id"]]
+    return matches[rows != columns]

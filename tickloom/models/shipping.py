@@ -1,10 +1,27 @@
-"""Getting task code to the executors."""
+"""Getting task code and fitted models to the executors."""
 
+import pickle
 import sys
 
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
+from pyspark.sql import SparkSession
 
 
 def ship_with_tasks(module_name: str) -> None:
-    """Send that module's functions along with the tasks that call them, so executors need not install it."""
+    """Send a module's or package's code along with the tasks that call it, so executors need not install it."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
+def broadcast(spark: SparkSession, value: object) -> Broadcast:
+    """Broadcast an object of bounded size together with its shipped classes, which a plain broadcast omits."""
+    return spark.sparkContext.broadcast(_WithCode(value))
+
+
+class _WithCode:
+    """Unpickles as the value that it was given."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self):
+        return pickle.loads, (self._pickled,)

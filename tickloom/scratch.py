@@ -3,7 +3,7 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -29,9 +29,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage, fixes whatever was not repeatable, and lets Spark plan joins on a measured size.
     """
-    spark = rows.sparkSession
+    return settle(rows.sparkSession, label, lambda: rows)
+
+
+def settle(spark: SparkSession, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize the rows that `compute` gives, and remove the intermediate results that it made on the way."""
     path = new_folder(spark, label)
-    rows.write.parquet(path)
+    with scope():
+        rows = compute()
+        rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

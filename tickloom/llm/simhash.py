@@ -162,7 +162,8 @@ def _bucket_pairs(buckets: DataFrame, widest: int, max_distance: int) -> DataFra
     without, having = variants.where(~has_bit).drop("bucket").alias("a"), variants.where(has_bit).alias("b")
     fixed = F.bitwise_not(F.col("a.varying").bitwiseOR(F.col("b.varying")))
     least_distance = F.bit_count(F.col("a.common").bitwiseXOR(F.col("b.common")).bitwiseAND(fixed))
-    neighbours = without.join(having, ["variant", "wildcard"]).where(least_distance <= max_distance)
+    # Spark's size estimate overlooks the explosion into variants, and could choose to broadcast them.
+    neighbours = without.join(having.hint("merge"), ["variant", "wildcard"]).where(least_distance <= max_distance)
     neighbours = neighbours.select(F.col("variant") - F.col("wildcard"), "a.tiles", "variant", "b.tiles")
     own = buckets.where(F.col("varying") != 0).select("bucket", "tiles", "bucket", "tiles")
     names = ["one", "one_tiles", "other", "other_tiles"]

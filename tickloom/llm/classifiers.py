@@ -45,10 +45,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, bound: Sampl
     texts = docs.select("doc_id", text_or_empty("text").alias("text"))
     drawn = texts.join(F.broadcast(negatives.union(positives)), "doc_id")
     drawn = drawn.where(F.octet_length("text") <= bound.text_bytes)
+    drawn = drawn.groupBy("label", "text").agg(F.min("draw").alias("draw"))
     bytes_so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("label").orderBy("draw"))
     sample = drawn.withColumn("bytes", bytes_so_far).where(F.col("bytes") <= bound.text_bytes).toArrow()
-    sample = sample.group_by(["text", "label"], use_threads=False).aggregate([("draw", "min")])
-    sample = sample.sort_by([(name, "ascending") for name in ("draw_min", "label", "text")])
+    sample = sample.sort_by([(name, "ascending") for name in ("draw", "label", "text")])
     return sample["text"].combine_chunks(), sample["label"].to_numpy() == 1
 
 

@@ -76,6 +76,9 @@ def test_times_honour_their_offset_and_are_otherwise_utc(spark):
         "2024-03-10T02:30Z": at(150),
         "2024-03-10T08:00:00+05:30": at(150),
         "2024-03-09T22:30:00-0400": at(150),
+        "20240310T000100Z": at(1),
+        "20240310T0101+0100": at(1),
+        "2024-03-10T00:01:00,5Z": datetime(2024, 3, 10, 0, 1, microsecond=500_000),
         "2024-03-10T00:00:00.1234567Z": datetime(2024, 3, 10, microsecond=123456),
     } | dict.fromkeys(["", "now", "2024", "12:00:00", "2024-02-30T00:00:00Z", "2024-03-10T02:30:00 Europe/Paris"])
     assert_rows(decoded_field(spark, "time", map(json.dumps, cases)), enumerate(cases.values()))

@@ -8,18 +8,17 @@ from pyspark.sql import functions as F
 from tickloom.functions.columns import ColumnOrName, as_column
 from tickloom.functions.numbers import floor_div
 
+SECOND = timedelta(seconds=1)
 MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-# How times are written in bar messages and in ticks.
-PLAIN_FORMAT = "yyyy-MM-dd HH:mm:ss"
-ISO_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
-
-_PLAIN_TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
-_ISO_PARTS = (r"(\d{4}-\d\d-\d\d[T ]\d\d:\d\d)", r"(:\d\d(?:\.\d+)?)", r"(Z|[+-]\d\d(?::?\d\d)?)")
-_ISO_TIME = r"\A{}{}?{}?\z".format(*_ISO_PARTS)
-_COMPLETE_ISO_TIME = r"\A{}{}{}\z".format(*_ISO_PARTS)
+# An offset can carry a time of the years 0000 to 9999 into a year that is written with a sign.
+_YEAR = r"(?:-?\d{4}|\+\d{5})"
+_OFFSET = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+_PLAIN_TIME = rf"\A{_YEAR}-\d\d-\d\d \d\d:\d\d:\d\d\z"
+_USUAL_ISO_TIME = rf"\A{_YEAR}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d+)?{_OFFSET}\z"
+_ANY_ISO_TIME = rf"\A({_YEAR})-?(\d\d)-?(\d\d)[T ](\d\d):?(\d\d)(?::?(\d\d(?:[.,]\d+)?))?({_OFFSET})?\z"
 
 Span = timedelta | Column
 
@@ -55,27 +54,51 @@ def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     return F.unix_micros(later) - F.unix_micros(earlier)
 
 
+def utc_day(time: ColumnOrName) -> Column:
+    """The UTC day of `time`, counted from 1970-01-01. Unlike a Python date, the number suits every year."""
+    return floor_div(F.unix_micros(time), micros(DAY)).cast("int")
+
+
 def utc_date(time: ColumnOrName) -> Column:
     """The calendar day of `time` in UTC."""
-    return F.date_from_unix_date(floor_div(F.unix_micros(time), micros(DAY)).cast("int"))
+    return F.date_from_unix_date(utc_day(time))
+
+
+def utc_text(time: ColumnOrName) -> Column:
+    """`time` as a UTC clock shows it, like `2024-03-10 02:30:00`."""
+    return _to_the_second(time, " ")
 
 
-def utc_text(time: ColumnOrName, pattern: str = PLAIN_FORMAT) -> Column:
-    """`time` written as a UTC clock shows it."""
-    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.date_format(F.timestamp_add("MICROSECOND", F.unix_micros(time), epoch), pattern)
+def iso_text(time: ColumnOrName) -> Column:
+    """`time` in ISO-8601, like `2024-03-10T02:30:00.000000Z`."""
+    return F.concat(_to_the_second(time, "T"), F.lit("."), _digits(time, SECOND, timedelta.resolution, 6), F.lit("Z"))
 
 
 def parse_utc_text(text: Column) -> Column:
-    """The time that a text in `PLAIN_FORMAT` names, or null."""
+    """The time that a text in the form of `utc_text` names, or null."""
     return F.when(text.rlike(_PLAIN_TIME), F.concat(text, F.lit("Z")).try_cast("timestamp"))
 
 
 def parse_iso_time(text: Column) -> Column:
-    """The time that an ISO-8601 text names, in UTC if it gives no offset, or null."""
-    minute, seconds, offset = (F.regexp_extract(text, _ISO_TIME, group) for group in (1, 2, 3))
-    completed = F.concat(minute, _or_default(seconds, ":00"), _or_default(offset, "Z"))
-    return F.when(text.rlike(_COMPLETE_ISO_TIME), text).otherwise(completed).try_cast("timestamp")
+    """The time that an ISO-8601 calendar date and time names, in UTC if it gives no offset, or null.
+
+    Both the extended and the basic form are read, with or without seconds, and with a decimal point or comma.
+    """
+    minute = F.regexp_replace(text, _ANY_ISO_TIME, "$1-$2-$3T$4:$5:")
+    seconds, offset = (F.regexp_extract(text, _ANY_ISO_TIME, group) for group in (6, 7))
+    completed = F.concat(minute, _or_default(F.translate(seconds, ",", "."), "00"), _or_default(offset, "Z"))
+    return F.when(text.rlike(_USUAL_ISO_TIME), text).when(text.rlike(_ANY_ISO_TIME), completed).try_cast("timestamp")
+
+
+def _to_the_second(time: ColumnOrName, separator: str) -> Column:
+    """Built by arithmetic, since Spark's formatting passes even a time without zone through the session's zone."""
+    hour, minute, second = (_digits(time, *units, 2) for units in ((DAY, HOUR), (HOUR, MINUTE), (MINUTE, SECOND)))
+    return F.concat(utc_date(time).cast("string"), F.lit(separator), hour, F.lit(":"), minute, F.lit(":"), second)
+
+
+def _digits(time: ColumnOrName, within: timedelta, unit: timedelta, width: int) -> Column:
+    units = F.call_function("div", F.pmod(F.unix_micros(time), micros(within)), F.lit(micros(unit)))
+    return F.lpad(units.cast("string"), width, "0")
 
 
 def _or_default(text: Column, default: str) -> Column:

@@ -1,5 +1,6 @@
 """Small helpers for handling columns."""
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -13,6 +14,11 @@ def as_column(value: ColumnOrName) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def nested_literal(value: list | dict, kind: str) -> Column:
+    """Nested lists of numbers as one constant of the given type. `lit` would build a column for every number."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def using(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)`, with `value` evaluated once however often the body reads it."""
     return F.get(F.transform(F.array(value), body), 0)

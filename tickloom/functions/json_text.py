@@ -22,6 +22,10 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
 }
+_INNER_QUOTE = f"quote{_SEAL}"
+
+_UP_TO_NUMBER = r'(?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+'
+_BARE_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,}\]])"
 
 
 def parse_value(text: Column, kind: T.DataType) -> Column:
@@ -42,6 +46,28 @@ def parse_object(text: Column, readers: Mapping[str, Callable[[Column], Column]]
     return using(parse_value(text, record(**dict.fromkeys(readers, STRING))), read)
 
 
+def parse_objects(text: Column, member: str, kind: T.StructType, limit: int | None = None) -> Column:
+    """The first elements of the array in an object's `member`, or null if there is no such array.
+
+    Elements are parsed one by one, so one that is no object keeps its place, with null fields, and spoils no other.
+    Escaped quotes stay escaped meanwhile. Otherwise a string that holds an object's text would pass for the object.
+    """
+    masked = F.replace(text, F.lit(r"\\"), F.lit(r"\u005c"))
+    for spelling in (r"\"", r"\u0022"):
+        masked = F.replace(masked, F.lit(spelling), F.lit(_INNER_QUOTE))
+    elements = parse_value(masked, record(**{member: T.ArrayType(STRING)}))[member]
+
+    def parse(element: Column) -> Column:
+        return F.from_json(F.replace(element, F.lit(_INNER_QUOTE), F.lit(r"\"")), kind, {"allowSingleQuotes": "false"})
+
+    return F.transform(elements if limit is None else F.slice(elements, 1, limit), parse)
+
+
+def quote_numbers(text: Column) -> Column:
+    """The text with its bare numbers in quotes. Spark would pass those through a double even when read as text."""
+    return F.regexp_replace(text, rf"\G({_UP_TO_NUMBER})({_BARE_NUMBER})", '$1"$2"')
+
+
 def is_well_formed(text: Column) -> Column:
     """Whether the text is one JSON value of any kind. Never null."""
     return _intact_envelope(text, STRING).isNotNull()

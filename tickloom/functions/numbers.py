@@ -1,9 +1,11 @@
 """Reading and testing numbers without ever raising, with ANSI mode on or off."""
 
+import functools
 import math
 
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, FractionalType
 
 from tickloom.functions.columns import ColumnOrName, as_column
 
@@ -13,9 +15,17 @@ BASIS_POINTS = 10_000
 _NUMBER = r"\A(?:[+-]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|Infinity)|NaN)\z"
 
 
-def parse_double(text: Column) -> Column:
-    """The decimal number, NaN or infinity that the text spells, or null."""
-    return F.when(text.rlike(_NUMBER), text.try_cast("double"))
+def parse_number(text: Column, kind: FractionalType) -> Column:
+    """The number that the text spells, or null.
+
+    Floating-point types also take NaN and infinity. A decimal is rounded half away from zero, and null if too large.
+    """
+    number = text.try_cast(kind)
+    if isinstance(kind, DecimalType):
+        # Rounding a number such as 1e-999999999 digit by digit would never end.
+        magnitude = F.abs(text.try_cast("double"))
+        number = F.when(magnitude < 1e-40, F.lit(0).cast(kind)).when(magnitude < 1e40, number)
+    return F.when(text.rlike(_NUMBER), number)
 
 
 def parse_long(text: Column) -> Column:
@@ -46,6 +56,30 @@ def floor_div(value: ColumnOrName, divisor: int) -> Column:
     return F.call_function("div", number, F.lit(divisor)) - (number % divisor < 0).cast("long")
 
 
+def exact_product(one: Column, other: Column, kind: DecimalType) -> Column:
+    """The product of two positive decimals of that type, rounded once, half up, to it. Null if it does not fit.
+
+    Spark gives up decimals when it multiplies wide types. So whole parts and fractions are multiplied separately,
+    and the results are added as whole numbers of the last decimal place.
+    """
+    if not 0 < kind.scale <= 18:
+        raise ValueError("exact products need from 1 to 18 decimals")
+    per_one = F.lit(10**kind.scale).cast(DecimalType(kind.scale + 1))
+
+    def parts(number: Column) -> tuple[Column, Column, Column]:
+        fraction = (number % 1).cast(DecimalType(kind.scale, kind.scale))
+        return F.floor(number), fraction, (fraction * per_one).cast(DecimalType(kind.scale))
+
+    (whole, fraction, units), (other_whole, _, other_units) = parts(one), parts(other)
+    terms = [
+        F.try_multiply(F.try_multiply(whole, other_whole), per_one),
+        F.try_multiply(whole, other_units),
+        F.try_multiply(other_whole, units),
+        F.round(fraction * other_units),
+    ]
+    return F.concat(functools.reduce(F.try_add, terms).cast("string"), F.lit(f"e-{kind.scale}")).try_cast(kind)
+
+
 def correlation(x: ColumnOrName, y: ColumnOrName, over: WindowSpec | None = None) -> Column:
     """Pearson correlation of a group or window. Null where a side is constant, on which `corr` raises."""
     moments = [F.covar_pop(x, y), F.stddev_pop(x), F.stddev_pop(y)]

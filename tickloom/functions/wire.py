@@ -11,15 +11,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
 from tickloom.functions import json_text
-from tickloom.functions.clock import ISO_FORMAT, parse_iso_time, parse_utc_text, utc_text
+from tickloom.functions.clock import iso_text, parse_iso_time, parse_utc_text, utc_text
 from tickloom.functions.columns import as_column, using
-from tickloom.functions.numbers import finite_or_null, parse_double, parse_long
+from tickloom.functions.numbers import finite_or_null, parse_long, parse_number
 from tickloom.schemas import BAR, DOUBLE, LONG, PRICES, STRING, TICK, TIME
 
-_TICK_READERS = {STRING: as_column, LONG: parse_long, DOUBLE: parse_double, TIME: parse_iso_time}
-_BAR_READERS = _TICK_READERS | {TIME: parse_utc_text}
+_TICK_READERS = {STRING: as_column, LONG: parse_long, TIME: parse_iso_time}
+_BAR_READERS = {STRING: as_column, DOUBLE: functools.partial(parse_number, kind=DOUBLE), TIME: parse_utc_text}
 
 
 def wrap(payload: Column) -> Column:
@@ -53,9 +54,14 @@ def strip_wrapping(text: Column) -> Column:
     return F.regexp_replace(F.replace(text, F.lit("\\")), r'\A"|"\z', "")
 
 
-def parse_tick(text: Column, fields: Sequence[str]) -> Column:
-    """A struct of the named tick fields, each null if missing or unreadable; null if the text is no object."""
-    return json_text.parse_object(text, {name: _TICK_READERS[TICK[name].dataType] for name in fields})
+def parse_tick(text: Column, fields: Sequence[str], price_type: FractionalType = DOUBLE) -> Column:
+    """A struct of the named tick fields, each null if missing or unreadable; null if the text is no object.
+
+    Prices and sizes go straight from their digits to `price_type`: float, double or a decimal.
+    """
+    readers = _TICK_READERS | {DOUBLE: functools.partial(parse_number, kind=price_type)}
+    exact = text if price_type == DOUBLE else json_text.quote_numbers(text)
+    return json_text.parse_object(exact, {name: readers[TICK[name].dataType] for name in fields})
 
 
 def parse_bar(text: Column) -> Column:
@@ -65,7 +71,7 @@ def parse_bar(text: Column) -> Column:
 
 def tick_json() -> Column:
     """The JSON text of the tick in the current row. Non-finite measures are written as strings."""
-    fields = {name: F.col(name) for name in TICK.names} | {"time": utc_text("time", ISO_FORMAT)}
+    fields = {name: F.col(name) for name in TICK.names} | {"time": iso_text("time")}
     return F.to_json(F.struct(*[value.alias(name) for name, value in fields.items()]))
 
 

@@ -4,12 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
 from tickloom.functions import json_text, wire
 from tickloom.functions.columns import computed_once
 from tickloom.functions.numbers import finite_or_null
 from tickloom.operators.ticks import TICKER, valid_ticks
-from tickloom.schemas import BAR_KEY, TICK
+from tickloom.schemas import BAR_KEY, DOUBLE, TICK
 
 # The fields that decide whether a tick is valid and where it stands in event order.
 CORE_FIELDS = ("type", "sequence", "product_id", "price", "time")
@@ -26,9 +27,12 @@ def encode_ticks(ticks: DataFrame) -> DataFrame:
     return ticks.withColumn("value", wire.wrap(wire.tick_json())).drop(*TICK.names)
 
 
-def decode_ticks(messages: DataFrame, fields: Sequence[str] = tuple(TICK.names)) -> DataFrame:
+def decode_ticks(
+    messages: DataFrame, fields: Sequence[str] = tuple(TICK.names), price_type: FractionalType = DOUBLE
+) -> DataFrame:
     """Add the named tick fields, null where missing or unreadable, and `is_object`, to every message."""
-    parsed = messages.withColumn("_tick", computed_once(wire.parse_tick(wire.unwrap(F.col("value")), fields)))
+    tick = wire.parse_tick(wire.unwrap(F.col("value")), fields, price_type)
+    parsed = messages.withColumn("_tick", computed_once(tick))
     return parsed.select(*messages.columns, "_tick.*", F.col("_tick").isNotNull().alias("is_object"))
 
 

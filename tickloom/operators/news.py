@@ -4,7 +4,6 @@ from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tickloom import scratch
 from tickloom.functions import clock, json_text
@@ -23,15 +22,8 @@ _POLLS_PER_BLOCK = 2**16
 
 
 def read_articles(responses: DataFrame, *fields: str, limit: int | None = None) -> DataFrame:
-    """Replace `body` by `articles`, an array of the named fields, and drop responses that have no such array.
-
-    Elements are parsed one by one, so that one which is no object keeps its place and spoils no other.
-    """
-    elements = json_text.parse_value(F.col("body"), record(articles=ArrayType(STRING)))["articles"]
-    if limit is not None:
-        elements = F.slice(elements, 1, limit)
-    article = record(**dict.fromkeys(fields, STRING))
-    articles = F.transform(elements, lambda element: F.from_json(element, article))
+    """Replace `body` by `articles`, an array of the named fields, and drop responses that have no such array."""
+    articles = json_text.parse_objects(F.col("body"), "articles", record(**dict.fromkeys(fields, STRING)), limit)
     return responses.withColumn("articles", computed_once(articles)).drop("body").dropna(subset="articles")
 
 

@@ -1,5 +1,6 @@
 """Message topics: Kafka, or a folder that stands for it. A message's bytes are in the column `value`."""
 
+import time
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
@@ -10,11 +11,27 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tickloom import folders
-from tickloom.functions.clock import ISO_FORMAT, utc_text
+from tickloom.functions.clock import iso_text
 from tickloom.schemas import TIME
 
+# The offset of a topic that holds nothing yet.
+BEFORE_ALL = -(2**63)
 
-class Topic(Protocol):
+
+class Seekable(Protocol):
+    """Messages that can be divided at an offset into those to read as a batch and those to stream."""
+
+    def latest_offset(self) -> int:
+        """Where the messages published so far end."""
+
+    def read(self, until: int | None = None) -> DataFrame:
+        """All messages published so far, or those up to and including an offset."""
+
+    def stream(self, after: int | None = None) -> DataFrame:
+        """The messages as a stream, from the first one or from after an offset."""
+
+
+class Topic(Seekable, Protocol):
     """Something that messages are published to and consumed from."""
 
     def publish(self, messages: DataFrame) -> None:
@@ -23,16 +40,10 @@ class Topic(Protocol):
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
         """A writer, not yet started, that publishes a stream of messages."""
 
-    def read(self) -> DataFrame:
-        """All messages published so far."""
-
-    def stream(self) -> DataFrame:
-        """The messages as a stream, from the first one."""
-
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic of Parquet files.
+    """A topic of Parquet files. The schema's first column is a message's offset, and rises as they are published.
 
     Spark logs the files of each streamed batch, so readers see every message exactly once. They then see
     nothing but logged files: feed a folder by one stream or by batches, not by both.
@@ -48,12 +59,18 @@ class FolderTopic:
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
         return messages.select(*self.schema.names).writeStream.format("parquet").option("path", self.path)
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self.path)
+    def latest_offset(self) -> int:
+        return self.read().agg(F.coalesce(F.max(self.schema.names[0]), F.lit(BEFORE_ALL))).first()[0]
 
-    def stream(self) -> DataFrame:
+    def read(self, until: int | None = None) -> DataFrame:
         folders.create(self.spark, self.path)
-        return self.spark.readStream.schema(self.schema).parquet(self.path)
+        messages = self.spark.read.schema(self.schema).parquet(self.path)
+        return messages if until is None else messages.where(messages[0] <= until)
+
+    def stream(self, after: int | None = None) -> DataFrame:
+        folders.create(self.spark, self.path)
+        messages = self.spark.readStream.schema(self.schema).parquet(self.path)
+        return messages if after is None else messages.where(messages[0] > after)
 
 
 @dataclass(frozen=True)
@@ -61,7 +78,8 @@ class KafkaTopic:
     """A Kafka topic, through Spark's Kafka connector, which must be on the class path.
 
     Publishing is at least once; bars do not change when a tick is repeated. `options` go to the connector,
-    for instance security settings or `maxOffsetsPerTrigger`.
+    for instance security settings, `startingOffsets` or `maxOffsetsPerTrigger`. One offset for all partitions is a
+    time in milliseconds, which the brokers turn into each partition's own.
     """
 
     spark: SparkSession
@@ -75,33 +93,41 @@ class KafkaTopic:
     def publisher(self, messages: DataFrame) -> DataStreamWriter:
         return to_kafka_records(messages).writeStream.format("kafka").options(**self.producer_options())
 
-    def read(self) -> DataFrame:
-        return from_kafka_records(self.spark.read.format("kafka").options(**self.consumer_options()).load())
+    def latest_offset(self) -> int:
+        return time.time_ns() // 10**6
+
+    def read(self, until: int | None = None) -> DataFrame:
+        return from_kafka_records(self.spark.read.format("kafka").options(**self.consumer_options(until=until)).load())
 
-    def stream(self) -> DataFrame:
-        reader = self.spark.readStream.format("kafka").options(**self.consumer_options())
+    def stream(self, after: int | None = None) -> DataFrame:
+        reader = self.spark.readStream.format("kafka").options(**self.consumer_options(after=after))
         return from_kafka_records(reader.load())
 
     def producer_options(self) -> dict[str, str]:
         """The connector's options for writing."""
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
-    def consumer_options(self) -> dict[str, str]:
+    def consumer_options(self, after: int | None = None, until: int | None = None) -> dict[str, str]:
         """The connector's options for reading. A topic of few partitions is still decoded on all cores."""
-        return {
+        options = {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
             "startingOffsets": "earliest",
             "minPartitions": str(self.spark.sparkContext.defaultParallelism),
             **self.options,
         }
+        if after is not None:
+            options |= {"startingTimestamp": str(after + 1), "startingOffsetsByTimestampStrategy": "latest"}
+        if until is not None:
+            options |= {"startingOffsets": "earliest", "endingTimestamp": str(until + 1)}
+        return options
 
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Records whose other columns travel as headers. They have no key, so no product overloads a partition."""
 
     def header(name: str) -> Column:
-        text = utc_text(name, ISO_FORMAT) if messages.schema[name].dataType == TIME else F.col(name).cast("string")
+        text = iso_text(name) if messages.schema[name].dataType == TIME else F.col(name).cast("string")
         return F.struct(F.lit(name).alias("key"), text.cast("binary").alias("value"))
 
     headers = [header(name) for name in messages.columns if name != "value"]

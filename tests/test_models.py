@@ -12,7 +12,7 @@ from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.market import at, flat_bars, frame, tick
 from tickloom.models import anomalies, direction, factors, forecast, garch, neighbours, regimes
 from tickloom.operators.ticks import valid_ticks
-from tickloom.plans import models
+from tickloom.plans import audits, models
 from tickloom.plans.common_sql import POSITIVE_ARCHIVE, RATIO_STORE, RETURNS
 from tickloom.schemas import RATIO
 from tickloom.sources.inputs import read_table
@@ -154,6 +154,16 @@ def test_components_without_variance_are_left_out(spark, moves, expected):
     assert_rows(factors.principal_factors(bars_with_returns(spark, moves)), expected)
 
 
+def test_factors_are_found_among_thousands_of_products(spark):
+    random = np.random.default_rng(6)
+    moves = 1e-3 * (random.normal(size=(60, 3)) * [3, 2, 1] @ random.normal(size=(3, 4200)))
+    moves += 1e-4 * random.normal(size=moves.shape)
+    found = rows_of(factors.principal_factors(bars_with_returns(spark, {f"{n:04}": m for n, m in enumerate(moves.T)})))
+    axes = np.linalg.svd(moves - moves.mean(axis=0), full_matrices=False)[2][:3]
+    axes *= np.sign(axes[range(3), np.abs(axes).argmax(axis=1)])[:, None]
+    assert [loading for _, _, loading, _ in found] == pytest.approx(axes.ravel(), abs=1e-7)
+
+
 def garch_walk(moves: np.ndarray, alpha, beta):
     """The loss and the last variance, for single parameters or arrays of them."""
     level = np.mean(moves**2)
@@ -213,15 +223,23 @@ def test_partners_are_nearly_the_best_of_all_pairs(spark, data_dir):
     assert_good_partners(models.pair_candidates(spark, data_dir), return_matrix(data_dir))
 
 
-def test_faint_sectors_are_found_among_far_more_products_than_a_cell_holds(spark):
+def test_faint_sectors_are_found_among_far_more_products_than_a_cell_holds(spark, monkeypatch):
+    scored, true_cosines = [], neighbours._true_cosines
+
+    def recording(shortlist, days):
+        scored.extend(rows_of(shortlist))
+        return true_cosines(shortlist, days)
+
+    monkeypatch.setattr(neighbours, "_true_cosines", recording)
     random = np.random.default_rng(3)
     sectors = np.repeat(random.normal(size=(120, 150)), 6, axis=1)
     moves = pd.DataFrame(1e-3 * (0.8 * sectors + random.normal(size=sectors.shape))).add_prefix("P")
-    assert_good_partners(neighbours.similar_products(bars_with_returns(spark, moves)), moves)
+    assert_good_partners(neighbours.similar_products(bars_with_returns(spark, moves), cell_size=100), moves)
+    assert len(scored) == len(set(scored))
 
 
 def test_products_of_other_eras_do_not_pass_for_partners(spark):
-    """Every era falls on the same few slots of a sketch, where unrelated products look alike by chance."""
+    """Plain folding would put every era on the same few slots, where unrelated products look alike by chance."""
     random = np.random.default_rng(5)
     rows, moves = [], {}
     for number in range(72):
@@ -240,6 +258,8 @@ def test_anomaly_scores_equal_the_mahalanobis_distance(spark, data_dir):
         values = ticks[list(anomalies.MEASURES)]
         scores = ((values - values.mean()) / values.std(ddof=0)).fillna(0).to_numpy()
         units = scores / np.maximum(np.linalg.norm(scores, axis=0), 1e-300)
+        usual_move = values.move.abs().quantile(0.5, interpolation="lower") / anomalies.NORMAL_MEDIAN
+        scores[:, 0] = values.move.fillna(0) / max(anomalies.LEAST_MOVE_SCALE, usual_move)
         correlations = anomalies.SHRINKAGE * units.T @ units
         np.fill_diagonal(correlations, 1)
         expected += zip(ticks.arrival_id, np.sqrt((scores @ np.linalg.inv(correlations) * scores).sum(axis=1)))
@@ -254,12 +274,18 @@ def test_planted_anomalies_score_highest(spark):
         book = {"best_bid": price, "best_ask": price + 0.1 * math.exp(activity / 4), "last_size": math.exp(activity)}
         arrival = {"arrival_id": number, "received_at": at(number + random.uniform(0, 0.01))}
         ticks.append(tick("A", number, number, price, **book, **arrival))
-    ticks[599]["price"] = 150.0
+    ticks[300]["price"] = 150.0
     ticks[100]["received_at"] = at(400)
     # An ordinary size with an ordinary spread, but large trades otherwise come with wide spreads.
     ticks[200] |= {"last_size": math.exp(2), "best_ask": ticks[200]["best_bid"] + 0.1 * math.exp(-1.8 / 4)}
     highest = anomalies.score_ticks(frame(spark, "ticks", ticks)).orderBy(F.desc("score")).limit(3)
-    assert_rows(highest.select("arrival_id", "main_cause"), [(599, "move"), (100, "delay"), (200, "size")])
+    assert_rows(highest.select("arrival_id", "main_cause"), [(300, "move"), (100, "delay"), (200, "size")])
+
+
+def test_the_samples_price_spikes_are_among_its_highest_scores(spark, sample_dir):
+    scores = dict(rows_of(models.tick_anomaly_scores(spark, sample_dir).select("arrival_id", "score")))
+    spikes = [scores[spike[0]] for spike in rows_of(audits.price_spike_ticks(spark, sample_dir))]
+    assert np.mean(spikes >= np.quantile(list(scores.values()), 0.99)) >= 0.9
 
 
 def test_a_tick_dated_centuries_ahead_spoils_no_score(spark):

@@ -1,12 +1,13 @@
 """How unusual each tick is for its product: the Mahalanobis distance over four measures.
 
 Unlike a limit on each measure, the distance also flags ordinary values in a combination that the product
-does not show, such as a large move on a tiny trade.
+does not show, such as a large move on a tiny trade. A move is taken from the median of the ticks about it, and
+scaled by the product's median move. So a spike neither marks the tick after it nor stretches its own yardstick.
 """
 
 import itertools
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom import scratch
@@ -19,6 +20,12 @@ MEASURES = ("move", "spread", "size", "delay")
 
 # Correlations are shrunk by this factor, which keeps their matrix invertible even for a product of two ticks.
 SHRINKAGE = 0.95
+# The median absolute value of a standard normal variable.
+NORMAL_MEDIAN = 0.6745
+# The scale, in basis points, of the moves of a product that mostly stands still.
+LEAST_MOVE_SCALE = 1.0
+
+_NEIGHBOURS = 3
 
 
 def score_ticks(ticks: DataFrame) -> DataFrame:
@@ -40,19 +47,23 @@ def score_ticks(ticks: DataFrame) -> DataFrame:
 
 
 def measure_ticks(ticks: DataFrame) -> DataFrame:
-    """Each tick's move from the one before, spread, size and delay, on log-like scales that tame their tails."""
+    """Each tick's move in basis points, and its spread, size and delay on log-like scales that tame their tails."""
+
+    def nearby(window: WindowSpec) -> dict[str, Column]:
+        frames = [window.rowsBetween(-_NEIGHBOURS, -1), window.rowsBetween(1, _NEIGHBOURS)]
+        return {"nearby": F.sort_array(F.concat(*[F.collect_list("price").over(frame) for frame in frames]))}
+
     own = ticks.select(
         "product_id",
         *DELIVERY_ORDER,
         "price",
-        _relative_gap(F.col("best_bid"), F.col("best_ask")).alias("spread"),
+        _signed_log(_relative_gap(F.col("best_bid"), F.col("best_ask"))).alias("spread"),
         F.log(finite_or_null("last_size")).alias("size"),
         _signed_log(micros_between("time", "received_at") / 1e6).alias("delay"),
     )
-    ordered = Series.by_volume(own, ["product_id"], DELIVERY_ORDER)
-    return ordered.rolling(
-        lambda window: {"move": _relative_gap(F.lag("price").over(window), F.col("price"))}, before=1
-    ).rows.drop("sequence")
+    surrounded = Series.by_volume(own, ["product_id"], DELIVERY_ORDER).rolling(nearby, _NEIGHBOURS, _NEIGHBOURS).rows
+    median = sum(F.get("nearby", F.shiftright(F.size("nearby") - step, 1)) / 2 for step in (0, 1))
+    return surrounded.withColumn("move", _relative_gap(median, F.col("price"))).drop("sequence", "nearby")
 
 
 def _signed_log(value: Column) -> Column:
@@ -60,14 +71,17 @@ def _signed_log(value: Column) -> Column:
 
 
 def _relative_gap(start: Column, end: Column) -> Column:
-    return _signed_log(BASIS_POINTS * finite_or_null(F.try_divide(end - start, F.greatest(F.abs(start), F.abs(end)))))
+    return BASIS_POINTS * finite_or_null(F.try_divide(end - start, F.greatest(F.abs(start), F.abs(end))))
 
 
 def _profiles(measured: DataFrame) -> DataFrame:
-    """Per product, each measure's mean and deviation, and the Cholesky factor `l` of their correlations."""
+    """Per product, each measure's centre and scale, and the Cholesky factor `l` of their correlations."""
+    move_scale = F.greatest(F.percentile_approx(F.abs("move"), 0.5) / NORMAL_MEDIAN, F.lit(LEAST_MOVE_SCALE))
+    centres = {name: F.avg(name) for name in MEASURES} | {"move": F.lit(0.0)}
+    scales = {name: F.stddev_pop(name) for name in MEASURES} | {"move": move_scale}
     profiles = measured.groupBy("product_id").agg(
-        *[F.avg(name).alias(f"mean_{name}") for name in MEASURES],
-        *[F.stddev_pop(name).alias(f"sd_{name}") for name in MEASURES],
+        *[centre.alias(f"mean_{name}") for name, centre in centres.items()],
+        *[scale.alias(f"sd_{name}") for name, scale in scales.items()],
         *[_correlation(a, b).alias(f"r_{a}_{b}") for b, a in itertools.combinations(MEASURES, 2)],
     )
     for column, row in itertools.combinations_with_replacement(MEASURES, 2):

@@ -1,22 +1,29 @@
-"""The common factors behind a watch list's minute returns, as principal components."""
+"""The common factors behind a watch list's minute returns, as principal components.
+
+No covariance matrix is formed. A table holds a few trial directions, one row per product, and two joins with the
+returns apply the covariance to them. The best directions in their span, with their residuals and their last
+change, are the next trial (Knyazev's LOBPCG). Only matrices of the trial's width leave the cluster.
+"""
+
+from functools import partial
 
 import numpy as np
-from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom import scratch
+from tickloom.functions.columns import nested_literal
 from tickloom.operators.returns import log_returns
 from tickloom.schemas import DOUBLE, INT, STRING, record
 from tickloom.sources.tables import no_rows
 
 LOADING = record(component=INT, product_id=STRING, loading=DOUBLE, variance_share=DOUBLE)
 
-# The covariance matrix is summed over the cluster but decomposed on one machine; at this width it is 128 MB.
-MOST_PRODUCTS = 4096
-# A smaller share of the variance is floating-point noise.
-_LEAST_SHARE = 1e-12
+# Directions followed beyond those wanted, so that near ties among the variances do not slow the search.
+_SPARE_DIRECTIONS = 9
+_RESIDUAL_SHARE = 1e-8
+# A smaller share of the summed squared returns is floating-point noise.
+_NOISE_SHARE = 1e-13
 
 
 def principal_factors(bars: DataFrame, components: int = 3) -> DataFrame:
@@ -24,24 +31,86 @@ def principal_factors(bars: DataFrame, components: int = 3) -> DataFrame:
 
     A component has unit length and its largest entry is positive. Components without variance are left out.
     """
-    spark = bars.sparkSession
+    spark, change = bars.sparkSession, F.col("log_return")
     returns = scratch.materialize(log_returns(bars).drop("close"), "returns")
-    products = sorted(row.product_id for row in returns.select("product_id").distinct().take(MOST_PRODUCTS + 1))
-    if len(products) > MOST_PRODUCTS:
-        raise ValueError(f"factors are found for at most {MOST_PRODUCTS} products at a time")
-    by_minute = returns.groupBy("start_time").agg(
-        F.map_from_entries(F.collect_list(F.struct("product_id", "log_return"))).alias("returns")
-    )
-    if len(returns.select("start_time").distinct().take(2)) < 2:
+    minutes = returns.select("start_time").distinct().count()
+    if minutes < 2:
         return no_rows(spark, LOADING)
+    products = returns.groupBy("product_id").agg(
+        (F.sum(change) / minutes).alias("mean"),
+        F.sum(change**2).alias("squares"),
+        (F.count("*") * (F.var_pop(change) + F.avg(change) ** 2 * (1 - F.count("*") / minutes))).alias("scatter"),
+    )
+    products = scratch.materialize(products, "products")
+    total, noise = products.agg(F.sum("scatter"), _NOISE_SHARE * F.sum("squares")).first()
+
+    axes, scatters = _leading_axes(returns, products, components, noise)
+    shares = [scatter / total for scatter in scatters[:components].tolist() if scatter > noise]
+    entries = axes.select("product_id", F.posexplode(F.slice("trial", 1, len(shares))).alias("axis", "entry"))
+    signs = entries.groupBy("axis").agg(F.max_by(F.signum("entry"), F.abs("entry")).alias("sign"))
+    return scratch.join_summary(entries, signs, "axis").select(
+        (F.col("axis") + 1).alias("component"),
+        "product_id",
+        (F.col("entry") * F.col("sign")).alias("loading"),
+        F.get(nested_literal(shares, "array<double>"), "axis").alias("variance_share"),
+    )
+
+
+def _leading_axes(returns: DataFrame, products: DataFrame, wanted: int, noise: float) -> tuple[DataFrame, np.ndarray]:
+    """The products with a `trial` that starts with the leading eigenvectors, and the scatter along each."""
+    followed = wanted + _SPARE_DIRECTIONS
+    width = 3 * followed
+    draws = F.transform(F.sequence(F.lit(1), F.lit(width)), lambda place: F.xxhash64("product_id", place) / 2.0**63)
+    trials = products.select("product_id", "mean", draws.alias("trial"))
+    while True:
+        spanned = scratch.settle(returns.sparkSession, "spanned", partial(_with_images, trials, returns, width))
+        scatters, best = _best_in_span(_inner_products(spanned, width), followed)
+        nothing, moved = np.zeros_like(best), best * (np.arange(width) >= len(scatters))[:, None]
+        mixing = np.block([[best, -best * scatters, moved], [nothing, best, nothing]])
+        trials = spanned.select("product_id", "mean", _times(F.concat("trial", "image"), mixing).alias("trial"))
+        trials, width = scratch.materialize(trials, "trials"), mixing.shape[1]
+
+        squares = [F.sum(F.get("trial", len(scatters) + axis) ** 2) for axis in range(min(wanted, len(scatters)))]
+        if (np.sqrt(trials.agg(*squares).first()) <= _RESIDUAL_SHARE * scatters[:wanted] + noise).all():
+            return trials, scatters
+
+
+def _with_images(trials: DataFrame, returns: DataFrame, width: int) -> DataFrame:
+    """Add `image`: the scatter matrix of the returns, applied to each trial direction."""
+
+    def weighted_sums(weight: str, vector: str) -> Column:
+        return F.expr(f"array({', '.join(f'sum({weight} * {vector}[{place}])' for place in range(width))})")
+
+    means = nested_literal(trials.agg(weighted_sums("mean", "trial")).first()[0], "array<double>")
+    centred = F.zip_with(weighted_sums("log_return", "trial"), means, lambda score, mean: score - mean)
+    scores = returns.join(trials, "product_id").groupBy("start_time").agg(centred.alias("scores"))
+    scored = scratch.join_summary(returns, scores, "start_time").groupBy("product_id")
+    return trials.join(scored.agg(weighted_sums("log_return", "scores").alias("image")), "product_id")
+
+
+def _inner_products(spanned: DataFrame, width: int) -> np.ndarray:
+    """Those of every trial direction with every trial direction, and then with every image."""
+    cells = spanned.select(F.posexplode("trial").alias("row", "left"), F.concat("trial", "image").alias("both"))
+    cells = cells.select("row", "left", F.posexplode("both").alias("column", "right"))
+    products = np.zeros((width, 2 * width))
+    for row, column, value in cells.groupBy("row", "column").agg(F.sum(F.col("left") * F.col("right"))).collect():
+        products[row, column] = value
+    return products
+
+
+def _best_in_span(inner_products: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """The greatest scatters of orthonormal directions in the trial's span, and how each mixes the trial."""
+    overlaps, projected = np.hsplit(inner_products, 2)
+    lengths = np.sqrt(np.where(overlaps.diagonal() > 0, overlaps.diagonal(), 1))
+    sizes, directions = np.linalg.eigh(overlaps / lengths / lengths[:, None])
+    independent = sizes > 1e-10
+    basis = directions[:, independent] / np.sqrt(sizes[independent]) / lengths[:, None]
+    scatters, rotation = np.linalg.eigh(basis.T @ projected @ basis)
+    return scatters[::-1][:count], basis @ rotation[:, ::-1][:, :count]
+
+
+def _times(row: Column, matrix: np.ndarray) -> Column:
+    def dot(column: Column) -> Column:
+        return F.aggregate(F.zip_with(row, column, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
 
-    in_order = F.transform(F.lit(products), lambda product: F.zeroifnull(F.try_element_at("returns", product)))
-    observations = by_minute.select(array_to_vector(in_order).alias("returns"))
-    model = PCA(k=min(components, len(products)), inputCol="returns").fit(observations)
-    loadings = [
-        (number, product, float(entry), float(share))
-        for number, (axis, share) in enumerate(zip(model.pc.toArray().T, model.explainedVariance), start=1)
-        if share > _LEAST_SHARE
-        for product, entry in zip(products, axis * np.sign(axis[np.abs(axis).argmax()]))
-    ]
-    return spark.createDataFrame(loadings, LOADING)
+    return F.transform(nested_literal(matrix.T.tolist(), "array<array<double>>"), dot)

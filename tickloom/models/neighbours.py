@@ -3,9 +3,9 @@
 1. Each history is hashed into a sketch of fixed width, which keeps cosines up to a small error.
 2. Sketches are sorted by the side of random hyperplanes that they lie on, which brings similar ones together,
    and each keeps its best matches from a bounded cell of neighbours in that order.
-3. Those matches are ranked by the true cosine of the whole histories.
-4. This is repeated, with new hashes and more orders, until an audit shows that little similarity is being
-   missed. The audit is a sample of products whose true cosines with all others are known.
+3. The best matches that no earlier attempt has scored get the true cosine of the whole histories.
+4. Attempts of equal cost, with new hashes and orders, go on until one adds next to nothing to the mean
+   similarity over all products.
 """
 
 import functools
@@ -23,77 +23,74 @@ from tickloom.functions import clock
 from tickloom.functions.numbers import floor_div
 from tickloom.models.shipping import ship_with_tasks
 from tickloom.operators.returns import log_returns
+from tickloom.schemas import DOUBLE, STRING, record
 from tickloom.session import shuffle_partitions
+from tickloom.sources.tables import no_rows
 
 ship_with_tasks(__name__)
 
 SKETCH_WIDTH = 4096
-AUDITED_PRODUCTS = 64
 
-_SMALLEST_CELL, _LARGEST_CELL = 64, 2048
 _HYPERPLANES = 24
-_FIRST_ORDERS, _MOST_ORDERS = 8, 64
+_ORDERS_PER_ATTEMPT = 6
 _SHORTLIST_FACTOR = 2
-_MATCH = "product_id string, partner_id string, similarity double"
+_PAIR = ["product_id", "partner_id"]
+_MATCH = record(product_id=STRING, partner_id=STRING, similarity=DOUBLE)
 
 
-def similar_products(bars: DataFrame, partners: int = 5, tolerance: float = 0.01) -> DataFrame:
+def similar_products(bars: DataFrame, partners: int = 5, least_gain: float = 0.001, cell_size: int = 1024) -> DataFrame:
     """About the best `partners` of each product that moved, with their exact `similarity`.
 
-    The search ends when the audited products' mean similarity is within `tolerance` of the best possible.
+    In every order a product is compared with the `cell_size` products about it. The search ends once all have
+    their partners and an attempt raises their mean similarity by less than `least_gain`.
     """
-    moves = scratch.materialize(log_returns(bars).where(F.col("log_return") != 0).drop("close"), "returns")
-    norms = moves.groupBy("product_id").agg(F.sqrt(F.sum(F.col("log_return") ** 2)).alias("norm"))
-    norms = scratch.materialize(norms, "norms")
-    units = moves.join(norms, "product_id").select(
-        "product_id", "start_time", (F.col("log_return") / F.col("norm")).alias("value")
-    )
-    products = norms.count()
-    sample = norms.orderBy(F.xxhash64("product_id")).take(AUDITED_PRODUCTS)
-    is_audited = F.col("product_id").isin([row.product_id for row in sample])
-    audit = scratch.materialize(_best(_all_cosines(units.where(is_audited), units), partners), "audit")
-
-    def quality(matches: DataFrame) -> tuple[int, float]:
-        audited_mean = F.zeroifnull(F.avg(F.when(is_audited, F.col("similarity"))))
-        return tuple(matches.agg(F.count("*"), audited_mean).first())
-
-    found, orders = audit.limit(0), range(_FIRST_ORDERS)
+    spark = bars.sparkSession
+    days = scratch.settle(spark, "days", lambda: _unit_days(bars))
+    products = days.select("product_id").distinct().count()
+    wanted, keep = products * min(partners, products - 1), partners * _SHORTLIST_FACTOR
+
+    def score_new(attempt: int, known: DataFrame) -> DataFrame:
+        orders = range(attempt * _ORDERS_PER_ATTEMPT, (attempt + 1) * _ORDERS_PER_ATTEMPT)
+        sketches = scratch.materialize(_sketches(days, attempt), "sketches")
+        matches = _best(_match_in_orders(sketches, orders, products, keep, cell_size), keep).select(*_PAIR)
+        return _true_cosines(scratch.materialize(matches.join(known, _PAIR, "left_anti"), "shortlist"), days)
+
+    scored = found = no_rows(spark, _MATCH)
+    total = -math.inf
     for attempt in itertools.count():
-        sketches = scratch.materialize(_sketches(units, attempt), "sketches")
-        keep = partners * _SHORTLIST_FACTOR * (attempt + 1)
-        shortlist = _best(_match_in_orders(sketches, orders, products, keep), keep).drop("similarity")
-        cosines = _true_cosines(scratch.materialize(shortlist, "shortlist"), units)
-        found = scratch.materialize(_best(found.union(cosines), partners), "partners")
-        rows, attained = quality(found)
-        _, attainable = quality(_best(found.where(is_audited).union(audit), partners))
-        if rows == products * min(partners, products - 1) and attained >= attainable - tolerance:
+        new = scratch.settle(spark, "cosines", functools.partial(score_new, attempt, scored))
+        scored, found = scored.union(new), scratch.materialize(_best(found.union(new), partners), "partners")
+        previous, (rows, total) = total, found.agg(F.count("*"), F.zeroifnull(F.sum("similarity"))).first()
+        if rows == wanted and total - previous <= least_gain * wanted:
             return found
-        orders = range(orders.stop, orders.stop + min(2 * len(orders), _MOST_ORDERS))
-
 
-def _as_partners(units: DataFrame) -> DataFrame:
-    return units.toDF("partner_id", "start_time", "partner_value")
 
-
-def _sum_products(aligned: DataFrame) -> DataFrame:
-    similarity = F.zeroifnull(F.sum(F.col("value") * F.col("partner_value")))
-    return aligned.groupBy("product_id", "partner_id").agg(similarity.alias("similarity"))
-
-
-def _all_cosines(audited: DataFrame, units: DataFrame) -> DataFrame:
-    """The cosines of a bounded sample of products with every other that shares a minute with them."""
-    aligned = audited.join(_as_partners(units), "start_time")
-    return _sum_products(aligned.where(F.col("product_id") != F.col("partner_id")))
+def _unit_days(bars: DataFrame) -> DataFrame:
+    """Per product and day a map from minute to return, scaled so that the product's whole history has length one."""
+    change = F.col("log_return")
+    moves = log_returns(bars).where(change != 0).groupBy("product_id", clock.utc_day("start_time").alias("day"))
+    days = moves.agg(
+        F.map_from_entries(F.collect_list(F.struct("start_time", change))).alias("moves"), F.sum(change**2).alias("sum")
+    )
+    days = scratch.materialize(days, "moves")
+    norms = days.groupBy("product_id").agg(F.sqrt(F.sum("sum")).alias("norm"))
+    scaled = F.transform_values("moves", lambda _, move: move / F.col("norm")).alias("moves")
+    return scratch.join_summary(days, norms, "product_id").select("product_id", "day", scaled)
 
 
-def _true_cosines(shortlist: DataFrame, units: DataFrame) -> DataFrame:
-    own = shortlist.join(units, "product_id")
-    return _sum_products(own.join(_as_partners(units), ["partner_id", "start_time"], "left"))
+def _true_cosines(shortlist: DataFrame, days: DataFrame) -> DataFrame:
+    partner_days = days.toDF("partner_id", "day", "other")
+    both = shortlist.join(days, "product_id").join(partner_days, ["partner_id", "day"], "left")
+    terms = F.map_values(F.map_zip_with("moves", "other", lambda _, one, other: F.coalesce(one * other, F.lit(0.0))))
+    of_day = F.aggregate(terms, F.lit(0.0), lambda total, term: total + term)
+    return both.groupBy(*_PAIR).agg(F.zeroifnull(F.sum(of_day)).alias("similarity"))
 
 
-def _sketches(units: DataFrame, seed: int) -> DataFrame:
-    """Fold the minutes, with random signs, onto `SKETCH_WIDTH` slots. A shorter history is kept exactly."""
-    slot = F.pmod(floor_div(F.unix_micros("start_time"), clock.micros(clock.MINUTE)), F.lit(SKETCH_WIDTH))
+def _sketches(days: DataFrame, seed: int) -> DataFrame:
+    """Fold the minutes, with random signs and turns, onto `SKETCH_WIDTH` slots."""
+    units = days.select("product_id", F.explode("moves").alias("start_time", "value"))
+    minute = floor_div(F.unix_micros("start_time"), clock.micros(clock.MINUTE))
+    slot = F.pmod(minute + F.hash(floor_div(minute, SKETCH_WIDTH), F.lit(seed)), F.lit(SKETCH_WIDTH))
     sign = F.when(F.xxhash64("start_time", F.lit(seed)) < 0, -1).otherwise(1)
     entries = units.groupBy("product_id", slot.cast("short").alias("slot"))
     weighted = entries.agg(F.sum(sign * F.col("value")).cast("float").alias("weight"))
@@ -101,10 +98,9 @@ def _sketches(units: DataFrame, seed: int) -> DataFrame:
     return packed.select("product_id", "entries.slot", "entries.weight")
 
 
-def _match_in_orders(sketches: DataFrame, orders: range, products: int, keep: int) -> DataFrame:
-    cell_size = min(max(4 * math.isqrt(products), _SMALLEST_CELL), _LARGEST_CELL)
+def _match_in_orders(sketches: DataFrame, orders: range, products: int, keep: int, cell_size: int) -> DataFrame:
     coded_schema = f"{sketches.schema.toDDL()}, ordering int, code long"
-    coded = sketches.mapInPandas(functools.partial(_add_codes, orders), coded_schema)
+    coded = sketches.mapInPandas(functools.partial(_add_codes, orders, cell_size), coded_schema)
     position = ["ordering", "code", F.xxhash64("ordering", "product_id")]
     tasks = max(1, min(shuffle_partitions(sketches.sparkSession), products * len(orders) // (4 * cell_size)))
     in_order = coded.repartitionByRange(tasks, *position).sortWithinPartitions(*position)
@@ -118,8 +114,8 @@ def _best(matches: DataFrame, count: int) -> DataFrame:
     return distinct.withColumn("rank", F.row_number().over(closest_first)).where(F.col("rank") <= count).drop("rank")
 
 
-def _add_codes(orders: range, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for cell in _cells(batches, _LARGEST_CELL):
+def _add_codes(orders: range, cell_size: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for cell in _cells(batches, cell_size):
         vectors = _dense(cell)
         for order in orders:
             planes = np.random.default_rng(order).standard_normal((SKETCH_WIDTH, _HYPERPLANES), dtype=np.float32)

@@ -1,39 +1,36 @@
 """Market regimes: k-means over the volatility and swing of every product's half-hours.
 
-K-means is easily trapped by the long tails of these measures, and every restart over the whole table costs
-many passes. So the restarts run on a histogram of bounded size, which is refined until its cells hide almost
-none of the scatter. Only the best start goes on to the full data, where it converges in a pass or two.
+K-means is easily trapped by the long tails of these measures, so it is run from many k-means++ starts. The runs
+advance together: one pass over the table draws a centre for each of them, or makes a Lloyd step for each.
 """
 
 import math
-from collections.abc import Sequence
+from collections import defaultdict
 from datetime import timedelta
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickloom import scratch
 from tickloom.functions.clock import floor_time
+from tickloom.functions.columns import nested_literal
 from tickloom.operators.returns import log_returns
 
 FEATURES = ("volatility", "swing")
 
 Centres = list[list[float]]
 
-# Cells per factor of e in the first histogram. Logs of quotients of doubles lie between 1e-17 and 1500 unless
-# they are zero, so an axis has fewer than 750 cells however many rows there are.
-_CELLS_PER_LOG_UNIT = 16
-_MOST_REFINED_CELLS = 500_000
-_MOST_HIDDEN_SCATTER = 0.02
-_RESTARTS = 40
 _LEAST_GAIN = 1e-3
 # Values that differ by a smaller share count as equal, since a sum depends on the order of its terms.
 _RESOLUTION = 1e-11
 
 
 def cluster_regimes(
-    bars: DataFrame, regimes: int = 3, period: timedelta = timedelta(minutes=30), least_returns: int = 10
+    bars: DataFrame,
+    regimes: int = 3,
+    period: timedelta = timedelta(minutes=30),
+    least_returns: int = 10,
+    restarts: int = 40,
 ) -> DataFrame:
     """Each product's periods with their `regime`, numbered from 0 by rising mean volatility."""
     periods = scratch.materialize(describe_periods(bars, period, least_returns), "periods")
@@ -43,8 +40,8 @@ def cluster_regimes(
     scales = periods.agg(*spreads).first()
     # Distances do not depend on where zero lies, so scaling is all that standardising needs here.
     points = periods.withColumn("point", F.array(*[F.col(name) / (scales[name] or 1.0) for name in FEATURES]))
-    centres = _converge(points, _starting_centres(points, regimes))
-    return points.select(*periods.columns, _nearest(centres)["cluster"].alias("regime"))
+    centres = _best_run(points, _starts(points, regimes, restarts))
+    return _assigned(points, [centres]).select(*periods.columns, F.col("cluster").alias("regime"))
 
 
 def describe_periods(bars: DataFrame, period: timedelta, least_returns: int) -> DataFrame:
@@ -62,70 +59,47 @@ def _axes() -> list[Column]:
     return [F.col("point")[axis] for axis in range(len(FEATURES))]
 
 
-def _summarise(points: DataFrame, groups: Sequence[Column]) -> DataFrame:
-    """Each group's mean point, size, and `scatter`: the summed squared distance to that mean."""
-    return points.groupBy(*groups).agg(
-        F.array(*map(F.avg, _axes())).alias("mean"),
-        F.count("*").alias("size"),
-        (F.count("*") * sum(map(F.var_pop, _axes()))).alias("scatter"),
-    )
-
-
-def _starting_centres(points: DataFrame, count: int) -> Centres:
-    cells = _summarise(points, [F.floor(F.log(name) * _CELLS_PER_LOG_UNIT) for name in FEATURES]).collect()
-    while True:
-        cost, centres = _cluster_cells(sorted(cells, key=lambda cell: cell.mean), count)
-        hidden = sum(cell.scatter for cell in cells)
-        # Cells of a sixth of the typical distance to a centre hide at most 1/72 of the present cost.
-        width = math.sqrt((cost + hidden) / sum(cell.size for cell in cells)) / 6
-        if hidden <= _MOST_HIDDEN_SCATTER * cost or width < _RESOLUTION * np.max(centres):
-            return centres
-        cells = _summarise(points, [F.floor(axis / width) for axis in _axes()]).take(_MOST_REFINED_CELLS + 1)
-        if len(cells) > _MOST_REFINED_CELLS:
-            return centres
-
-
-def _cluster_cells(cells: list[Row], count: int) -> tuple[float, Centres]:
-    """The least cost that weighted k-means++ finds on a histogram's cells, and its centres."""
-    means, sizes = np.array([cell.mean for cell in cells]), np.array([cell.size for cell in cells], dtype=float)
-    if len(cells) <= count:
-        return 0.0, means.tolist()
-    random = np.random.default_rng(0)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((means[:, None] - centres) ** 2).sum(axis=2)
-
-    def attempt() -> tuple[float, Centres]:
-        centres, chance = means[:0], sizes
-        while len(centres) < count:
-            centres = np.vstack([centres, random.choice(means, p=chance / chance.sum())])
-            chance = sizes * distances(centres).min(axis=1)
-        previous, cost = np.inf, chance.sum()
-        while cost < previous * (1 - _LEAST_GAIN / 10):
-            members = np.eye(count)[distances(centres).argmin(axis=1)].T * sizes
-            members = members[members.any(axis=1)]
-            centres = members @ means / members.sum(axis=1, keepdims=True)
-            previous, cost = cost, sizes @ distances(centres).min(axis=1)
-        return cost, centres.tolist()
-
-    return min(attempt() for _ in range(_RESTARTS))
-
-
-def _nearest(centres: Centres) -> Column:
-    def candidate(cluster: int, centre: list[float]) -> Column:
-        distance = sum((axis - value) ** 2 for axis, value in zip(_axes(), centre))
-        return F.struct(distance.alias("distance"), F.lit(cluster).alias("cluster"))
-
-    return F.array_min(F.array(*[candidate(cluster, centre) for cluster, centre in enumerate(centres)]))
-
-
-def _converge(points: DataFrame, centres: Centres) -> Centres:
-    """Lloyd's iteration over all points. Returns the centres in the order of their clusters' mean volatility."""
-    cost = math.inf
-    while True:
-        summaries = _summarise(points, [_nearest(centres)["cluster"].alias("cluster")])
-        clusters = sorted(summaries.collect(), key=lambda cluster: cluster.mean)
-        previous, cost = cost, sum(cluster.scatter for cluster in clusters)
-        if cost >= previous * (1 - _LEAST_GAIN):
-            return [centres[cluster.cluster] for cluster in clusters]
-        centres = [cluster.mean for cluster in clusters]
+def _assigned(points: DataFrame, runs: list[Centres]) -> DataFrame:
+    """Every point once per `run`, with its nearest `cluster` there and the squared `distance`; null with no centre."""
+    each_run = F.posexplode(nested_literal(runs, "array<array<array<double>>>")).alias("run", "centres")
+    distances = [
+        sum((axis - F.get("centres", cluster)[place]) ** 2 for place, axis in enumerate(_axes()))
+        for cluster in range(max(1, *map(len, runs)))
+    ]
+    least = F.array_min("distances")
+    measured = points.select("*", each_run).withColumn("distances", F.array(*distances))
+    return measured.withColumns({"distance": least, "cluster": F.array_position("distances", least).cast("int") - 1})
+
+
+def _starts(points: DataFrame, count: int, restarts: int) -> list[Centres]:
+    """K-means++: each centre is drawn by its squared distance to the earlier ones, as the winner of a random race."""
+    runs: list[Centres] = [[] for _ in range(restarts)]
+    weight = F.coalesce("distance", F.lit(1.0))
+    is_new = F.col("distance").isNull() | (F.sqrt("distance") > _RESOLUTION * sum(_axes()))
+    for draw in range(count):
+        chance = (F.shiftrightunsigned(F.xxhash64("product_id", "period_start", "run", F.lit(draw)), 12) + 1) / 2**52
+        contestants = _assigned(points, runs).where(is_new)
+        for run, point in contestants.groupBy("run").agg(F.min_by("point", -F.log(chance) / weight)).collect():
+            runs[run].append(point)
+    return runs
+
+
+def _best_run(points: DataFrame, starts: list[Centres]) -> Centres:
+    """Lloyd's iteration from every start. Gives the best centres in the order of their clusters' mean volatility."""
+    running, finished = [(math.inf, centres) for centres in starts], []
+    while running:
+        summaries = _assigned(points, [centres for _, centres in running]).groupBy("run", "cluster").agg(
+            F.array(*map(F.avg, _axes())).alias("mean"), (F.count("*") * sum(map(F.var_pop, _axes()))).alias("scatter")
+        )
+        clusters = defaultdict(list)
+        for cluster in sorted(summaries.collect(), key=lambda cluster: cluster.mean):
+            clusters[cluster.run].append(cluster)
+        improving = []
+        for run, (previous, centres) in enumerate(running):
+            cost = sum(cluster.scatter for cluster in clusters[run])
+            if cost < previous * (1 - _LEAST_GAIN):
+                improving.append((cost, [cluster.mean for cluster in clusters[run]]))
+            else:
+                finished.append((cost, [centres[cluster.cluster] for cluster in clusters[run]]))
+        running = improving
+    return min(finished)[1]

@@ -43,7 +43,8 @@ def comoving_groups(
     bars: DataFrame, pairs: DataFrame, threshold: float = 0.5, least_observations: int = LEAST_OBSERVATIONS
 ) -> DataFrame:
     """Every leg with its group: the products chained to it by pairs whose returns correlate above `threshold`."""
-    linked = (F.count("*") >= least_observations) & (correlation(*_RETURNS) > threshold)
+    both_vary = _varies(_RETURNS[0]) & _varies(_RETURNS[1])
+    linked = (F.count("*") >= least_observations) & both_vary & (correlation(*_RETURNS) > threshold)
     links = _shared_returns(bars, pairs).groupBy(*pairs.columns).agg(linked.alias("linked"))
     roots = connected_components(links.where("linked"), "numerator", "denominator").toDF("product_id", "root")
     members = (

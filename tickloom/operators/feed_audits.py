@@ -12,8 +12,6 @@ from tickloom.operators.series import Series
 from tickloom.operators.ticks import DELIVERY_ORDER, only_products
 from tickloom.schemas import BAR_KEY, PRICES
 
-_TRADES_PER_BLOCK = 2**18
-
 
 def lateness_losses(ticks: DataFrame, allowances: Sequence[int] = (0, 1, 5, 15, 60)) -> DataFrame:
     """Per product and allowance in minutes, the ticks that would arrive after their bar had closed.
@@ -63,7 +61,7 @@ def skipped_trades(trades: DataFrame) -> DataFrame:
     def previous(window: WindowSpec) -> dict[str, Column]:
         return {"first_missing": F.lag("trade_id").over(window) + 1, "time_before": F.lag("latest").over(window)}
 
-    ids = Series.by_counter(received, ["product_id"], ["trade_id"], _TRADES_PER_BLOCK)
+    ids = Series.by_volume(received, ["product_id"], ["trade_id"])
     gaps = ids.rolling(previous, before=1).rows.where(F.col("first_missing") < F.col("trade_id"))
     return gaps.select(
         "product_id",

@@ -121,9 +121,22 @@ def slightly_late_tables(seed: int) -> dict[str, list]:
     }
 
 
+def tables_with_times(times: list[str], first_id: int = 0) -> dict[str, list]:
+    """Feeds with a tick of BTC-USD and one of ETH-USD at each of the ISO-8601 times."""
+    legs = [(time, product) for time in times for product in PRODUCTS[:2]]
+    ticks = [tick(product, n, 0, 100.0 + n * n, time=time) for n, (time, product) in enumerate(legs, first_id)]
+    archived = [row | {"time": datetime.fromisoformat(row["time"][:19])} for row in ticks]
+    return {
+        "ticks": [row | {"arrival_id": row["sequence"], "received_at": START} for row in archived],
+        "feed_messages": [(row["sequence"], START, message(row)) for row in ticks],
+        "socket_frames": [(row["sequence"], START, tick_text(row)) for row in ticks],
+        "product_pairs": [("BTC-ETH", *PRODUCTS[:2])],
+    }
+
+
 def _busy_minutes() -> list[int]:
-    """Spells on both sides of midnights and exactly a day apart, and days with a lone minute."""
-    return [*range(1380, 1470), *range(2860, 2900), 4400, 6000, 7300, *range(10070, 10110)]
+    """Spells on both sides of midnights and exactly a day apart, days with a lone minute, and 02:30 and 03:30."""
+    return [150, 210, *range(1380, 1470), *range(2860, 2900), 4400, 6000, 7300, *range(10070, 10110)]
 
 
 def _number(chance: random.Random, usual: float) -> float | None:
@@ -186,7 +199,7 @@ def _bar_messages(chance: random.Random) -> list[tuple]:
 
 def _ratio_log(chance: random.Random) -> list[tuple]:
     rows = []
-    for pair, step in [("steady", 1), ("sparse", 700), ("stuck", 25), ("", 13)]:
+    for pair, step in [("steady", 1), ("BTC-ETH", 700), ("stuck", 25), ("", 13)]:
         level = 10.0
         for index in range(220):
             level += 0 if pair == "stuck" and 60 < index < 150 else chance.gauss(0, 0.1)

@@ -34,6 +34,7 @@ STATEMENTS = {
     "latest_close_means": ratios_sql.LATEST_MEANS,
     "trailing_close_mean": ratios_sql.TRAILING_MEANS,
     "pair_ratio_poll": ratios_sql.POLLED_RATIO,
+    "ratio_database_cycle": ratios_sql.DATABASE_RATIO_CHART,
     "pair_ratio_latest": ratios_sql.LATEST_RATIOS,
     "pair_ratio_series": ratios_sql.RATIO_SERIES,
     "pair_ratio_as_known": ratios_sql.RATIOS_AS_KNOWN,
@@ -48,8 +49,10 @@ STATEMENTS = {
     "stream_bar_revisions": streams_sql.BAR_REVISIONS,
     "stream_late_tick_quarantine": streams_sql.LATE_TICKS,
     "late_tick_bar_repair": streams_sql.REPAIRED_BARS,
+    "live_start_backfill": streams_sql.SPLICED_BARS,
     "stream_closed_bars": streams_sql.CLOSED_BARS,
     "stream_pair_ratio": streams_sql.CURRENT_RATIOS,
+    "stream_clocked_ratio_polls": streams_sql.CLOCKED_RATIOS,
     "stream_tick_ratio": streams_sql.TICK_RATIOS,
     "stream_trade_volume": streams_sql.TRADE_VOLUMES,
     "stream_move_alerts": streams_sql.MOVE_ALERTS,
@@ -62,6 +65,7 @@ STATEMENTS = {
     "time_weighted_spread": studies_sql.HOURLY_SPREADS,
     "ratio_zscores": pairs_sql.Z_SCORES,
     "ratio_divergence_episodes": pairs_sql.DIVERGENCE_EPISODES,
+    "pair_trade_backtest": pairs_sql.BACKTEST_PROFITS,
     "pair_rolling_correlation": pairs_sql.ROLLING_CORRELATIONS,
     "pair_hedge_fit": pairs_sql.HEDGE_FITS,
     "comoving_product_groups": pairs_sql.COMOVING_GROUPS,
@@ -88,3 +92,4 @@ STATEMENTS = {
 
 # These subtract nearly equal numbers, so results near zero have no relative precision.
 ABSOLUTE_ERRORS = dict.fromkeys(["ratio_zscores", "pair_rolling_correlation", "pair_hedge_fit"], 1e-8)
+ABSOLUTE_ERRORS["pair_trade_backtest"] = 1e-12

@@ -38,7 +38,9 @@ WATERMARKED_STREAMS = [
     "stream_move_alerts",
 ]
 REPLAYED_STREAMS = ["stream_bar_revisions", "stream_late_tick_quarantine"]
-STREAMS = [*PATIENT_STREAMS, *WATERMARKED_STREAMS, *REPLAYED_STREAMS]
+# Streaming jobs whose result depends on when they were first started.
+ANCHORED_STREAMS = ["live_start_backfill", "stream_clocked_ratio_polls"]
+STREAMS = [*PATIENT_STREAMS, *WATERMARKED_STREAMS, *REPLAYED_STREAMS, *ANCHORED_STREAMS]
 RERUNNABLE = [name for name in STATEMENTS if catalog.writes_folder(name) and name not in STREAMS]
 
 
@@ -66,13 +68,20 @@ def assert_right(name: str, result, data_dir: str) -> None:
     assert_matches_sql(result, data_dir, STATEMENTS[name], ABSOLUTE_ERRORS.get(name, 0.0))
 
 
+def with_plan_checked(rows):
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
+    return rows
+
+
 @pytest.mark.parametrize("job", STATEMENTS)
-def test_matches_its_sql_on_the_sample_tables_with_a_plan_that_scales(spark, sample_dir, side_by_side, job):
+def test_matches_its_sql_on_the_sample_tables_with_plans_that_scale(spark, sample_dir, side_by_side, monkeypatch, job):
+    frame_type = type(spark.range(0))
+    plain_write = frame_type.write.fget
+    monkeypatch.setattr(frame_type, "write", property(lambda rows: plain_write(with_plan_checked(rows))))
+
     def check(name: str) -> None:
-        result = JOBS[name](spark, sample_dir)
-        assert_right(name, result, sample_dir)
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|EvalPython", plan)
+        assert_right(name, with_plan_checked(JOBS[name](spark, sample_dir)), sample_dir)
 
     side_by_side(job, check)
 
@@ -136,3 +145,41 @@ def test_a_batch_written_but_not_committed_counts_once(spark, awkward_dir, tmp_p
         assert_right(name, JOBS[name](spark, awkward_dir, str(tmp_path / name)), awkward_dir)
 
     side_by_side(job, check)
+
+
+@pytest.mark.parametrize("job", [*WATERMARKED_STREAMS, "stream_bar_revisions", "ohlc_minute_bars"])
+def test_keeps_ticks_from_before_1970_and_from_an_hour_that_local_clocks_skip(spark, tmp_path, side_by_side, job):
+    times = [f"1969-06-01T10:{minute:02}:00Z" for minute in (0, 1, 2, 40)]
+    times += ["2024-03-10T02:30:00Z", "2024-03-10T03:30:00Z"]
+    data_dir = market.write_tables(tmp_path, market.tables_with_times(times))
+    side_by_side(job, lambda name: assert_right(name, JOBS[name](spark, data_dir), data_dir))
+
+
+# The rows that each job gives for five ticks of either leg, all in different minutes.
+ROWS_AT_EXTREME_DATES = {"stream_tick_ratio": 5, "market_app_run": 16, "socket_to_dashboard": 8}
+
+
+@pytest.mark.parametrize("job", ROWS_AT_EXTREME_DATES)
+def test_finishes_and_resumes_with_ticks_at_the_ends_of_the_calendar(spark, tmp_path, side_by_side, job):
+    times = ["0001-01-01T00:00:00Z", "2024-03-10T00:00:00Z", "9999-12-31T23:59:59Z", "9999-12-31T23:59:59-05:00"]
+
+    def check(name: str) -> None:
+        data_dir = market.write_tables(tmp_path / name, market.tables_with_times(times))
+        JOBS[name](spark, data_dir, f"{data_dir}/out")
+        later = market.tables_with_times(["9999-12-31T23:59:59-06:00"], first_id=100)
+        market.write_tables(tmp_path / name, later | {"product_pairs": []})
+        assert JOBS[name](spark, data_dir, f"{data_dir}/out").count() == ROWS_AT_EXTREME_DATES[name]
+
+    side_by_side(job, check)
+
+
+@pytest.mark.parametrize("job", ["pair_ratio_latest", "ratio_chart_view"])
+def test_the_newest_rows_are_picked_before_the_history_is_shuffled(spark, sample_dir, job):
+    plan = JOBS[job](spark, sample_dir)._jdf.queryExecution().executedPlan().toString()
+    scans = [stage for stage in plan.split("Exchange") if re.search(r"FileScan.*batch_id", stage)]
+    assert scans and all("WindowGroupLimit" in stage for stage in scans)
+
+
+def test_a_stream_runs_over_the_replayed_archive(spark, awkward_dir, tmp_path):
+    JOBS["tick_replay_publish"](spark, awkward_dir, str(tmp_path))
+    assert_right("stream_feed_health", JOBS["stream_feed_health"](spark, str(tmp_path)), str(tmp_path))

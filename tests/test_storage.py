@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 from tests.compare import assert_rows, rows_of
 from tests.market import at, flat_bars, frame, tick
 from tickloom import folders, maintenance, scratch
+from tickloom.plans.bars import bar_backfill_upsert
 from tickloom.plans.feed import subscribed_ticks
+from tickloom.plans.ratios import pair_ratio_poll, ratio_database_cycle
 from tickloom.schemas import BAR, LONG, record
 from tickloom.sources.database import SETTINGS_PREFIX, Database, DatabaseTable
+from tickloom.sources.inputs import SPREAD_SETTING, read_table
+from tickloom.sources.logs import KeyedTable
 from tickloom.sources.tables import ParquetTable, Snapshot
 from tickloom.sources.topics import KafkaTopic, from_kafka_records, to_kafka_records
 
@@ -54,8 +58,9 @@ def test_reading_some_days_lists_no_file_of_the_others(spark, tmp_path):
     table = ParquetTable(spark, str(tmp_path / "bars"), BAR, dated_by="start_time")
     assert table.days() == [] and table.read().isEmpty()
     table.append(flat_bars(spark, {"A": [1, 2, 3]}, step=1440))
-    assert table.days() == [date(2024, 3, 10), date(2024, 3, 11), date(2024, 3, 12)]
-    recent = table.read([date(2024, 3, day) for day in (11, 12, 20)])
+    first = (date(2024, 3, 10) - date(1970, 1, 1)).days
+    assert table.days() == [first, first + 1, first + 2]
+    recent = table.read([first + 1, first + 2, first + 10])
     assert_rows(recent.select("close"), [(2.0,), (3.0,)])
     assert not any("2024-03-10" in path for path in recent.inputFiles())
 
@@ -87,6 +92,50 @@ def test_a_database_upsert_replaces_by_key_and_ignores_a_task_done_twice(spark):
     )
 
 
+def test_the_database_picks_the_newest_rows_and_keeps_long_and_padded_ids_apart(spark):
+    table = DatabaseTable(Database.in_memory(spark), "bars", BAR, dated_by="start_time")
+    long_id = "X" * 20_000
+    maintenance.export_bars(flat_bars(spark, {"A": [1, 2, 3, 4, 5], "A ": [6], long_id: [7]}, step=500), table)
+    newest = table.newest_per_product(3).select("product_id", "close", "stored_rows")
+    assert_rows(newest, [("A", 3.0, 5), ("A", 4.0, 5), ("A", 5.0, 5), ("A ", 6.0, 1), (long_id, 7.0, 1)])
+    for fetched in (table.newest(2), table.read_recent(2)):
+        assert_rows(fetched.select("close"), [(4.0,), (5.0,)])
+
+
+def test_loading_and_polling_the_database_again_changes_no_charted_point(spark, awkward_dir):
+    database = Database.in_memory(spark)
+    first = rows_of(ratio_database_cycle(spark, awkward_dir, database))
+    assert len(first) == 36
+    assert_rows(ratio_database_cycle(spark, awkward_dir, database), first)
+
+
+def test_later_polls_are_numbered_without_reading_the_ratio_table(spark, sample_dir, tmp_path, monkeypatch):
+    pair_ratio_poll(spark, sample_dir, str(tmp_path))
+    monkeypatch.delattr(KeyedTable, "next_batch")
+    pair_ratio_poll(spark, sample_dir, str(tmp_path))
+    assert_rows(spark.read.parquet(str(tmp_path / "ratios")).select("batch_id"), [(0,), (1,)])
+
+
+def test_a_second_backfill_stores_nothing(spark, awkward_dir, tmp_path):
+    stored = []
+    for _ in range(2):
+        bar_backfill_upsert(spark, awkward_dir, str(tmp_path))
+        stored.append(spark.read.parquet(str(tmp_path / "bars")).count())
+    assert stored[0] == stored[1]
+
+
+def test_decoding_tasks_come_from_the_session_and_not_from_the_size_of_the_input(spark, awkward_dir):
+    def tasks() -> int:
+        return read_table(spark, awkward_dir, "socket_frames", spread=True).rdd.getNumPartitions()
+
+    assert tasks() == spark.sparkContext.defaultParallelism
+    spark.conf.set(SPREAD_SETTING, "3")
+    try:
+        assert tasks() == 3
+    finally:
+        spark.conf.unset(SPREAD_SETTING)
+
+
 def test_a_failed_transaction_changes_nothing(spark):
     table = DatabaseTable(Database.in_memory(spark), "bars", BAR, dated_by="start_time")
     table.append(flat_bars(spark, {"A": [1]}))
@@ -129,6 +178,7 @@ def test_kafka_options_name_the_topic_and_yield_to_the_callers(spark):
     topic = KafkaTopic(spark, "broker.example:9092", "ticks", {"startingOffsets": "latest"})
     assert topic.producer_options().items() >= {("kafka.bootstrap.servers", "broker.example:9092"), ("topic", "ticks")}
     assert topic.consumer_options().items() >= {("subscribe", "ticks"), ("startingOffsets", "latest")}
+    assert topic.consumer_options(after=7)["startingTimestamp"] == topic.consumer_options(until=7)["endingTimestamp"]
 
 
 def test_kafka_records_carry_other_columns_as_headers_and_get_unique_offsets(spark):

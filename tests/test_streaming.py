@@ -3,7 +3,7 @@
 import json
 import uuid
 from dataclasses import replace
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -11,17 +11,23 @@ from pyspark.errors import StreamingQueryException
 from tests import market
 from tests.compare import assert_rows
 from tests.market import at, tick
+from tickloom.operators.ratios import DEFAULT_PAIR
 from tickloom.schemas import INPUT_TABLES, PRICES
 from tickloom.sources.database import Database
 from tickloom.sources.inputs import stream_table
 from tickloom.sources.receivers import INBOX, connection_receiver, inbox_receiver
+from tickloom.sources.topics import FolderTopic
 from tickloom.sources.workspace import Workspace
 from tickloom.streaming import bars
 from tickloom.streaming.app import Outputs, Settings, run_market_app
+from tickloom.streaming.launch import SplicedBars, go_live
+from tickloom.streaming.polls import RatioPoller, Schedule
+from tickloom.streaming.replay import replay_deliveries
 from tickloom.streaming.runtime import Run
 
 LEGS = ["BTC-USD", "ETH-USD"]
 EAGER = bars.Timing(store_every=timedelta(0))
+BRISK = timedelta(milliseconds=200)
 
 # As (sequence, minute, price). The fourth delivery has one tick for a closed bar and one for a bar still open.
 DELIVERIES = [
@@ -164,3 +170,92 @@ def test_settings_that_cannot_work_are_refused_before_anything_starts(feed, work
     two_minutes = bars.Timing(width=timedelta(minutes=2))
     with pytest.raises(ValueError, match="multiples"):
         bars.write_closed_bars(feed.messages, work.path("bars"), Run(work.checkpoint), [5], two_minutes)
+
+
+class FailsAtThirdWrite:
+    """A table that takes two writes, which ends a live job at a known point."""
+
+    def __init__(self, table):
+        self.table, self.writes = table, 0
+        self.read = table.read
+
+    def append(self, rows) -> None:
+        self.writes += 1
+        if self.writes == 3:
+            raise OSError("the table is full")
+        self.table.append(rows)
+
+
+def deliver_three_bars(feed) -> None:
+    for product, price in zip(LEGS, (8.0, 2.0)):
+        feed.deliver(product, [(minute, minute, price) for minute in range(3)])
+
+
+def test_the_live_application_polls_a_silent_topic_and_ends_when_a_poll_fails(spark, feed, work):
+    deliver_three_bars(feed)
+    ratios = work.ratio_table()
+    outputs = Outputs(inbox_receiver(work.table("inbox", INBOX)), work.bar_tables(LEGS), ratios)
+    run_market_app(feed.messages, outputs, Run(work.checkpoint))
+    failing = replace(outputs, ratios=replace(ratios, table=FailsAtThirdWrite(ratios.table)))
+    with pytest.raises(StreamingQueryException, match="the table is full"):
+        run_market_app(feed.messages, failing, Run(work.checkpoint, live=True), Settings(poll_every=BRISK))
+    assert_rows(ratios.table.read(), [("BTC-ETH", at(3), 4.0, poll) for poll in range(3)])
+    assert spark.streams.active == []
+
+
+def test_clocked_polls_see_only_what_had_arrived_and_resume_without_repeats(spark, feed, work):
+    def resume():
+        poller = RatioPoller(work, DEFAULT_PAIR.as_table(spark))
+        poller.run(feed.messages, Run(work.checkpoint))
+        return poller.ratios.table.read().select("polled_at", "time", "ratio")
+
+    deliver_three_bars(feed)
+    feed.deliver("ETH-USD", [(4, 4, -4.0)])
+    expected = [(at(3), at(3), 4.0), (at(4), at(3), None)]
+    assert_rows(resume(), expected)
+    feed.deliver("ETH-USD", [(5, 4.5, 8.0)])
+    feed.deliver("BTC-USD", [(7, 7, 20.0)])
+    assert_rows(resume(), [*expected, (at(5), at(3), 2.0), (at(6), at(3), 2.0), (at(7), at(8), 3.0)])
+
+
+def test_clocked_polls_follow_the_wall_clock_when_live_and_end_when_one_fails(spark, feed, work):
+    deliver_three_bars(feed)
+    until_now = datetime.now(UTC).replace(tzinfo=None) - at(0)
+    poller = RatioPoller(work, DEFAULT_PAIR.as_table(spark), Schedule(warm_up=until_now, every=BRISK))
+    poller.ratios = replace(poller.ratios, table=FailsAtThirdWrite(poller.ratios.table))
+    with pytest.raises(StreamingQueryException, match="the table is full"):
+        poller.run(feed.messages, Run(work.checkpoint, live=True))
+    polls = poller.ratios.table.read().select("batch_id", "ratio")
+    assert_rows(polls, [(poll, 4.0) for poll in range(max(2, polls.count()))])
+    assert spark.streams.active == []
+
+
+def test_going_live_divides_the_topic_once_and_counts_every_tick_once(feed, work):
+    topic = FolderTopic(work.spark, str(feed.folder / "feed_messages.parquet"), INPUT_TABLES["feed_messages"])
+    table = SplicedBars.in_workspace(work)
+    for delivery in ([(1, 0.5, 5.0), (2, 0.6, 9.0)], [(3, 0.1, 4.0), (4, 60, 1.0)], [(5, 0.9, 6.0)]):
+        feed.deliver("BTC-USD", delivery)
+        go_live(topic, table, Run(work.checkpoint))
+    expected = [(at(0), 4.0, 4.0, 9.0, 6.0, 2, 2), (at(60), 1.0, 1.0, 1.0, 1.0, 1, 0)]
+    assert_rows(table.read().drop("product_id", "end_time"), expected)
+
+
+def test_a_replay_is_one_query_with_a_batch_per_hour_and_resumes_after_a_failure(spark, tmp_path):
+    messages = market.frame(spark, "feed_messages", [(n, at(30 * n), b"") for n in range(12)])
+    batches, starts, inbox_sizes = [], [], []
+
+    def handle(batch, batch_id):
+        batches.append((batch_id, sorted(row.msg_offset for row in batch.collect())))
+        inbox_sizes.append(len(list((tmp_path / "inbox").iterdir())))
+        if len(batches) == 5:
+            raise OSError("the disk went away")
+
+    def start(stream, run):
+        starts.append(run)
+        return run.each_batch(stream, handle)
+
+    with pytest.raises(StreamingQueryException, match="the disk went away"):
+        replay_deliveries(messages, str(tmp_path), start)
+    assert (len(starts), max(inbox_sizes)) == (1, 2)
+    replay_deliveries(messages, str(tmp_path), start)
+    assert batches == [(hour, [2 * hour, 2 * hour + 1]) for hour in (0, 1, 2, 3, 4, 4, 5)]

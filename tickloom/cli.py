@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or start the bridge or the market application."""
+"""The command line: list the jobs, run one, or start one of the streams that stay live."""
 
 import argparse
 import pkgutil
@@ -11,13 +11,15 @@ from tickloom import catalog, scratch
 from tickloom.operators.ratios import DEFAULT_PAIR, Pair
 from tickloom.session import build_session
 from tickloom.sources.database import SETTINGS_PREFIX, Database
-from tickloom.sources.inputs import stream_table
+from tickloom.sources.inputs import read_table, stream_table
 from tickloom.sources.receivers import INBOX, connection_receiver, inbox_receiver
 from tickloom.sources.topics import FolderTopic, KafkaTopic, Topic
 from tickloom.sources.workspace import Workspace
 from tickloom.streaming.app import Outputs, Settings, run_market_app
 from tickloom.streaming.bars import Timing
 from tickloom.streaming.bridge import BRIDGED_MESSAGE, bridge_frames
+from tickloom.streaming.launch import SplicedBars, go_live
+from tickloom.streaming.polls import RatioPoller
 from tickloom.streaming.runtime import Run
 
 
@@ -44,7 +46,7 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _topic(spark: SparkSession, options: argparse.Namespace) -> Topic:
     if options.kafka:
-        return KafkaTopic(spark, options.kafka, options.topic)
+        return KafkaTopic(spark, options.kafka, options.topic, dict(options.kafka_option))
     return FolderTopic(spark, options.topic, BRIDGED_MESSAGE)
 
 
@@ -74,6 +76,17 @@ def _run_app(spark: SparkSession, options: argparse.Namespace) -> None:
     run_market_app(_topic(spark, options).stream(), outputs, Run(work.checkpoint, options.live), settings)
 
 
+def _run_launch(spark: SparkSession, options: argparse.Namespace) -> None:
+    work = Workspace(spark, options.out)
+    go_live(_topic(spark, options), SplicedBars.in_workspace(work), Run(work.checkpoint, options.live).part("launch"))
+
+
+def _run_polls(spark: SparkSession, options: argparse.Namespace) -> None:
+    work = Workspace(spark, f"{options.out}/polls")
+    poller = RatioPoller(work, read_table(spark, options.data_dir, "product_pairs"))
+    poller.run(_topic(spark, options).stream(), Run(work.checkpoint, options.live))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickloom", description="Market-tick analytics on Spark.")
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine instead of a cluster")
@@ -91,12 +104,27 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--topic", required=True, help="a folder of messages, or with --kafka the topic's name")
     stream.add_argument("--out", required=True, help="the folder for checkpoints and tables")
     stream.add_argument("--kafka", metavar="SERVERS", help="the Kafka bootstrap servers that hold the topic")
+    stream.add_argument(
+        "--kafka-option",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("NAME", "VALUE"),
+        help="an option for the Kafka connector, such as startingOffsets latest; may be repeated",
+    )
     stream.add_argument("--live", action="store_true", help="keep running once the backlog is done")
 
     bridge = commands.add_parser("bridge", parents=[stream], help="publish socket frames to a tick topic")
     bridge.set_defaults(carry_out=_run_bridge)
     bridge.add_argument("data_dir", help="the folder whose table socket_frames the frames are added to")
 
+    launch = commands.add_parser("launch", parents=[stream], help="store bars from now on, and backfill earlier ones")
+    launch.set_defaults(carry_out=_run_launch)
+
+    polls = commands.add_parser("polls", parents=[stream], help="store every tracked pair's ratio once a minute")
+    polls.set_defaults(carry_out=_run_polls)
+    polls.add_argument("data_dir", help="the folder of the table product_pairs")
+
     app = commands.add_parser("app", parents=[stream], help="turn a tick topic into bars and a ratio")
     app.set_defaults(carry_out=_run_app)
     app.add_argument("--database", action="store_true", help="store in the database that the session names")

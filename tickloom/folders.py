@@ -1,5 +1,7 @@
 """Folder operations on whichever file system a path names: local, HDFS or an object store."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -17,10 +19,20 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def size(spark: SparkSession, path: str) -> int:
-    """The bytes in a file, or in all files under a folder."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file; empty if there is none."""
     system, location = _locate(spark, path)
-    return system.getContentSummary(location).getLength()
+    if not system.exists(location):
+        return ""
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make the text the content of a small file."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, True)) as stream:
+        stream.write(text.encode())
 
 
 def create(spark: SparkSession, path: str) -> None:
@@ -38,18 +50,26 @@ class OwnFolder:
         self._spark = spark
         self.path = path
 
-    def hand_over(self, name: str, destination: str) -> None:
-        """Move one of the folder's children to `destination`."""
-        system, source = _locate(self._spark, f"{self.path}/{name}")
-        _, target = _locate(self._spark, destination)
-        if not system.rename(source, target):
-            raise OSError(f"could not move {self.path}/{name} to {destination}")
+    def hand_over(self, name: str, destination: str) -> "OwnFolder":
+        """Move one of the folder's children to the free path `destination`."""
+        return self._move(f"{self.path}/{name}", destination)
+
+    def move_to(self, destination: str) -> "OwnFolder":
+        """Move the folder to the free path `destination`."""
+        return self._move(self.path, destination)
 
     def remove(self) -> None:
         """Delete the folder and what was written into it."""
         system, location = _locate(self._spark, self.path)
         system.delete(location, True)
 
+    def _move(self, path: str, destination: str) -> "OwnFolder":
+        moved = OwnFolder(self._spark, destination)
+        system, source = _locate(self._spark, path)
+        if not system.rename(source, _locate(self._spark, destination)[1]):
+            raise OSError(f"could not move {path} to {destination}")
+        return moved
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -11,15 +11,19 @@ from pyspark.sql import functions as F
 from tickloom.functions import clock
 from tickloom.functions.numbers import floor_div, is_finite
 from tickloom.operators.revisions import distinct_revisions, latest_revisions
-from tickloom.operators.series import Series
+from tickloom.operators.series import Series, repeat_steps
 from tickloom.operators.ticks import EVENT_ORDER, first_deliveries, trade_size
-from tickloom.schemas import BAR_KEY, PRICES
-from tickloom.session import shuffle_partitions
+from tickloom.schemas import BAR_KEY, DOUBLE, LONG, PRICES, STRING, TIME, record
 
 # The periods, in minutes, that the chart offers.
 CHART_PERIODS = (5, 15, 30)
 
-_FILLERS_PER_PIECE = 10_000
+# What some of a bar's ticks say about it. Parts merge to the same bar however the ticks were divided among them.
+PLACED_PRICE = record(time=TIME, sequence=LONG, price=DOUBLE)
+BAR_PART = record(
+    record(product_id=STRING, start_time=TIME, end_time=TIME),
+    record(first=PLACED_PRICE, low=DOUBLE, high=DOUBLE, last=PLACED_PRICE, ticks=LONG),
+)
 
 
 def prices_of_ticks() -> list[Column]:
@@ -46,6 +50,30 @@ def build_bars(ticks: DataFrame, width: timedelta = clock.MINUTE, extra: Sequenc
     return bars.select("product_id", *bounds, *bars.drop("product_id", "window").columns)
 
 
+def bar_parts(ticks: DataFrame, width: timedelta = clock.MINUTE, apart: Sequence[str] = ()) -> DataFrame:
+    """A `BAR_PART` for each product and period of the ticks, and for each value of the columns to keep `apart`."""
+    start, placed = clock.floor_time("time", width), F.struct(*EVENT_ORDER)
+    bounds = [start.alias("start_time"), clock.shift(start, width).alias("end_time")]
+    return ticks.groupBy("product_id", *bounds, *apart).agg(
+        F.min(placed).alias("first"),
+        F.min("price").alias("low"),
+        F.max("price").alias("high"),
+        F.max(placed).alias("last"),
+        F.count("*").alias("ticks"),
+    )
+
+
+def merge_parts(parts: DataFrame, extra: Sequence[Column] = ()) -> DataFrame:
+    """The bars that rows of `BAR_PART` add up to, with any `extra` aggregates."""
+    return parts.groupBy(*BAR_KEY, "end_time").agg(
+        F.min("first")["price"].alias("open"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+        F.max("last")["price"].alias("close"),
+        *extra,
+    )
+
+
 def rebuild_bars(ticks: DataFrame, missed: DataFrame, width: timedelta = clock.MINUTE) -> DataFrame:
     """Just the bars that the `missed` ticks belong to, built from all ticks, with the number missed."""
     start = clock.floor_time("time", width).alias("start_time")
@@ -143,23 +171,14 @@ def roll_up(bars: DataFrame, periods: Sequence[int] = CHART_PERIODS) -> DataFram
 
 
 def fill_gaps(bars: DataFrame, step: timedelta = clock.MINUTE) -> DataFrame:
-    """The bars with a finite close, and a flat `filled` bar at the last close for every step between them.
-
-    A gap is first cut into pieces, which are spread over the cluster, so that its length is no limit.
-    """
+    """The bars with a finite close, and a flat `filled` bar at the last close for every step between them."""
     kept = bars.where(is_finite("close")).select(*BAR_KEY, *PRICES)
     followed = Series.by_day(kept, ["product_id"], "start_time").rolling(
         lambda window: {"next_start": F.lead("start_time").over(window)}, after=1
     )
     missing = floor_div(clock.micros_between("start_time", "next_start") - 1, clock.micros(step))
-    pieces = (
-        followed.rows.withColumn("missing", F.coalesce(missing, F.lit(0)))
-        .withColumn("piece", F.explode(F.sequence(F.lit(0), "missing", F.lit(_FILLERS_PER_PIECE))))
-        .repartition(shuffle_partitions(bars.sparkSession), *BAR_KEY, "piece")
-    )
-    steps = F.sequence("piece", F.least("missing", F.col("piece") + _FILLERS_PER_PIECE - 1))
     filled = F.col("steps") > 0
-    return pieces.withColumn("steps", F.explode(steps)).select(
+    return repeat_steps(followed.rows, BAR_KEY, F.zeroifnull(missing)).select(
         "product_id",
         clock.shift("start_time", F.col("steps") * clock.micros(step)).alias("start_time"),
         *[F.when(filled, F.col("close")).otherwise(F.col(price)).alias(price) for price in PRICES],

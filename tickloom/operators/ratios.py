@@ -20,7 +20,6 @@ from tickloom.schemas import BAR_KEY, RATIO_KEY
 # How many closes are averaged in each leg of a ratio.
 BARS_PER_MEAN = 3
 
-_BATCHES_PER_BLOCK = 1024
 # In this order a greater struct is a newer bar, or a newer revision of the same bar.
 _REVISION = ("start_time", "batch_id", "end_time", "close")
 
@@ -39,7 +38,9 @@ class Pair(NamedTuple):
 
     def as_table(self, spark: SparkSession) -> DataFrame:
         """A table of pairs that holds just this one."""
-        return spark.range(1).select(*[F.lit(value).alias(name) for name, value in self._asdict().items()])
+        # As plain constants the legs would be folded into filters, leaving joins without a condition.
+        fields = F.struct(*[F.lit(value).alias(name) for name, value in self._asdict().items()])
+        return spark.range(0, 1, numPartitions=1).select(F.inline(F.array(fields)))
 
 
 # The pair that the application tracks unless it is given another.
@@ -86,8 +87,14 @@ def trailing_means(bars: DataFrame, count: int = BARS_PER_MEAN) -> DataFrame:
 
 def latest_ratios(bars: DataFrame, pairs: DataFrame, count: int = BARS_PER_MEAN) -> DataFrame:
     """The present ratio of each pair whose legs have enough bars, however far apart their newest bars are."""
-    return join_legs(pairs, latest_means(bars, count)).select(
+    return divide_means(latest_means(bars, count), pairs)
+
+
+def divide_means(means: DataFrame, pairs: DataFrame, *shared: str) -> DataFrame:
+    """The ratio of each pair's two `mean`s that agree in the `shared` columns, with the `time` of either."""
+    return join_legs(pairs, means, *shared).select(
         "pair_id",
+        *shared,
         F.col("numerator_time").alias("time"),
         "denominator_time",
         F.try_divide("numerator_mean", "denominator_mean").alias("ratio"),
@@ -99,25 +106,33 @@ def ratio_series(bars: DataFrame, pairs: DataFrame, count: int = BARS_PER_MEAN)
     closes = only_products(bars.select(*BAR_KEY, "end_time", "close"), pair_legs(pairs))
     means = trailing_means(closes, count).dropna(subset="mean_close")
     means = means.select("product_id", F.col("end_time").alias("time"), F.col("mean_close").alias("mean"))
-    return _divide_as_of(means, pairs, "time").select(
-        "pair_id", "time", F.col("quote.time").alias("denominator_time"), "ratio"
+    both_legs = F.posexplode(F.array("denominator", "numerator")).alias("leg", "product_id")
+    legs = pairs.select("pair_id", both_legs).join(scratch.materialize(means, "means"), "product_id").drop("product_id")
+    is_numerator = F.col("leg") == 1
+    quote = F.when(~is_numerator, F.struct("time", "mean"))
+    quoted = Series.by_day(legs, ["pair_id"], "time", "leg").running(maxima={"quote": quote}).rows
+    return quoted.where(is_numerator & F.col("quote").isNotNull()).select(
+        "pair_id", "time", F.col("quote.time").alias("denominator_time"), _over_quote()
     )
 
 
 def ratios_as_known(bar_log: DataFrame, pairs: DataFrame, count: int = BARS_PER_MEAN) -> DataFrame:
     """The ratio that a poll would have found after each batch that wrote a bar of the numerator."""
-    means = means_as_known(only_products(bar_log, pair_legs(pairs)), count)
-    return _divide_as_of(means, pairs, "batch_id").select("pair_id", "batch_id", "time", "ratio")
+    means = scratch.materialize(means_as_known(only_products(bar_log, pair_legs(pairs)), count), "means")
+    numerators = pairs.join(means.withColumnRenamed("product_id", "numerator"), "numerator").drop("numerator")
+    denominators = means.withColumnRenamed("product_id", "denominator").join(pairs, "denominator", "left_semi")
+    quoted = asof_join(numerators, denominators, "denominator", "batch_id").where(F.col("quote").isNotNull())
+    return quoted.select("pair_id", "batch_id", "time", _over_quote())
 
 
 def means_as_known(bar_log: DataFrame, count: int = BARS_PER_MEAN) -> DataFrame:
     """What `latest_means` gave for a product after each batch that wrote to it, from one pass over the log.
 
-    The log is replayed in blocks of batches. A block starts from the newest bars of all blocks before it,
-    which come from the same replay over just the newest bars of each block.
+    The log is replayed in blocks of equal volume, which divide even one product's single batch. A block starts
+    from the newest bars of all blocks before it, which come from the same replay over the newest bars of each.
     """
     revisions = distinct_revisions(bar_log.select("product_id", *_REVISION), BAR_KEY)
-    history = Series.by_counter(revisions, ["product_id"], ["batch_id", "start_time"], _BATCHES_PER_BLOCK)
+    history = Series.by_volume(revisions, ["product_id"], ["batch_id", "start_time"])
 
     newest_first = Window.partitionBy("product_id", BLOCK).orderBy(F.desc("start_time"))
     leaders = history.blocked.withColumn("age", F.dense_rank().over(newest_first)).where(F.col("age") <= count)
@@ -162,13 +177,8 @@ def compact_ratios(ratio_log: DataFrame) -> DataFrame:
     return latest_revisions(distinct_revisions(ratio_log, RATIO_KEY), RATIO_KEY, extra=polls).drop("batch_id")
 
 
-def _divide_as_of(means: DataFrame, pairs: DataFrame, at: str) -> DataFrame:
-    """Each pair's numerator means with the denominator's last one, as `quote`, and their `ratio`."""
-    means = scratch.materialize(means, "means")
-    numerators = pairs.join(means.withColumnRenamed("product_id", "numerator"), "numerator").drop("numerator")
-    denominators = means.withColumnRenamed("product_id", "denominator").join(pairs, "denominator", "left_semi")
-    matched = asof_join(numerators, denominators, "denominator", at).where(F.col("quote").isNotNull())
-    return matched.withColumn("ratio", F.try_divide("mean", "quote.mean"))
+def _over_quote() -> Column:
+    return F.try_divide("mean", "quote.mean").alias("ratio")
 
 
 def _track_newest(revisions: DataFrame, window: WindowSpec, count: int) -> DataFrame:

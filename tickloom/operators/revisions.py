@@ -30,3 +30,10 @@ def newest_per_product(rows: DataFrame, time: str, count: int) -> DataFrame:
     """
     newest_first = Window.partitionBy("product_id").orderBy(F.desc(time))
     return rows.withColumn("recency", F.row_number().over(newest_first)).where(F.col("recency") <= count)
+
+
+def newest_revisions(log: DataFrame, time: str, count: int) -> DataFrame:
+    """The current revision of each product's `count` newest rows. Older ones are dropped before the shuffle."""
+    age = F.dense_rank().over(Window.partitionBy("product_id").orderBy(F.desc(time)))
+    newest = log.withColumn("_age", age).where(F.col("_age") <= count).drop("_age")
+    return latest_revisions(newest, ["product_id", time]).drop("batch_id")

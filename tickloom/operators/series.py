@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from tickloom import scratch
 from tickloom.functions.clock import utc_date
 from tickloom.functions.numbers import floor_div
+from tickloom.session import shuffle_partitions
 
 BLOCK = "_block"
 _LENT = "_lent"
+_STEPS_PER_PIECE = 10_000
 
 
 @dataclass(frozen=True)
@@ -34,9 +36,9 @@ class Series:
     tasks: int | None = None
 
     @classmethod
-    def by_day(cls, rows: DataFrame, keys: Sequence[str], time: str) -> "Series":
+    def by_day(cls, rows: DataFrame, keys: Sequence[str], time: str, *tie_breakers: str) -> "Series":
         """For bars and ratios, which come once a minute: a block is one UTC day."""
-        return cls(rows.withColumn(BLOCK, utc_date(time)), keys, [time])
+        return cls(rows.withColumn(BLOCK, utc_date(time)), keys, [time, *tie_breakers])
 
     @classmethod
     def by_counter(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], width: int) -> "Series":
@@ -121,3 +123,17 @@ class Series:
         enters_block = F.lag(BLOCK).over(across_blocks) != F.col(BLOCK)
         entries = edges.select(BLOCK, passed.alias("passed"), enters_block.alias("enters")).where("enters")
         return entries.select(BLOCK, F.inline("passed"))
+
+
+def repeat_steps(rows: DataFrame, keys: Sequence[str], last: Column) -> DataFrame:
+    """Every row once for each number of `steps` from 0 to `last`. `keys` tell the rows apart.
+
+    A long run is first cut into pieces, which are spread over the cluster, so that its length is no limit.
+    """
+    pieces = (
+        rows.withColumn("_last", last)
+        .withColumn("_piece", F.explode(F.sequence(F.lit(0), "_last", F.lit(_STEPS_PER_PIECE))))
+        .repartition(shuffle_partitions(rows.sparkSession), *keys, "_piece")
+    )
+    steps = F.sequence("_piece", F.least("_last", F.col("_piece") + _STEPS_PER_PIECE - 1))
+    return pieces.withColumn("steps", F.explode(steps)).drop("_last", "_piece")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import charts
+from tickloom.operators.revisions import newest_revisions
 from tickloom.sources.inputs import read_bars, read_ratios, read_table, stream_table
 from tickloom.sources.workspace import Workspace
 from tickloom.streaming import views
@@ -11,7 +12,7 @@ from tickloom.streaming.runtime import Run
 
 def ratio_chart_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick the 36 newest points of every pair from the ratio store."""
-    return charts.ratio_chart(read_ratios(spark, data_dir))
+    return charts.ratio_chart(newest_revisions(read_table(spark, data_dir, "ratio_log"), "time", charts.CHART_POINTS))
 
 
 def ratio_chart_downsample(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,13 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
 from tickloom.functions import wire
 from tickloom.functions.clock import utc_date
 from tickloom.maintenance import ARCHIVED_TICK, archive_new_ticks
-from tickloom.operators import messages
+from tickloom.operators import ledger, messages
 from tickloom.operators.ticks import only_products, valid_ticks
-from tickloom.schemas import BINARY, LONG, TICK, record
+from tickloom.schemas import INPUT_TABLES, TICK
 from tickloom.sources.inputs import read_table, stream_table
 from tickloom.sources.workspace import Workspace
 from tickloom.streaming.bridge import BRIDGED_MESSAGE, bridge_frames
@@ -56,12 +57,22 @@ def subscribed_ticks(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def tick_replay_publish(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Publish the archive's valid ticks as topic messages, for running the streaming jobs over history.
 
-    A topic only grows, so a second run into the same one publishes every tick again.
+    The topic is the table `feed_messages` of the output folder, which those jobs can take as their data folder.
+    It only grows, so a second run into the same one publishes every tick again.
     """
-    topic = Workspace(spark, out_dir).topic("topic", record(arrival_id=LONG, value=BINARY))
-    topic.publish(messages.encode_ticks(valid_ticks(read_table(spark, data_dir, "ticks", spread=True))))
+    topic = Workspace(spark, out_dir).topic("feed_messages.parquet", INPUT_TABLES["feed_messages"])
+    ticks = valid_ticks(read_table(spark, data_dir, "ticks", spread=True))
+    topic.publish(messages.encode_ticks(ticks).withColumnRenamed("arrival_id", "msg_offset"))
     shown = ("product_id", "sequence", "time", "price", "side", "last_size")
-    return messages.decode_ticks(topic.read(), shown).drop("is_object")
+    return messages.decode_ticks(topic.read(), shown).select(F.col("msg_offset").alias("arrival_id"), "value", *shown)
+
+
+def exact_trade_ledger(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, price_type: FractionalType = ledger.EXACT
+) -> DataFrame:
+    """Book each of the topic's trades once, in exact decimals, and total every product's days from that ledger."""
+    trades = ledger.book_trades(_topic_messages(spark, data_dir), price_type)
+    return ledger.close_days(Workspace(spark, out_dir).save("ledger", trades))
 
 
 def tick_archive_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import comovement, currencies, divergence
+from tickloom.operators import backtest, comovement, currencies, divergence
 from tickloom.operators.ticks import positive_ticks
 from tickloom.sources.inputs import read_bars, read_ratios, read_table
 
@@ -17,6 +17,11 @@ def ratio_divergence_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return divergence.episodes(read_ratios(spark, data_dir))
 
 
+def pair_trade_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each pair's daily and total profit from betting, without hindsight, that its ratio swings back."""
+    return backtest.daily_profits(read_bars(spark, data_dir), read_table(spark, data_dir, "product_pairs"))
+
+
 def pair_rolling_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlate each pair's legs over a moving window of 36 returns, to show when their link weakens."""
     return comovement.rolling_correlations(read_bars(spark, data_dir), read_table(spark, data_dir, "product_pairs"))

@@ -95,3 +95,29 @@ SELECT base_currency, time::DATE AS trade_date, count(*) AS trades, count(*) - c
        coalesce(sum(price * last_size * rate), 0) AS turnover_usd
 FROM priced GROUP BY ALL
 """
+
+BACKTEST_PROFITS = f"""
+WITH {RETURNS},
+ratios AS (
+    SELECT pair_id, n.start_time, n.close / lag(n.close) OVER pair - d.close / lag(d.close) OVER pair AS gain,
+           CASE WHEN count(*) OVER three = 3 THEN avg(n.close) OVER three / avg(d.close) OVER three END AS ratio
+    FROM product_pairs JOIN closes n ON n.product_id = numerator
+    JOIN closes d ON d.product_id = denominator AND d.start_time = n.start_time
+    WINDOW pair AS (PARTITION BY pair_id ORDER BY n.start_time), three AS (pair ROWS 2 PRECEDING)
+),
+scores AS (
+    SELECT *, avg(ratio) OVER earlier AS level, stddev_samp(ratio) OVER earlier AS deviation,
+           CASE WHEN count(ratio) OVER earlier = 36 AND deviation >= 1e-9 * level
+                THEN (ratio - level) / deviation END AS z
+    FROM ratios WINDOW earlier AS (PARTITION BY pair_id ORDER BY start_time ROWS BETWEEN 36 PRECEDING AND 1 PRECEDING)
+),
+positions AS (
+    SELECT *, last_value(CASE WHEN z > 2 THEN -1 WHEN z < -2 THEN 1 WHEN abs(z) < 0.5 THEN 0 END IGNORE NULLS) OVER (
+        PARTITION BY pair_id ORDER BY start_time ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) AS held
+    FROM scores
+),
+days AS (
+    SELECT pair_id, start_time::DATE AS trade_date, coalesce(sum(held * gain), 0) AS profit FROM positions GROUP BY ALL
+)
+SELECT *, sum(profit) OVER (PARTITION BY pair_id ORDER BY trade_date) AS total_profit FROM days
+"""

@@ -64,3 +64,24 @@ SELECT product_id, time, last(ratio ORDER BY batch_id) AS ratio, min(batch_id) A
        max(batch_id) AS last_batch_id, count(DISTINCT batch_id) AS polls
 FROM stored_ratios GROUP BY ALL
 """
+
+DATABASE_RATIO_CHART = f"""
+WITH {STORE}, {RATIO_STORE},
+newest AS (
+    SELECT * FROM bars QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY end_time DESC, start_time DESC) <= 3
+),
+means AS (
+    SELECT product_id, max(end_time) AS time, avg({finite('close')}) AS mean
+    FROM newest GROUP BY ALL HAVING count(*) = 3
+),
+polled AS (
+    SELECT 'BTC-ETH' AS product_id, n.time, n.mean / nullif(d.mean, 0) AS ratio
+    FROM means n JOIN means d ON n.product_id = 'BTC-USD' AND d.product_id = 'ETH-USD'
+),
+charted AS (
+    SELECT * FROM polled
+    UNION ALL SELECT * FROM points WHERE product_id = 'BTC-ETH' AND time NOT IN (SELECT time FROM polled)
+)
+SELECT product_id, time, {finite('ratio')} AS ratio, row_number() OVER (ORDER BY time DESC)::INT AS recency
+FROM charted QUALIFY recency <= 36
+"""

@@ -11,9 +11,12 @@ from tickloom.operators.ratios import DEFAULT_PAIR
 from tickloom.schemas import BAR_KEY, BAR_REVISION, PRICES
 from tickloom.sources.inputs import read_table, stream_table
 from tickloom.sources.receivers import INBOX, inbox_receiver
+from tickloom.sources.topics import Seekable
 from tickloom.sources.workspace import Workspace
 from tickloom.streaming import bars, monitors, ratios
-from tickloom.streaming.replay import replay_deliveries
+from tickloom.streaming.launch import SplicedBars, go_live
+from tickloom.streaming.polls import RatioPoller
+from tickloom.streaming.replay import RecordedTopic, replay_deliveries
 from tickloom.streaming.runtime import Run
 
 
@@ -34,11 +37,14 @@ def stream_bar_push(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
 
 def stream_bar_revisions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the topic hour by hour, stopping after each, and log how every delivery revised the bars."""
+    """Replay the topic hour by hour, and log how every delivery revised the bars."""
     work = Workspace(spark, out_dir)
     log = work.log("revisions", bars.DELIVERED_REVISION, BAR_KEY, dated_by="start_time")
-    job = functools.partial(bars.log_revisions, log=log, run=Run(work.checkpoint))
-    replay_deliveries(read_table(spark, data_dir, "feed_messages", spread=True), work.path("deliveries"), job)
+    replay_deliveries(
+        read_table(spark, data_dir, "feed_messages", spread=True),
+        work.path("deliveries"),
+        lambda messages, run: bars.log_revisions(messages, log, run),
+    )
     return log.read().select("delivery", *BAR_KEY, *PRICES)
 
 
@@ -50,7 +56,7 @@ def stream_late_tick_quarantine(spark: SparkSession, data_dir: str, out_dir: str
     replay_deliveries(
         read_table(spark, data_dir, "feed_messages", spread=True),
         work.path("deliveries"),
-        lambda messages: bars.quarantine_late_ticks(messages, quarantine, stream_clock, Run(work.checkpoint)),
+        lambda messages, run: bars.quarantine_late_ticks(messages, quarantine, stream_clock, run),
     )
     return quarantine.read().drop("sequence", "batch_id")
 
@@ -63,6 +69,19 @@ def late_tick_bar_repair(spark: SparkSession, data_dir: str, out_dir: str | None
     return work.save("repaired-bars", rebuild_bars(ticks, late_ticks))
 
 
+def live_start_backfill(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, topic: Seekable | None = None
+) -> DataFrame:
+    """Go live at the topic's latest offset, and backfill what it already held into the same bar table.
+
+    Without a topic, the recorded one is taken, as if the job had first been started at the end of its first hour.
+    """
+    work = Workspace(spark, out_dir)
+    table = SplicedBars.in_workspace(work)
+    go_live(topic or RecordedTopic(spark, data_dir), table, Run(work.checkpoint))
+    return table.read()
+
+
 def stream_closed_bars(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write final bars of 1, 5, 15 and 30 minutes, for readers that cannot handle revisions."""
     messages, work, run = _open(spark, data_dir, out_dir)
@@ -80,6 +99,14 @@ def stream_pair_ratio(spark: SparkSession, data_dir: str, out_dir: str | None =
     return current.read()
 
 
+def stream_clocked_ratio_polls(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append every tracked pair's ratio once a minute, from the ticks received by then, also while none arrive."""
+    messages, work, run = _open(spark, data_dir, out_dir)
+    poller = RatioPoller(work, read_table(spark, data_dir, "product_pairs"))
+    poller.run(messages, run)
+    return poller.ratios.read().drop("batch_id")
+
+
 def stream_tick_ratio(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Divide every numerator tick of a tracked pair by the denominator's price, if that is at most a minute old."""
     messages, work, run = _open(spark, data_dir, out_dir)

@@ -115,3 +115,34 @@ SELECT date_trunc('minute', received_at) AS minute_start, count(*) AS messages,
        max(epoch_us(received_at) - epoch_us(time)) FILTER (usable) AS max_delay_micros
 FROM flagged GROUP BY ALL
 """
+
+SPLICED_BARS = f"""
+WITH {TOPIC},
+start AS (SELECT max(msg_offset) AS latest FROM texts GROUP BY date_trunc('hour', received_at)
+          ORDER BY date_trunc('hour', received_at) LIMIT 1)
+SELECT product_id, date_trunc('minute', time) AS start_time, date_trunc('minute', time) + INTERVAL 1 MINUTE AS end_time,
+       {TICK_PRICES},
+       count(*) FILTER (msg_offset > latest) AS live_ticks, count(*) FILTER (msg_offset <= latest) AS retained_ticks
+FROM valid, start GROUP BY ALL
+"""
+
+CLOCKED_RATIOS = f"""
+WITH {TOPIC},
+polls(polled_at) AS (
+    SELECT unnest(generate_series(min(received_at) + INTERVAL 3 MINUTE, max(received_at), INTERVAL 1 MINUTE))
+    FROM texts
+),
+seen AS (
+    SELECT polled_at, product_id, date_trunc('minute', time) AS start_time, last(price ORDER BY {EVENT_ORDER}) AS close
+    FROM polls JOIN valid ON received_at <= polled_at
+    GROUP BY polled_at, product_id, start_time
+    QUALIFY row_number() OVER (PARTITION BY polled_at, product_id ORDER BY start_time DESC) <= 3
+),
+means AS (
+    SELECT polled_at, product_id, max(start_time) + INTERVAL 1 MINUTE AS time, avg(close) AS mean
+    FROM seen GROUP BY ALL HAVING count(*) = 3
+)
+SELECT pair_id, n.polled_at, n.time, n.mean / nullif(d.mean, 0) AS ratio
+FROM product_pairs JOIN means n ON n.product_id = numerator
+JOIN means d ON d.product_id = denominator AND d.polled_at = n.polled_at
+"""

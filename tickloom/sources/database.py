@@ -1,23 +1,25 @@
 """Tables in a relational database, over JDBC. The caller supplies the address and any credentials."""
 
 import uuid
-from collections.abc import Collection, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from dataclasses import dataclass, field, replace
-from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickloom.functions.clock import utc_date
-from tickloom.schemas import BAR_KEY, BAR_REVISION, RATIO_KEY, RATIO_REVISION, STRING
+from tickloom.functions.clock import utc_day
+from tickloom.schemas import BAR_KEY, BAR_REVISION, LONG, RATIO_KEY, RATIO_REVISION, STRING, record
 from tickloom.session import runs_in_one_process
 from tickloom.sources.logs import KeyedTable
 from tickloom.sources.tables import no_rows
 
 SETTINGS_PREFIX = "spark.tickloom.database."
 
+# Spark stores text in a database's unbounded type. Derby cannot compare its own, and gets its widest that it can.
+_DERBY_TEXT = "VARCHAR(32672)"
+
 
 @dataclass(frozen=True)
 class Database:
@@ -94,64 +96,111 @@ class Database:
 
 @dataclass(frozen=True)
 class DatabaseTable:
-    """A table of time series. A further column, `day`, holds the UTC day of the column `dated_by`."""
+    """A table of time series by `product_id`, indexed so that its newest rows are found without a scan.
+
+    The indexes use two further columns: `day`, the `utc_day` of the column `dated_by`, and `product_key`, a hash of
+    the product. The hash keeps index entries short, and tells apart ids that a database would pad to be equal.
+    """
 
     database: Database
     name: str
     schema: StructType
     dated_by: str
-    text_length: int = 1024
 
     def append(self, rows: DataFrame) -> None:
-        texts = ", ".join(f"{f.name} VARCHAR({self.text_length})" for f in self.schema if f.dataType == STRING)
-        dated = rows.select(*self.schema.names, utc_date(self.dated_by).alias("day"))
-        writer = dated.write.format("jdbc").options(**self._options(_quoted(self.name)))
-        writer.save(mode="append", createTableColumnTypes=texts, numPartitions=self.database.connections)
+        self._create_if_missing()
+        self._insert(rows)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        """Insert the rows or replace those of the same key.
+        """Insert the rows or replace those of the same key, which includes the product.
 
         Tasks fill a staging table, which one transaction then merges in. Readers never see half an upsert,
         and a task that is retried after it committed doubles nothing.
         """
         staging = replace(self, name=f"staging_{uuid.uuid4().hex}")
-        source, target = _quoted(staging.name), _quoted(self.name)
-        columns = ", ".join(map(_quoted, [*self.schema.names, "day"]))
-        same_key = " AND ".join(f"{source}.{key} = {target}.{key}" for key in map(_quoted, keys))
-        self.append(rows.limit(0))
-        staging.append(rows.limit(0))
+        source, target = staging._relation, self._relation
+        columns = ", ".join(map(_quoted, [*self.schema.names, "day", "product_key"]))
+        same_key = " AND ".join(f"{source}.{key} = {target}.{key}" for key in map(_quoted, ["product_key", *keys]))
+        self._create_if_missing()
+        staging._insert(rows.limit(0))
         try:
-            staging.append(rows)
+            staging._insert(rows)
             self.database.execute(
-                f"CREATE INDEX {staging.name}_key ON {source} ({', '.join(map(_quoted, keys))})",
+                staging._index("product_key", *(key for key in keys if key != "product_id")),
                 f"DELETE FROM {target} WHERE EXISTS (SELECT 1 FROM {source} WHERE {same_key})",
                 f"INSERT INTO {target} ({columns}) SELECT DISTINCT {columns} FROM {source}",
             )
         finally:
             self.database.execute(f"DROP TABLE {source}")
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        wanted = [day for day in self.days() if days is None or day in days]
-        if not wanted:
+    def read(self) -> DataFrame:
+        if not self.database.has_table(self.name):
             return no_rows(self.database.spark, self.schema)
-        rows = self._load(
-            _quoted(self.name),
-            partitionColumn="day",
-            lowerBound=str(wanted[0]),
-            upperBound=str(wanted[-1]),
-            numPartitions=str(min(len(wanted), self.database.connections)),
-        )
-        if days is not None:
-            rows = rows.where(F.col("day").isin(wanted))
-        return rows.select(*self.schema.names)
-
-    def days(self) -> list[date]:
+        first, last = self._load(f'(SELECT MIN("day") AS a, MAX("day") AS b FROM {self._relation}) bounds').first()
+        bounds = {"lowerBound": first or 0, "upperBound": last or 0, "numPartitions": self.database.connections}
+        return self._load(self._relation, partitionColumn="day", **bounds).select(*self.schema.names)
+
+    def read_recent(self, times: int, since_day: int | None = None) -> DataFrame:
+        time, table = _quoted(self.dated_by), self._relation
+        is_later = "1 = 0" if since_day is None else f'"day" >= {since_day:d}'
+        later = f"SELECT * FROM {table} WHERE {is_later}"
+        newest = f"""
+            SELECT DISTINCT "day", {time} FROM {table} WHERE NOT ({is_later})
+            ORDER BY "day" DESC, {time} DESC FETCH FIRST {times:d} ROWS ONLY"""
+        earlier = f'SELECT t.* FROM ({newest}) n JOIN {table} t ON t."day" = n."day" AND t.{time} = n.{time}'
+        return self._select(f"{later} UNION ALL {earlier}" if times else later, self.schema)
+
+    def newest(self, count: int, *tie_breakers: str) -> DataFrame:
+        """The `count` rows that come last by time and then by the named columns. No others leave the database."""
+        order = ", ".join(f"{_quoted(name)} DESC" for name in ("day", self.dated_by, *tie_breakers))
+        statement = f"SELECT * FROM {self._relation} ORDER BY {order} FETCH FIRST {count:d} ROWS ONLY"
+        return self._select(statement, self.schema)
+
+    def newest_per_product(self, count: int) -> DataFrame:
+        """The rows of each product's `count` newest times, with its number of `stored_rows`, found in the database.
+
+        Not every database has window functions, so the cut-off steps back through the index one time at a time.
+        """
+        time, table = _quoted(self.dated_by), self._relation
+        product = '"product_key", "product_id"'
+        own = 't."product_key" = p."product_key" AND t."product_id" = p."product_id"'
+        products = f"SELECT {product}, COUNT(*) AS total, MAX({time}) AS cutoff FROM {table} GROUP BY {product}"
+        for _ in range(count - 1):
+            previous = f"SELECT MAX(t.{time}) FROM {table} t WHERE {own} AND t.{time} < p.cutoff"
+            products = f"SELECT DISTINCT {product}, total, COALESCE(({previous}), cutoff) AS cutoff FROM ({products}) p"
+        statement = f"""
+            SELECT t.*, CAST(p.total AS BIGINT) AS "stored_rows"
+            FROM ({products}) p LEFT JOIN {table} t ON {own} AND t.{time} >= p.cutoff"""
+        return self._select(statement, record(self.schema, stored_rows=LONG))
+
+    @property
+    def _relation(self) -> str:
+        return _quoted(self.name)
+
+    def _create_if_missing(self) -> None:
+        if not self.database.has_table(self.name):
+            self._insert(no_rows(self.database.spark, self.schema))
+            self.database.execute(self._index("day", self.dated_by), self._index("product_key", self.dated_by))
+
+    def _index(self, *columns: str) -> str:
+        newest_first = ", ".join(f"{_quoted(name)} DESC" for name in columns)
+        return f"CREATE INDEX index_{uuid.uuid4().hex} ON {self._relation} ({newest_first})"
+
+    def _insert(self, rows: DataFrame) -> None:
+        indexed = [utc_day(self.dated_by).alias("day"), F.xxhash64("product_id").alias("product_key")]
+        writer = rows.select(*self.schema.names, *indexed).write.format("jdbc").options(**self._options(self._relation))
+        if self.database.url.startswith("jdbc:derby:"):
+            texts = [f"{column.name} {_DERBY_TEXT}" for column in self.schema if column.dataType == STRING]
+            writer = writer.option("createTableColumnTypes", ", ".join(texts))
+        writer.save(mode="append", numPartitions=self.database.connections)
+
+    def _select(self, statement: str, schema: StructType) -> DataFrame:
         if not self.database.has_table(self.name):
-            return []
-        days = self._load(f'(SELECT DISTINCT "day" FROM {_quoted(self.name)}) stored_days')
-        return sorted(row.day for row in days.collect())
+            return no_rows(self.database.spark, schema)
+        # A filter from above must not reach under a limit in the statement, as some databases would let it.
+        return self._load(f"({statement}) selected", pushDownPredicate="false").select(*schema.names)
 
-    def _load(self, relation: str, **options: str) -> DataFrame:
+    def _load(self, relation: str, **options: str | int) -> DataFrame:
         return self.database.spark.read.format("jdbc").options(**self._options(relation), **options).load()
 
     def _options(self, relation: str) -> dict[str, str]:

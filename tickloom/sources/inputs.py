@@ -2,33 +2,36 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom import folders
 from tickloom.operators.bars import current_bars
-from tickloom.operators.ratios import current_ratios
+from tickloom.operators.ratios import BARS_PER_MEAN, current_ratios
+from tickloom.operators.revisions import newest_revisions
 from tickloom.schemas import INPUT_TABLES
+from tickloom.session import runs_in_one_process
 
-# Parquet is read in parallel only by row group, and one usually holds this much.
-_ROW_GROUP_BYTES = 128 * 2**20
-# About the least compressed JSON that is worth a task of its own.
-_LEAST_TASK_BYTES = 192 * 2**10
+# The tasks among which messages are dealt before decoding. With 0 they stay where they were read.
+SPREAD_SETTING = "spark.tickloom.spreadTasks"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, spread: bool = False) -> DataFrame:
     """An input table with its declared schema.
 
     Ask for `spread` before work that costs far more per row than a shuffle, as reading or writing JSON does.
-    A table with too few row groups to occupy the cores is then dealt out among them.
+    The rows are then dealt among `spark.tickloom.spreadTasks` tasks: by default one per core on a single machine,
+    and none on a cluster, whose tables have files enough.
     """
-    path = f"{data_dir}/{name}.parquet"
-    rows = spark.read.schema(INPUT_TABLES[name]).parquet(path)
-    return _spread(rows, path) if spread else rows
+    rows = spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return _spread(rows) if spread else rows
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of messages as a spread stream: all that it holds now as one backlog, then any files added."""
     # A file stream refuses the path of a single file, but accepts a pattern that matches one.
-    rows = spark.readStream.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
-    return _spread(rows, f"{data_dir}/{name}.parquet")
+    return _spread(spark.readStream.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{{{name}.parquet}}"))
+
+
+def read_newest_bars(spark: SparkSession, data_dir: str, count: int = BARS_PER_MEAN) -> DataFrame:
+    """The current revision of each product's newest bars in `bar_log`."""
+    return newest_revisions(read_table(spark, data_dir, "bar_log"), "start_time", count)
 
 
 def read_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,8 +44,8 @@ def read_ratios(spark: SparkSession, data_dir: str) -> DataFrame:
     return current_ratios(read_table(spark, data_dir, "ratio_log"))
 
 
-def _spread(rows: DataFrame, path: str) -> DataFrame:
+def _spread(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
-    size = folders.size(spark, path)
-    tasks = min(spark.sparkContext.defaultParallelism, size // _LEAST_TASK_BYTES + 1)
-    return rows.repartition(tasks) if tasks > size // _ROW_GROUP_BYTES + 1 else rows
+    default = spark.sparkContext.defaultParallelism if runs_in_one_process(spark) else 0
+    tasks = int(spark.conf.get(SPREAD_SETTING, str(default)))
+    return rows.repartition(tasks) if tasks else rows

@@ -4,13 +4,13 @@ A streaming job repeats its last batch after a failure, and a task may be retrie
 Batch numbers restart with a new checkpoint, so each of these tables belongs to one checkpoint.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickloom import folders
 from tickloom.operators.revisions import distinct_revisions, latest_revisions
 from tickloom.sources.tables import Table
 
@@ -26,9 +26,10 @@ class BatchLog:
         """Add one batch."""
         self.table.append(stamp_batch(rows, batch_id))
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The rows of all batches, or those dated on the given UTC days, each once."""
-        return distinct_revisions(self.table.read(days), self.keys)
+    def read(self, since_day: int | None = None) -> DataFrame:
+        """The rows of all batches, or those dated from a `utc_day` on, each once."""
+        rows = self.table.read() if since_day is None else self.table.read_recent(0, since_day)
+        return distinct_revisions(rows, self.keys)
 
 
 @dataclass(frozen=True)
@@ -41,16 +42,41 @@ class KeyedTable:
     table: Table
     keys: Sequence[str]
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Insert the rows or replace those of the same key, as the given batch or else as the next one."""
-        if batch_id is None:
-            last = self.table.read().agg(F.max("batch_id")).first()[0]
-            batch_id = 0 if last is None else last + 1
+    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+        """Insert the rows or replace those of the same key, as the given batch."""
         self.table.append(stamp_batch(rows, batch_id))
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """The current row of every key, or of those dated on the given UTC days."""
-        return latest_revisions(self.table.read(days), self.keys).drop("batch_id")
+    def next_batch(self) -> int:
+        """A batch number above all in the table. This scans it; regular writers use a `BatchCounter`."""
+        last = self.table.read().agg(F.max("batch_id")).first()[0]
+        return 0 if last is None else last + 1
+
+    def read(self) -> DataFrame:
+        """The current row of every key."""
+        return self._current(self.table.read())
+
+    def read_recent(self, times: int, since_day: int | None = None) -> DataFrame:
+        """The current rows among those that `Table.read_recent` gives."""
+        return self._current(self.table.read_recent(times, since_day))
+
+    def _current(self, revisions: DataFrame) -> DataFrame:
+        return latest_revisions(revisions, self.keys).drop("batch_id")
+
+
+@dataclass(frozen=True)
+class BatchCounter:
+    """Numbers the writes to a table that no stream numbers, by keeping the last number in a small file."""
+
+    spark: SparkSession
+    path: str
+    table: KeyedTable
+
+    def advance(self) -> int:
+        """Take the next number. The table is asked only if the file is missing or was left half written."""
+        saved = folders.read_text(self.spark, self.path)
+        number = int(saved) + 1 if saved.endswith("\n") else self.table.next_batch()
+        folders.write_text(self.spark, self.path, f"{number}\n")
+        return number
 
 
 def stamp_batch(rows: DataFrame, batch_id: int) -> DataFrame:

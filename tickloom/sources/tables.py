@@ -3,12 +3,13 @@
 Neither overwrites a file, so a job that stops halfway leaves all earlier data readable.
 """
 
+import bisect
 import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from datetime import date
 from typing import Protocol
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -24,11 +25,14 @@ class Table(Protocol):
     def append(self, rows: DataFrame) -> None:
         """Add the rows, creating the table if it is missing."""
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
-        """All rows, or in a dated table those of the given UTC days. A missing table has none."""
+    def read(self) -> DataFrame:
+        """All rows. A missing table has none."""
+
+    def read_recent(self, times: int, since_day: int | None = None) -> DataFrame:
+        """Of a dated table, the rows from a `utc_day` on, and at least those of the newest `times` before it.
 
-    def days(self) -> list[date]:
-        """The UTC days for which a dated table has rows, oldest first."""
+        Without a day, at least those of the newest times of all. The cost does not grow with the table's history.
+        """
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -57,9 +61,10 @@ class ParquetTable:
             rows = rows.hint("rebalance", "day")
         rows.write.mode("append").partitionBy("day").parquet(self.path)
 
-    def read(self, days: Collection[date] | None = None) -> DataFrame:
+    def read(self, days: Collection[int] | None = None) -> DataFrame:
+        """All rows, or in a dated table those of the given `days`."""
         if days is not None:
-            paths = [f"{self.path}/day={day}" for day in self.days() if day in days]
+            paths = [path for day, path in self._day_folders().items() if day in days]
         else:
             paths = [self.path] if folders.exists(self.spark, self.path) else []
         if not paths:
@@ -68,9 +73,19 @@ class ParquetTable:
         reader = self.spark.read.schema(stored).option("basePath", self.path)
         return reader.parquet(*paths).select(*self.schema.names)
 
-    def days(self) -> list[date]:
-        names = folders.children(self.spark, self.path)
-        return [date.fromisoformat(name.removeprefix("day=")) for name in names if name.startswith("day=")]
+    def read_recent(self, times: int, since_day: int | None = None) -> DataFrame:
+        days = self.days()
+        earlier = len(days) if since_day is None else bisect.bisect_left(days, since_day)
+        # Every day in the table has at least one time.
+        return self.read(days[max(0, earlier - times) :])
+
+    def days(self) -> list[int]:
+        """The UTC days, counted from 1970-01-01, for which a dated table has rows, oldest first."""
+        return sorted(self._day_folders())
+
+    def _day_folders(self) -> dict[int, str]:
+        names = [name for name in folders.children(self.spark, self.path) if name.startswith("day=")]
+        return {int(np.datetime64(name.removeprefix("day=")).astype(int)): f"{self.path}/{name}" for name in names}
 
 
 class Snapshot:

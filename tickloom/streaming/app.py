@@ -1,19 +1,17 @@
 """The market application: one start feeds the live push, the bar tables and the ratio table."""
 
-import bisect
 import functools
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from tickloom.functions.clock import utc_date
+from tickloom.functions.clock import MINUTE, utc_day
 from tickloom.maintenance import poll_ratio
 from tickloom.operators.ratios import BARS_PER_MEAN, DEFAULT_PAIR, Pair, as_stored_ratios, ratio_series
-from tickloom.sources.logs import KeyedTable
+from tickloom.sources.logs import BatchCounter, KeyedTable
 from tickloom.sources.receivers import Receiver
 from tickloom.streaming.bars import DEFAULT_TIMING, Timing, bar_changes, push_bars, route_bars
 from tickloom.streaming.runtime import Run, cached, supervise
@@ -32,15 +30,16 @@ class Outputs:
 class Settings:
     """Which products are pushed, which pair is tracked, and at what pace.
 
-    By default each write of bars is followed by one ratio, from the newest bars of either leg. With
-    `ratio_per_bar`, every numerator bar gets its ratio against the denominator of its time, and late ticks
-    revise it; the ratio chart then has no hole after the application worked off a backlog.
+    By default a poll stores one ratio, from the newest bars of either leg: at intervals of `poll_every` when live,
+    and else after each write of bars. With `ratio_per_bar`, every numerator bar instead gets its ratio against the
+    denominator of its time, and late ticks revise it; the ratio chart then has no hole after a backlog.
     """
 
     charted: Sequence[str] = (DEFAULT_PAIR.numerator,)
     pair: Pair = DEFAULT_PAIR
     bars_per_mean: int = BARS_PER_MEAN
     timing: Timing = DEFAULT_TIMING
+    poll_every: timedelta = MINUTE
     ratio_per_bar: bool = False
 
 
@@ -50,53 +49,47 @@ DEFAULT_SETTINGS = Settings()
 def run_market_app(messages: DataFrame, outputs: Outputs, run: Run, settings: Settings = DEFAULT_SETTINGS) -> None:
     """Run until the backlog is done or, when live, until stopped. If an output fails, all stop and this raises.
 
-    Pushing and storing are separate queries, so that a slow store never holds up the chart.
+    Pushing and storing are separate queries, so that a slow store never holds up the chart. When live, polling the
+    ratio is a third, so that it goes on while the topic is silent.
     """
     unstored = set(settings.pair.legs) - set(outputs.bar_tables)
     if unstored:
         raise ValueError(f"the ratio needs bar tables for {sorted(unstored)}")
-    supervise(
-        [
-            lambda: push_bars(messages, settings.charted, outputs.receiver, run.part("push"), settings.timing),
-            lambda: _store_bars_and_ratios(messages, outputs, run.part("store"), settings),
-        ]
-    )
+    spark, timing = messages.sparkSession, settings.timing
+    polls = BatchCounter(spark, run.part("last-poll").checkpoint, outputs.ratios)
 
+    def poll() -> None:
+        poll_ratio(_stored_legs(outputs, settings), polls, settings.pair, settings.bars_per_mean)
 
-def _store_bars_and_ratios(messages: DataFrame, outputs: Outputs, run: Run, settings: Settings) -> StreamingQuery:
     def store(changed: DataFrame, batch_id: int) -> None:
         with cached(changed) as bars:
             route_bars(bars, batch_id, outputs.bar_tables)
             if settings.ratio_per_bar:
                 _revise_ratios(bars, batch_id, outputs, settings)
-            else:
-                newest = _stored_legs(outputs, settings, since=date.max)
-                poll_ratio(newest, outputs.ratios, settings.pair, settings.bars_per_mean, batch_id)
+            elif not run.live:
+                poll()
 
-    changes = bar_changes(messages, settings.timing, list(outputs.bar_tables))
-    return run.each_batch(changes, store, settings.timing.store_every)
+    changes = bar_changes(messages, timing, list(outputs.bar_tables))
+    starters = [
+        lambda: push_bars(messages, settings.charted, outputs.receiver, run.part("push"), timing),
+        lambda: run.part("store").each_batch(changes, store, timing.store_every),
+    ]
+    if run.live and not settings.ratio_per_bar:
+        starters.append(lambda: run.part("poll").repeat(spark, poll, settings.poll_every))
+    supervise(starters)
 
 
 def _revise_ratios(changed: DataFrame, batch_id: int, outputs: Outputs, settings: Settings) -> None:
     """Store the ratios from the earliest changed bar on. Earlier ones cannot have changed."""
-    day, first_end = changed.agg(utc_date(F.min("start_time")), F.unix_micros(F.min("end_time"))).first()
+    day, first_end = changed.agg(utc_day(F.min("start_time")), F.unix_micros(F.min("end_time"))).first()
     if day is None:
         return
-    bars = _stored_legs(outputs, settings, since=day)
+    bars = _stored_legs(outputs, settings, day)
     series = ratio_series(bars, settings.pair.as_table(bars.sparkSession), settings.bars_per_mean)
     outputs.ratios.upsert(as_stored_ratios(series.where(F.unix_micros("time") >= first_end)), batch_id)
 
 
-def _stored_legs(outputs: Outputs, settings: Settings, since: date) -> DataFrame:
-    """Both legs' stored bars from a day on, and enough before it for one mean, however long the history is.
-
-    Every day in a table has at least one bar, so as many earlier days as a mean has bars are always enough.
-    """
-
-    def recent_bars(product: str) -> DataFrame:
-        bars = outputs.bar_tables[product]
-        days = bars.table.days()
-        first = max(0, bisect.bisect_left(days, since) - settings.bars_per_mean)
-        return bars.read(days[first:])
-
-    return functools.reduce(DataFrame.unionByName, map(recent_bars, dict.fromkeys(settings.pair.legs)))
+def _stored_legs(outputs: Outputs, settings: Settings, since_day: int | None = None) -> DataFrame:
+    """Both legs' stored bars from a day on, if one is given, and enough earlier ones for one mean."""
+    tables = [outputs.bar_tables[product] for product in dict.fromkeys(settings.pair.legs)]
+    return functools.reduce(DataFrame.union, [table.read_recent(settings.bars_per_mean, since_day) for table in tables])

@@ -33,13 +33,28 @@ class Timing:
     lateness: timedelta = timedelta(minutes=5)
     store_every: timedelta = clock.MINUTE
 
+    @property
+    def head_start(self) -> timedelta:
+        """A whole number of bars that takes the earliest readable time, in the year -9999, past 1970."""
+        return self.width * (12_000 * 366 * clock.DAY // self.width)
+
 
 DEFAULT_TIMING = Timing()
 
 
 def with_lateness(ticks: DataFrame, timing: Timing) -> DataFrame:
-    """Let windows over these ticks close once the newest event time is `timing.lateness` past their end."""
-    return ticks.withWatermark("time", clock.duration_text(timing.lateness))
+    """Let windows over these ticks close once the newest event time is `timing.lateness` past their end.
+
+    Spark's watermark starts at 1970 and would drop all that is older. So `time` is moved ahead here, and the
+    windows' bounds must be moved back by `with_true_times`.
+    """
+    ahead = ticks.withColumn("time", clock.shift("time", timing.head_start))
+    return ahead.withWatermark("time", clock.duration_text(timing.lateness))
+
+
+def with_true_times(windows: DataFrame, timing: Timing, *bounds: str) -> DataFrame:
+    """Undo, in the named columns, what `with_lateness` added to the time."""
+    return windows.withColumns({name: clock.shift(name, -timing.head_start) for name in bounds})
 
 
 def bar_changes(
@@ -50,7 +65,8 @@ def bar_changes(
 ) -> DataFrame:
     """The bars of all products or the named ones, as a stream that revises a bar while it is open."""
     ticks = decode_valid_ticks(messages) if products is None else decode_ticks_of(messages, products)
-    return build_bars(with_lateness(ticks, timing), timing.width, extra)
+    bars = build_bars(with_lateness(ticks, timing), timing.width, extra)
+    return with_true_times(bars, timing, "start_time", "end_time")
 
 
 def route_bars(bars: DataFrame, batch_id: int, tables: Mapping[str, KeyedTable]) -> None:
@@ -120,7 +136,9 @@ def write_closed_bars(
     if any(period * clock.MINUTE % timing.width for period in periods):
         raise ValueError(f"periods of {periods} minutes are not all multiples of {timing.width}")
     ticks = with_lateness(decode_valid_ticks(messages), timing)
-    assigned = assign_periods(build_bars(ticks, timing.width), periods)
+    assigned = assign_periods(with_true_times(build_bars(ticks, timing.width), timing, "start_time"), periods)
     # Passing the watermark on to the period's end lets one aggregate close periods of different lengths.
-    watermarked = assigned.withMetadata("period_end", ticks.schema["time"].metadata)
-    return run.append_final(merge_periods(watermarked).select(*CLOSED_BAR.names), path, timing.store_every)
+    ahead = assigned.withColumn("period_end", clock.shift("period_end", timing.head_start))
+    merged = merge_periods(ahead.withMetadata("period_end", ticks.schema["time"].metadata))
+    closed = with_true_times(merged, timing, "start_time", "end_time")
+    return run.append_final(closed.select(*CLOSED_BAR.names), path, timing.store_every)

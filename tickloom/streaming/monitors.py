@@ -15,7 +15,7 @@ from tickloom.operators.series import Series
 from tickloom.operators.ticks import is_valid_tick, trade_size
 from tickloom.schemas import BAR_KEY, DOUBLE, LONG, STRING, TIME, record
 from tickloom.sources.logs import BatchLog, KeyedTable
-from tickloom.streaming.bars import DEFAULT_TIMING, Timing, with_lateness
+from tickloom.streaming.bars import DEFAULT_TIMING, Timing, with_lateness, with_true_times
 from tickloom.streaming.runtime import Run
 
 VOLUME = record(product_id=STRING, start_time=TIME, trades=LONG, volume=DOUBLE, batch_id=LONG)
@@ -47,10 +47,11 @@ def log_trade_volume(messages: DataFrame, log: BatchLog, run: Run, timing: Timin
     seen = trades.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
 
     def count(new_trades: DataFrame, batch_id: int) -> None:
-        bars = new_trades.groupBy("product_id", F.col("window.start").alias("start_time"))
+        bars = with_true_times(new_trades, timing, "start_time").groupBy(*BAR_KEY)
         log.append(bars.agg(F.count("*").alias("trades"), F.sum("size").alias("volume")), batch_id)
 
-    return run.each_batch(seen.where("is_new").select("product_id", "window", "size"), count)
+    start = F.col("window.start").alias("start_time")
+    return run.each_batch(seen.where("is_new").select("product_id", start, "size"), count)
 
 
 def trade_volumes(logged: DataFrame) -> DataFrame:
@@ -76,7 +77,7 @@ def raise_move_alerts(
     raised = ranges.where(F.col("high") / F.col("low") > threshold).withColumns(
         {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
     )
-    return run.each_batch(raised, alerts.upsert)
+    return run.each_batch(with_true_times(raised, timing, "window_start", "window_end"), alerts.upsert)
 
 
 def log_activity(messages: DataFrame, log: BatchLog, run: Run, gap: timedelta = SESSION_GAP) -> StreamingQuery:

@@ -15,7 +15,7 @@ from tickloom.operators.revisions import latest_revisions, newest_per_product
 from tickloom.operators.ticks import EVENT_ORDER, only_products
 from tickloom.schemas import BAR_KEY, DOUBLE, LONG, STRING, TIME, record
 from tickloom.sources.logs import KeyedTable, stamp_batch
-from tickloom.sources.tables import Snapshot, Table
+from tickloom.sources.tables import ParquetTable, Snapshot
 from tickloom.streaming.bars import DEFAULT_TIMING, Timing, bar_changes
 from tickloom.streaming.runtime import Run, cached
 
@@ -51,7 +51,7 @@ def track_pair_ratios(
 def track_tick_ratios(
     messages: DataFrame,
     pairs: DataFrame,
-    leg_ticks: Table,
+    leg_ticks: ParquetTable,
     ratios: KeyedTable,
     run: Run,
     max_age: timedelta = clock.MINUTE,
@@ -74,11 +74,11 @@ def track_tick_ratios(
     return run.each_batch(decode_valid_ticks(messages), update)
 
 
-def _ticks_around(leg_ticks: Table, arrived: DataFrame, max_age: timedelta) -> DataFrame | None:
+def _ticks_around(leg_ticks: ParquetTable, arrived: DataFrame, max_age: timedelta) -> DataFrame | None:
     """The stored ticks that may lie within a `slot`, of length `max_age`, of an arrival; None if nothing arrived."""
     slot = clock.floor_time("time", max_age)
     start, end = clock.shift(slot, -max_age), clock.shift(slot, 2 * max_age)
-    reached = arrived.withColumn("day", F.explode(F.sequence(clock.utc_date(start), clock.utc_date(end))))
+    reached = arrived.withColumn("day", F.explode(F.sequence(clock.utc_day(start), clock.utc_day(end))))
     days, earliest = reached.agg(F.collect_set("day"), F.unix_micros(F.min(start))).first()
     if not days:
         return None

@@ -1,44 +1,95 @@
 """Feeding recorded messages to a streaming job in the portions in which they once arrived."""
 
 import uuid
+from collections import deque
 from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickloom import folders
 from tickloom.functions import clock
+from tickloom.sources.inputs import read_table, stream_table
+from tickloom.sources.topics import BEFORE_ALL
+from tickloom.streaming.runtime import Run
+
+_PREFIX = "from="
 
 
 def replay_deliveries(
-    messages: DataFrame, folder: str, start_job: Callable[[DataFrame], StreamingQuery], span: timedelta = clock.HOUR
+    messages: DataFrame,
+    folder: str,
+    start_job: Callable[[DataFrame, Run], StreamingQuery],
+    span: timedelta = clock.HOUR,
 ) -> None:
-    """Run a backlog job once for each `span` of `received_at`, oldest first, resuming it every time.
+    """Give a job one batch for each `span` of `received_at`, oldest first, all in one running query.
 
-    The job's stream has the further column `delivery`, the start of the span. One parallel write sorts all
-    messages into deliveries of any number of files, which then appear in the job's inbox one at a time.
-    Called again on the same folder, it goes on after the last delivery made.
+    The job must handle its batches by `Run.each_batch`. Its stream has the further column `delivery`, the start of
+    the span. One parallel write sorts all messages into deliveries of any number of files. Between two batches the
+    next delivery enters the job's inbox and a finished one leaves it, so listing the inbox never gets dearer.
+    Called again on the same folder, this resumes the job and goes on after the last delivery made.
     """
     spark = messages.sparkSession
-    inbox = f"{folder}/inbox"
+    inbox, finished, checkpoint = (f"{folder}/{name}" for name in ("inbox", "finished", "checkpoint"))
     labelled = messages.withColumn("delivery", clock.floor_time("received_at", span))
     folders.create(spark, inbox)
+    stream = spark.readStream.schema(labelled.schema).option("recursiveFileLookup", "true").parquet(inbox)
 
-    def catch_up() -> None:
-        stream = spark.readStream.schema(labelled.schema).option("recursiveFileLookup", "true").parquet(inbox)
-        start_job(stream).awaitTermination()
-
-    delivered = set(folders.children(spark, inbox))
+    delivered = {*folders.children(spark, inbox), *folders.children(spark, finished)}
     if delivered:
-        catch_up()
+        start_job(stream, Run(checkpoint)).awaitTermination()
     staging = folders.OwnFolder(spark, f"{folder}/staging-{uuid.uuid4().hex}")
+    pending, in_inbox = deque(), deque()
+
+    def deliver_next() -> None:
+        # The batch just handled is not committed yet, and may need its files again.
+        if len(in_inbox) > 1:
+            name, delivery = in_inbox.popleft()
+            delivery.move_to(f"{finished}/{name}")
+        if pending:
+            name = pending.popleft()
+            in_inbox.append((name, staging.hand_over(name, f"{inbox}/{name}")))
+
     try:
-        named = labelled.withColumn("from", clock.utc_text("delivery", "yyyyMMdd-HHmmss"))
-        named.write.partitionBy("from").parquet(staging.path)
-        for name in folders.children(spark, staging.path):
-            if name.startswith("from=") and name not in delivered:
-                staging.hand_over(name, f"{inbox}/{name}")
-                catch_up()
+        labelled.withColumn("from", F.unix_micros("delivery")).write.partitionBy("from").parquet(staging.path)
+        staged = {name for name in folders.children(spark, staging.path) if name.startswith(_PREFIX)}
+        pending.extend(sorted(staged - delivered, key=lambda name: int(name.removeprefix(_PREFIX))))
+        if pending:
+            folders.create(spark, finished)
+            deliver_next()
+            _drain(start_job(stream, Run(checkpoint, live=True, after_batch=deliver_next)))
     finally:
         staging.remove()
+
+
+@dataclass(frozen=True)
+class RecordedTopic:
+    """The table `feed_messages` as a topic that so far holds its first `span`. The rest is yet to arrive."""
+
+    spark: SparkSession
+    data_dir: str
+    span: timedelta = clock.HOUR
+
+    def latest_offset(self) -> int:
+        recorded = read_table(self.spark, self.data_dir, "feed_messages")
+        ends = recorded.groupBy(clock.floor_time("received_at", self.span).alias("span")).agg(F.max("msg_offset"))
+        first = ends.orderBy("span").drop("span").first()
+        return BEFORE_ALL if first is None else first[0]
+
+    def read(self, until: int | None = None) -> DataFrame:
+        messages = read_table(self.spark, self.data_dir, "feed_messages", spread=True)
+        return messages if until is None else messages.where(F.col("msg_offset") <= until)
+
+    def stream(self, after: int | None = None) -> DataFrame:
+        messages = stream_table(self.spark, self.data_dir, "feed_messages")
+        return messages if after is None else messages.where(F.col("msg_offset") > after)
+
+
+def _drain(query: StreamingQuery) -> None:
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()

@@ -30,10 +30,14 @@ _starting = threading.Lock()
 
 @dataclass(frozen=True)
 class Run:
-    """Where a job keeps its progress, and whether it stays `live` or works off the backlog and ends."""
+    """Where a job keeps its progress, and whether it stays `live` or works off the backlog and ends.
+
+    `after_batch` is called once a batch has been handled, and before the source is asked for the next.
+    """
 
     checkpoint: str
     live: bool = False
+    after_batch: Callable[[], None] | None = None
 
     def part(self, name: str) -> "Run":
         """The run of one of several queries that make up a job."""
@@ -58,10 +62,17 @@ class Run:
         def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
             with scratch.scope():
                 handle(batch, batch_id)
+            if self.after_batch:
+                self.after_batch()
 
         with _settings(changes.sparkSession, _UPDATE_SETTINGS):
             return self.start(changes.writeStream.outputMode("update").foreachBatch(handle_and_tidy), every)
 
+    def repeat(self, spark: SparkSession, action: Callable[[], None], every: timedelta) -> StreamingQuery:
+        """Start a query that calls `action` by the wall clock, whatever any topic does, and fails if that raises."""
+        beats = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+        return self.each_batch(beats, lambda _beat, _batch_id: action(), every)
+
 
 def supervise(starters: Sequence[Callable[[], StreamingQuery]], poll_seconds: float = 0.2) -> None:
     """Start the queries and wait for all to end. If one fails, stop the others and raise its error."""

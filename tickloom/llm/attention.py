@@ -6,7 +6,8 @@ distance. The next token is chosen in two steps, its frequency class and then th
 (Goodman, Classes for Fast Maximum Entropy Training), which is exact and costs the root of a full softmax.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import NamedTuple
@@ -17,8 +18,12 @@ from numpy.lib.stride_tricks import sliding_window_view
 from tickloom.llm.arrays import bounds_of, owners_of, ranges, run_starts
 
 _PADDING = -1
-_LOGIT_LIMIT = 25.0
-_WINDOWS_PER_BATCH = 384
+# Logits are turned into bits by scaling the weights, since powers of two are cheaper than those of e.
+_BITS = 1 / math.log(2)
+_LOGIT_LIMIT = np.float32(25 * _BITS)
+_WINDOWS_PER_BATCH = 1024
+# A batch is worked through in slices whose arrays stay in the processor's cache.
+_WINDOWS_PER_SLICE, _TARGETS_PER_SLICE = 96, 2048
 
 
 @dataclass(frozen=True)
@@ -53,12 +58,17 @@ class _Layers(NamedTuple):
 
 
 class _Attended(NamedTuple):
-    """The states of a batch's scored positions, and what the backward pass needs of the way there."""
+    """The states of some windows' scored positions, and what the backward pass needs of the way there.
+
+    The attention weights are `odds` times `scale`.
+    """
 
     inputs: np.ndarray
+    keys: np.ndarray
     own: np.ndarray
     queries: np.ndarray
-    attention: np.ndarray
+    odds: np.ndarray
+    scale: np.ndarray
     read: np.ndarray
     states: np.ndarray
 
@@ -87,6 +97,7 @@ class AttentionModel:
         self._layer_shapes = [(symbols, width), (width, width), (width, width), (shape.window,)]
         self._layer_shapes += [(classes + symbols, width + 1)]
         self._layer_bounds = bounds_of([np.prod(dimensions) for dimensions in self._layer_shapes])
+        self._embedding_cells = np.arange(symbols * width).reshape(symbols, width)
         self._distances = np.arange(shape.overlap, shape.window)[:, None] - np.arange(shape.window)
 
         self.weights = np.random.default_rng(seed).normal(0, 0.1, self._layer_bounds[-1]).astype(np.float32)
@@ -113,11 +124,11 @@ class AttentionModel:
         """The natural logarithm of every target's probability, with zero for padding."""
         layers = self._layers(self.weights)
         places, targets = self._targets(windows)
-        states = _output_inputs(self._attend(layers, windows).states, places)
+        states, output = _output_inputs(self._attend(layers, windows), places), layers.output * _BITS
         chances = self._share.take(targets)
         for columns, options, picks in self._choices(targets):
-            odds = _bounded_exp(layers.output[options] @ states[:, columns])
-            chances[columns] *= odds.take(picks) / odds.sum(axis=0)
+            odds = _odds(output[options] @ states[:, columns])
+            chances[columns] *= odds.take(picks) / np.add.reduce(odds)
         result = np.zeros((len(windows), self.shape.stride))
         result.ravel()[places] = np.log(chances)
         return result
@@ -134,21 +145,22 @@ class AttentionModel:
         gradient = np.zeros_like(self.weights)
         layers, slopes = self._layers(self.weights), self._layers(gradient)
         places, targets = self._targets(windows)
-        attended = self._attend(layers, windows)
-        states = _output_inputs(attended.states, places)
+        attended = list(self._attend(layers, windows))
+        states, output = _output_inputs(attended, places), layers.output * _BITS
 
         # The spare last row stays zero, and is what padding receives.
         d_targets = np.zeros((len(places) + 1, self.shape.width), gradient.dtype)
         for columns, options, picks in self._choices(targets):
-            errors = _bounded_exp(layers.output[options] @ states[:, columns])
-            errors *= 1 / errors.sum(axis=0)
-            errors.put(picks, errors.take(picks) - 1)
-            slopes.output[options] = errors @ states[:, columns].T
+            errors = _odds(output[options] @ states[:, columns])
+            errors *= 1 / np.add.reduce(errors)
+            errors.ravel()[picks] -= 1
+            slopes.output[options] += errors @ states[:, columns].T
             d_targets[columns] += errors.T @ layers.output[options, :-1]
-        sources = np.full(len(attended.states), len(places))
-        sources[places] = np.arange(len(places))
+        sources = np.full((len(windows), self.shape.stride), len(places))
+        sources.ravel()[places] = np.arange(len(places))
 
-        self._attend_backward(layers, slopes, windows, attended, d_targets.take(sources, axis=0))
+        for part, rows in zip(attended, _slices(len(windows), _WINDOWS_PER_SLICE)):
+            self._attend_backward(layers, slopes, windows[rows], part, d_targets.take(sources[rows].ravel(), axis=0))
         gradient /= len(places)
         return gradient
 
@@ -167,7 +179,9 @@ class AttentionModel:
         """Every softmax that targets pass: which do, its rows of `output`, and their picks in its flat matrix."""
         classes, places = self._class_of.take(targets).astype(np.intp), np.arange(len(targets))
         class_count = len(self._class_bounds) - 1
-        yield slice(len(targets)), slice(class_count), classes * len(targets) + places
+        for columns in _slices(len(targets), _TARGETS_PER_SLICE):
+            own = classes[columns]
+            yield columns, slice(class_count), own * len(own) + places[: len(own)]
 
         sizes = np.bincount(classes, minlength=class_count)
         bounds = bounds_of(sizes)
@@ -176,54 +190,60 @@ class AttentionModel:
             if start < stop:
                 yield slice(start, stop), slice(*options), picks[start:stop]
 
-    def _attend(self, layers: _Layers, windows: np.ndarray) -> _Attended:
+    def _attend(self, layers: _Layers, windows: np.ndarray) -> Iterator[_Attended]:
+        """Masked attention over the windows, a slice at a time."""
         width, window, stride = self.shape.width, self.shape.window, self.shape.stride
-        inputs = layers.embedding.take(windows[:, :-1], axis=0)
-        own = inputs[:, -stride:].reshape(-1, width)
-        queries = (own @ layers.query).reshape(-1, stride, width)
-
-        attention = _bounded_exp(queries @ inputs.transpose(0, 2, 1))
         causal_mask = self._distances >= 0
-        attention *= np.exp(layers.distance_bias)[self._distances] * causal_mask
-        attention *= 1 / (attention.reshape(-1, window) @ np.ones(window, own.dtype)).reshape(-1, stride, 1)
-
-        read = (attention @ inputs).reshape(-1, width)
-        return _Attended(inputs, own, queries, attention, read, own + read @ layers.value)
+        reach = np.exp(layers.distance_bias)[self._distances] * causal_mask
+        query, ones = layers.query * _BITS, np.ones(window, reach.dtype)
+        for rows in _slices(len(windows), _WINDOWS_PER_SLICE):
+            inputs = layers.embedding.take(windows[rows, :-1], axis=0)
+            keys, own = inputs.transpose(0, 2, 1).copy(), inputs[:, -stride:].reshape(-1, width)
+            queries = (own @ query).reshape(-1, stride, width)
+            odds = _odds(queries @ keys)
+            odds *= reach
+            scale = np.repeat(1 / (odds.reshape(-1, window) @ ones), width).reshape(own.shape)
+            read = (odds @ inputs).reshape(own.shape) * scale
+            yield _Attended(inputs, keys, own, queries, odds, scale, read, own + read @ layers.value)
 
     def _attend_backward(
         self, layers: _Layers, slopes: _Layers, windows: np.ndarray, attended: _Attended, d_states: np.ndarray
     ) -> None:
-        inputs, own, queries, attention, read, _ = attended
-        slopes.value[:] = read.T @ d_states
-        d_read = d_states @ layers.value.T
+        inputs, keys, own, queries, odds, scale, read, _ = attended
+        slopes.value[:] += read.T @ d_states
+        d_read = (d_states @ layers.value.T.copy() * scale).reshape(queries.shape)
 
-        d_logits = d_read.reshape(queries.shape) @ inputs.transpose(0, 2, 1)
-        d_logits -= np.einsum("ij,ij->i", d_read, read).reshape(len(windows), -1, 1)
-        d_logits *= attention
-        distances = self._distances.clip(0).ravel()
-        slopes.distance_bias[:] = np.bincount(distances, d_logits.sum(axis=0).ravel(), self.shape.window)
+        d_logits = d_read @ keys
+        d_logits -= (d_read * read.reshape(queries.shape)) @ np.ones(keys.shape[1:], keys.dtype)
+        d_logits *= odds
+        distances = np.maximum(self._distances, 0).ravel()
+        slopes.distance_bias[:] += np.bincount(distances, np.add.reduce(d_logits).ravel(), self.shape.window)
 
         d_queries = (d_logits @ inputs).reshape(own.shape)
-        slopes.query[:] = own.T @ d_queries
-        d_inputs = attention.transpose(0, 2, 1) @ d_read.reshape(queries.shape)
-        d_inputs += d_logits.transpose(0, 2, 1) @ queries
-        d_inputs[:, -self.shape.stride :] += (d_states + d_queries @ layers.query.T).reshape(queries.shape)
+        slopes.query[:] += own.T @ d_queries
+        d_inputs = odds.transpose(0, 2, 1) @ d_read
+        d_inputs += d_logits.transpose(0, 2, 1) @ (queries * (1 / _BITS))
+        d_inputs[:, -self.shape.stride :] += (d_states + d_queries @ layers.query.T.copy()).reshape(queries.shape)
+        cells = self._embedding_cells.take(windows[:, :-1], axis=0)
+        np.add.at(slopes.embedding.ravel(), cells.ravel(), d_inputs.ravel())
+
 
-        symbols = windows[:, :-1].clip(0).astype(np.intp).ravel()
-        for column, d_column in enumerate(d_inputs.reshape(len(symbols), -1).T):
-            slopes.embedding[:, column] = np.bincount(symbols, d_column, len(slopes.embedding))
+def _slices(length: int, step: int) -> list[slice]:
+    return [slice(start, min(start + step, length)) for start in range(0, length, step)]
 
 
-def _output_inputs(states: np.ndarray, places: np.ndarray) -> np.ndarray:
+def _output_inputs(attended: Iterable[_Attended], places: np.ndarray) -> np.ndarray:
     """The states at the places as columns, above a row of ones for the bias."""
-    columns = np.ones((states.shape[1] + 1, len(places)), states.dtype)
-    columns[:-1] = states.take(places, axis=0).T
-    return columns
+    states = np.concatenate([part.states for part in attended])
+    inputs = np.ones((states.shape[1] + 1, len(places)), states.dtype)
+    for columns in _slices(len(places), _TARGETS_PER_SLICE):
+        inputs[:-1, columns] = states.take(places[columns], axis=0).T
+    return inputs
 
 
-def _bounded_exp(logits: np.ndarray) -> np.ndarray:
-    """The exponentials, in place, of logits held to a range in which no softmax overflows or gives zero."""
-    return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+def _odds(bits: np.ndarray) -> np.ndarray:
+    """Two to the given powers, in place, held to a range in which no softmax overflows or gives zero."""
+    return np.exp2(bits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=bits), out=bits)
 
 
 class Adam:

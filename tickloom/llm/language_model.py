@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from tickloom import scratch
 from tickloom.llm.arrays import bounds_of, from_binary, to_binary
 from tickloom.llm.attention import Adam, AttentionModel, Shape
-from tickloom.llm.subwords import SubwordEncoder, load_tokenizer
+from tickloom.llm.subwords import SubwordEncoder, join_parts, load_tokenizer
 from tickloom.llm.unigrams import FREQUENT_BYTES, PARTIAL_COLUMNS, FrequentWords, UnigramModel, lowered_words
-from tickloom.llm.words import small_batches, text_or_empty
+from tickloom.llm.words import find, small_batches, text_or_empty
 from tickloom.models.shipping import broadcast
 
 _WARM_UP_STEPS = 8
@@ -68,23 +68,44 @@ def score_documents(
     )
 
 
+class _Lexicon:
+    """The subword ids of words. A worker tokenizes the corpus's frequent words once, and others as they come."""
+
+    def __init__(self, encoder: SubwordEncoder, frequent: FrequentWords):
+        self.frequent = frequent
+        self._encoder, self._frequent_ids = encoder, None
+
+    def ids_of(self, words: pa.Array, places: np.ndarray) -> pa.Array:
+        """A list of ids for each word, given its place among the frequent ones or -1."""
+        if self._frequent_ids is None:
+            self._frequent_ids = self._after_space(self.frequent.words)
+        is_rare = places < 0
+        known = self._frequent_ids.take(places[~is_rare])
+        both = pa.concat_arrays([known, self._after_space(words.filter(is_rare))])
+        return both.take(np.where(is_rare, len(known) + np.cumsum(is_rare), np.cumsum(~is_rare)) - 1)
+
+    def _after_space(self, words: pa.Array) -> pa.Array:
+        return self._encoder.tokenize(pc.binary_replace_slice(words, 0, 0, " "))
+
+
 class EncodedCorpus:
     """Texts as stored `rows` with a unique `row`, subword `ids`, and what the unigram model can tell at once."""
 
     def __init__(self, texts: DataFrame, encoder: SubwordEncoder, frequent: FrequentWords):
         end_id = self._end_id = encoder.vocabulary_size
         id_type = self._id_type = np.min_scalar_type(end_id)
-        shared = broadcast(texts.sparkSession, (encoder, frequent))
+        shared = broadcast(texts.sparkSession, _Lexicon(encoder, frequent))
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            own_encoder, own_frequent = shared.value
+            lexicon = shared.value
             for batch in small_batches(batches):
                 words, codes, word_counts = lowered_words(batch["text"])
-                ids, sizes = own_encoder.encode_parts(pc.binary_replace_slice(words, 0, 0, " "), codes, word_counts)
+                places = find(words, lexicon.frequent.words)
+                ids, sizes = join_parts(lexicon.ids_of(words, places), codes, word_counts)
                 ended = np.insert(ids.astype(id_type), bounds_of(sizes)[1:], end_id)
                 columns = {name: batch[name] for name in batch.column_names if name != "text"}
                 columns |= {"ids": to_binary(ended, sizes + 1), "n_subwords": sizes + 1}
-                yield pa.record_batch(columns | own_frequent.partial_scores(words, codes, word_counts))
+                yield pa.record_batch(columns | lexicon.frequent.partial_scores(words, codes, word_counts, places))
 
         schema = f"{texts.drop('text').schema.toDDL()}, ids binary, n_subwords long, {PARTIAL_COLUMNS}"
         encoded = texts.mapInArrow(encode, schema).withColumn("row", F.monotonically_increasing_id())

@@ -50,7 +50,7 @@ class SubwordEncoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, number in vocabulary.items():
             self._token_bytes[number] = len(token.encode() if token in added else token)
-        self._ids_of = WordMemo(self._tokenize)
+        self._ids_of = WordMemo(self.tokenize)
 
     @property
     def vocabulary_size(self) -> int:
@@ -65,14 +65,9 @@ class SubwordEncoder:
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         parts, codes = distinct(to_binary(data, np.diff(cuts)))
-        return self.encode_parts(parts, codes, np.diff(np.searchsorted(cuts, text_bounds)))
+        return join_parts(self._ids_of(parts), codes, np.diff(np.searchsorted(cuts, text_bounds)))
 
-    def encode_parts(self, parts: pa.Array, codes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """As `encode`, for texts given as `sizes` codes each into distinct parts, which are encoded one by one."""
-        lists = self._ids_of(parts).take(codes)
-        return lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy()[bounds_of(sizes)]).astype(np.int64)
-
-    def _tokenize(self, parts: pa.Array) -> pa.Array:
+    def tokenize(self, parts: pa.Array) -> pa.Array:
         """Each part's ids. Parts are strung together where that is safe, as a call costs more than a word."""
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
@@ -92,6 +87,12 @@ class SubwordEncoder:
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
 
+def join_parts(ids: pa.Array, codes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All ids, and how many each text has, for texts of `sizes` parts each, whose `codes` point into lists of ids."""
+    lists = ids.take(codes)
+    return lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy()[bounds_of(sizes)]).astype(np.int64)
+
+
 def _safe_cuts(data: np.ndarray) -> np.ndarray:
     """For every position up to and including the end, whether a break and a visible character follow."""
     safe = np.zeros(len(data) + 1, bool)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickloom import scratch
 from tickloom.llm.arrays import bounds_of, owners_of
-from tickloom.llm.words import Words, distinct, find, small_batches
+from tickloom.llm.words import Words, distinct, small_batches
 
 FREQUENT_BYTES = 12 * 2**20
 PARTIAL_COLUMNS = "n_tokens long, n_known long, log_counts double, rare array<string>"
@@ -40,9 +40,14 @@ class FrequentWords:
     counts: np.ndarray
     ends: int
 
-    def partial_scores(self, words: pa.Array, codes: np.ndarray, sizes: np.ndarray) -> dict[str, pa.Array]:
-        """The `PARTIAL_COLUMNS` of texts given as `lowered_words`: sums so far, and the words still to look up."""
-        counts = np.append(self.counts, 0).take(find(words, self.words))
+    def partial_scores(
+        self, words: pa.Array, codes: np.ndarray, sizes: np.ndarray, places: np.ndarray
+    ) -> dict[str, pa.Array]:
+        """The `PARTIAL_COLUMNS` of texts given as `lowered_words`: sums so far, and the words still to look up.
+
+        `places` says where each of the words is among the frequent ones, or -1.
+        """
+        counts = np.append(self.counts, 0).take(places)
         owners, is_rare = owners_of(sizes), (counts == 0).take(codes)
         rare_sizes = np.bincount(owners[is_rare], minlength=len(sizes))
         log_counts = np.bincount(owners, np.log10(counts + 1).take(codes), len(sizes)) + np.log10(self.ends + 1)

@@ -39,8 +39,8 @@ class MarkovSettings:
     """How the models are trained and applied.
 
     A context has up to `longest_context` characters, and counts only if seen `least_count` times. One in
-    `calibration_folds` of the ruled URLs is held back. The `broadcast_grams` commonest runs of characters are
-    looked up by a broadcast, so that only rare ones are shuffled.
+    `calibration_folds` of the ruled URLs is held back. The commonest runs of characters, at most
+    `broadcast_grams`, are looked up by a broadcast, so that only rare ones are shuffled.
     """
 
     longest_context: int = 4
@@ -108,7 +108,9 @@ def _scores(ruled: DataFrame, settings: MarkovSettings) -> DataFrame:
     counts = scratch.materialize(grams.groupBy("gram").agg(*taught, F.count("*").alias("uses")), "grams")
     ratios = scratch.materialize(_log_ratios(counts, settings), "ratios")
 
-    common = ratios.orderBy(F.desc("uses"), "gram").limit(settings.broadcast_grams).drop("uses")
+    # Fewer than n grams can each have more than one nth of all uses.
+    all_uses = counts.agg(F.zeroifnull(F.sum("uses"))).first()[0]
+    common = ratios.where(F.col("uses") > all_uses / settings.broadcast_grams).drop("uses")
     looked_up = grams.join(F.broadcast(common), "gram", "left")
     missed = F.when(F.col("log_ratio").isNull(), F.col("gram")).alias("gram")
     parts = looked_up.groupBy("row", missed).agg(F.sum("log_ratio").alias("total"), F.count("*").alias("length"))

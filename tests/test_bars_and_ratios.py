@@ -98,6 +98,13 @@ def test_means_as_known_see_each_revision_only_from_its_batch_on(spark):
     )
 
 
+def test_one_products_single_batch_is_replayed_in_several_blocks(spark, many_blocks):
+    log = flat_bars(spark, {"A": range(2000)}).withColumn("batch_id", F.lit(7))
+    means = ratios.means_as_known(log)
+    assert len(means.inputFiles()) > 1
+    assert_rows(means, [("A", 7, at(2000), 1998.0)])
+
+
 def test_a_late_message_about_an_old_bar_displaces_nothing(spark):
     rows = [("A", at(minute), 1.0, minute) for minute in range(40)] + [("A", at(39), None, 40), ("A", at(1), 2.0, 41)]
     received = frame(spark, "product_id string, start_time timestamp, close double, message_id long", rows)

@@ -9,7 +9,9 @@ from tickloom.catalog import JOBS, purpose
 from tickloom.cli import main
 from tickloom.plans import bars_sql
 from tickloom.plans.common_sql import MINUTE_BARS, SOCKET
+from tickloom.sources.topics import KafkaTopic
 from tickloom.sources.workspace import Workspace
+from tickloom.streaming.launch import SplicedBars
 
 
 def test_list_names_every_job_with_its_purpose(capsys):
@@ -49,3 +51,22 @@ def test_the_app_reads_what_the_bridge_published_and_tracks_the_given_pair(spark
     expected = f"WITH {SOCKET}, {MINUTE_BARS} SELECT * FROM minute_bars WHERE product_id = 'ETH-BTC'"
     assert_matches_sql(work.bar_tables(["ETH-BTC"])["ETH-BTC"].read(), awkward_dir, expected)
     assert [row.product_id for row in work.ratio_table().read().collect()] == ["cross"]
+
+
+def test_launch_backfills_and_polls_divide_what_the_bridge_published(spark, awkward_dir, tmp_path):
+    places = ["--topic", str(tmp_path / "topic"), "--out", str(tmp_path)]
+    for command in (["bridge", awkward_dir], ["launch"], ["polls", awkward_dir]):
+        main([*command, *places], spark)
+    bars = SplicedBars.in_workspace(Workspace(spark, str(tmp_path))).read().drop("live_ticks", "retained_ticks")
+    assert_matches_sql(bars, awkward_dir, f"WITH {SOCKET}, {MINUTE_BARS} SELECT * FROM minute_bars")
+    assert not spark.read.parquet(str(tmp_path / "polls" / "ratios")).isEmpty()
+
+
+def test_kafka_options_reach_the_connector(spark, tmp_path, monkeypatch):
+    def refuse(topic):
+        raise ConnectionError(topic.consumer_options()["startingOffsets"])
+
+    monkeypatch.setattr(KafkaTopic, "stream", refuse)
+    kafka = ["--kafka", "broker.example:9092", "--kafka-option", "startingOffsets", "latest"]
+    with pytest.raises(ConnectionError, match="latest"):
+        main(["app", "--topic", "ticks", "--out", str(tmp_path), *kafka], spark)

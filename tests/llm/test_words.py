@@ -53,9 +53,8 @@ def test_a_full_memo_still_answers_for_every_word(monkeypatch):
     assert asked == ["a", "bb", "ccc", "ccc"]
 
 
-def test_small_batches_keep_every_text_whole(monkeypatch):
-    monkeypatch.setattr(words, "_BATCH_BYTES", 4)
+def test_small_batches_keep_every_text_whole():
     texts = ["", "abc", "longer than a batch", "", "de", "f"]
-    batches = [batch.to_pylist() for batch in words.small_batches([pa.array(texts), pa.array([], pa.string())])]
+    batches = [batch.to_pylist() for batch in words.small_batches([pa.array(texts), pa.array([], pa.string())], 4)]
     assert len(batches) > 1
     assert sum(batches, []) == texts

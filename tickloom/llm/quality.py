@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 
 from tickloom.llm.arrays import HASH_MULTIPLIER, bounds_of, buckets_of, from_binary, owners_of
 from tickloom.llm.classifiers import SampleBound, labelled_sample, sigmoid
-from tickloom.llm.words import Words, distinct, small_batches
+from tickloom.llm.words import SLICE_BYTES, Words, distinct, small_batches
 
 
 def _kind_bits() -> np.ndarray:
@@ -106,7 +106,7 @@ class QualityModel:
         """Learn from texts in memory, in the order given."""
         constant = 2**features.bits
         examples = []
-        for batch in small_batches([texts]):
+        for batch in small_batches([texts], SLICE_BYTES):
             rows, buckets, values = features.of(batch)
             for start, stop in pairwise(np.searchsorted(rows, np.arange(len(batch) + 1))):
                 indices = np.append(buckets[start:stop], constant).astype(np.int32)
@@ -116,8 +116,12 @@ class QualityModel:
 
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The chance that each text is of good quality."""
+        dots = [self._dot_products(batch) for batch in small_batches([texts], SLICE_BYTES)]
+        return sigmoid(np.concatenate([np.empty(0), *dots]) + self.intercept)
+
+    def _dot_products(self, texts: pa.Array) -> np.ndarray:
         rows, buckets, values = self.features.of(texts)
-        return sigmoid(np.bincount(rows, self.weights.take(buckets) * values, len(texts)) + self.intercept)
+        return np.bincount(rows, self.weights.take(buckets) * values, len(texts))
 
 
 def fit_quality_model(

@@ -4,7 +4,7 @@ The kernel is that of Lodhi et al., Text Classification using String Kernels: tw
 same three letters occur in both in the same order, and an occurrence counts less for every letter that it skips.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence, Sized
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 from tickloom.llm.arrays import bounds_of, buckets_of, from_binary, owners_of, ranges, run_starts, spans, to_binary
-from tickloom.llm.words import distinct
+from tickloom.llm.words import SLICE_BYTES, distinct, small_batches
 
 LETTER = np.dtype("<u2")
 
@@ -55,6 +55,13 @@ class SentenceReader:
 
     def read(self, texts: pa.Array) -> Sentences:
         """The sentences of all the texts. A text without letters has none."""
+        batches = list(small_batches([texts], SLICE_BYTES)) or [texts]
+        words, sentence, word, text = zip(*map(self._read_slice, batches))
+        all_words, codes = distinct(pa.concat_arrays(words))
+        word = codes.take(_numbered_through(word, words))
+        return Sentences(all_words, _numbered_through(sentence, text), word, _numbered_through(text, batches))
+
+    def _read_slice(self, texts: pa.Array) -> Sentences:
         lines = [f"{text}\n".encode("utf-16-le") for text in texts.to_pylist()]
         codes = self._codes.take(np.frombuffer(b"".join(lines), LETTER))
         is_letter = codes > _LINE_END
@@ -73,7 +80,14 @@ class SentenceReader:
         starts_sentence = ranges(0, words_between_stops) % _LONGEST_SENTENCE == 0
         pairs = np.sort((np.cumsum(starts_sentence) - 1) << 32 | word)
         pairs = pairs.take(run_starts(pairs))
-        return Sentences(words, pairs >> 32, pairs & (2**32 - 1), owners[firsts][starts_sentence])
+        numbers = (pairs >> 32, pairs & (2**32 - 1), owners[firsts][starts_sentence])
+        return Sentences(words, *(column.astype(np.int32) for column in numbers))
+
+
+def _numbered_through(numbers: Sequence[np.ndarray], counted: Sequence[Sized]) -> np.ndarray:
+    """Places within each of several lists, as places in the lists joined."""
+    offsets = bounds_of([len(items) for items in counted]).tolist()
+    return np.concatenate([own + offset for own, offset in zip(numbers, offsets)])
 
 
 def _edged_letters(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:

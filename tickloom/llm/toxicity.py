@@ -127,11 +127,7 @@ def fit_sentence_svm(sentences: Sentences, toxic: np.ndarray, settings: SvmSetti
     negatives = np.sort(random.permutation(clean)[: settings.hard_sentences])
     for remaining in reversed(range(settings.passes)):
         landmarks = Landmarks(sentences.words.take(chosen), settings.kernel)
-        examples = np.union1d(positives, negatives)
-        kernel = np.vstack([_sentence_kernel(landmarks, sentences, examples), *landmarks.similarities(disguised)])
-        is_toxic = np.append(toxic[sentences.text[examples]], np.ones(len(disguised), bool))
-        whitening = landmarks.whitening()
-        svm = SentenceSvm(landmarks, whitening @ _separate(kernel @ whitening, is_toxic, -1, settings.cost))
+        svm = _fit_examples(landmarks, sentences, toxic, np.union1d(positives, negatives), disguised, settings.cost)
         if remaining:
             terms = svm.word_terms(sentences.words)
             negatives = np.union1d(negatives, _highest(svm.margins(sentences, terms), clean, settings.hard_sentences))
@@ -140,6 +136,16 @@ def fit_sentence_svm(sentences: Sentences, toxic: np.ndarray, settings: SvmSetti
     return svm
 
 
+def _fit_examples(
+    landmarks: Landmarks, sentences: Sentences, toxic: np.ndarray, picked: np.ndarray, disguised: pa.Array, cost: float
+) -> SentenceSvm:
+    """The machine for the picked sentences, and for the disguised words as toxic sentences of their own."""
+    whitening = landmarks.whitening()
+    points = np.vstack([_sentence_kernel(landmarks, sentences, picked), *landmarks.similarities(disguised)]) @ whitening
+    is_toxic = np.append(toxic[sentences.text[picked]], np.ones(len(disguised), bool))
+    return SentenceSvm(landmarks, whitening @ _separate(points, is_toxic, -1, cost))
+
+
 def _pool(margins: np.ndarray, owners: np.ndarray, texts: int) -> np.ndarray:
     """Per text the highest margin, and the logarithms of its summed evidence and of its number of sentences.
 
@@ -163,7 +169,7 @@ def _telling_pairs(sentences: Sentences, toxic: np.ndarray) -> np.ndarray:
     expect. Stems pool the evidence for words whose single forms are rare.
     """
     texts = sentences.text[sentences.sentence]
-    uses = np.sort(texts << 32 | sentences.word)
+    uses = np.sort(texts.astype(np.int64) << 32 | sentences.word)
     uses = uses[run_starts(uses)]
     in_toxic, in_clean = (
         np.bincount(uses[toxic[uses >> 32] == kind] & (2**32 - 1), minlength=len(sentences.words))
@@ -204,16 +210,16 @@ def _sentence_kernel(landmarks: Landmarks, sentences: Sentences, picked: np.ndar
 def _separate(points: np.ndarray, positive: np.ndarray, intercept: float, cost: float) -> np.ndarray:
     """The normal of the soft-margin hyperplane with that intercept, by Newton's method on the squared hinge loss."""
     signs = np.where(positive, 1.0, -1.0)
-    signed, wanted = points * signs[:, None], 1 - signs * intercept
+    wanted = 1 - signs * intercept
 
     def loss(normal: np.ndarray) -> float:
-        return normal @ normal + cost * np.square((wanted - signed @ normal).clip(0)).sum()
+        return normal @ normal + cost * np.square((wanted - signs * (points @ normal)).clip(0)).sum()
 
     normal = np.zeros(points.shape[1])
     while True:
-        short = signed @ normal < wanted
-        inside = signed[short]
-        step = np.linalg.solve(np.eye(len(normal)) / cost + inside.T @ inside, wanted[short] @ inside) - normal
+        short = signs * (points @ normal) < wanted
+        inside, goals = points[short], (signs * wanted)[short]
+        step = np.linalg.solve(np.eye(len(normal)) / cost + inside.T @ inside, goals @ inside) - normal
         before = loss(normal)
         while loss(normal + step) > before:
             step /= 2

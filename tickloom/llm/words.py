@@ -13,6 +13,8 @@ from tickloom.llm.arrays import spans
 
 # The text that a task works on at a time. Its working arrays are some twenty times as large.
 _BATCH_BYTES = 3 * 2**20
+# For work that gains nothing from meeting the same word often.
+SLICE_BYTES = 2**19
 _MEMO_BYTES = 32 * 2**20
 
 
@@ -21,12 +23,16 @@ def text_or_empty(text: Column | str) -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def small_batches(batches: Iterable[pa.Array | pa.RecordBatch]) -> Iterator[pa.Array | pa.RecordBatch]:
-    """Texts, or rows with a `text`, in slices of a few megabytes. A longer text stays whole."""
+def small_batches(
+    batches: Iterable[pa.Array | pa.RecordBatch], size: int = _BATCH_BYTES
+) -> Iterator[pa.Array | pa.RecordBatch]:
+    """Texts, or rows with a `text`, in slices of about `size` bytes. A longer text stays whole."""
     for batch in batches:
         texts = batch["text"] if isinstance(batch, pa.RecordBatch) else batch
-        for span in spans(pc.binary_length(texts).to_numpy(), _BATCH_BYTES):
+        for span in spans(pc.binary_length(texts).to_numpy(), size):
             yield batch[span]
+    # The process lives on after this work, and Arrow would keep its peak memory for it.
+    pa.default_memory_pool().release_unused()
 
 
 class Words(NamedTuple):

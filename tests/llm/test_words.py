@@ -1,5 +1,8 @@
 """Words and subwords inside a task."""
 
+import random
+from itertools import product
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -26,6 +29,16 @@ def test_the_encoder_gives_the_tokenizers_ids(tokenizer, encoder, texts):
     assert [part.tolist() for part in np.split(ids, sizes.cumsum()[:-1])] == expected
 
 
+@pytest.mark.parametrize("visible", ["0", "<|endoftext|>"])
+def test_no_run_of_white_space_is_cut_wrongly_whatever_follows_it(tokenizer, visible):
+    signs = ["\n", " ", "\t", "\u00a0", "'s", visible]
+    texts = ["".join(parts) for length in range(6) for parts in product(signs, repeat=length)]
+    random.Random(1).shuffle(texts)
+    ids, sizes = SubwordEncoder(tokenizer).encode(pa.array(texts))
+    found = zip(texts, np.split(ids, sizes.cumsum()[:-1]))
+    assert [text for text, own in found if own.tolist() != tokenizer.encode(text, add_special_tokens=False).ids] == []
+
+
 def test_a_tokenizer_that_changes_its_input_is_refused():
     with pytest.raises(ValueError, match="byte-level"):
         load_tokenizer(default_tokenizer_path().replace("byte_bpe_50k", "word_bpe_49k"))

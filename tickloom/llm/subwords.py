@@ -38,9 +38,10 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
 class SubwordEncoder:
     """Gives the ids of `tokenizer.encode(text, add_special_tokens=False)`, several times as fast.
 
-    No token reaches across the point before a space or line feed that a visible character follows. Texts are cut
-    at those points, and the ids of the parts are remembered. Broadcast the encoder, so that each Python worker
-    loads it once and keeps what it has remembered from task to task.
+    No token reaches across the point before a space or line feed that a visible character of the same text
+    follows, unless that character starts a special token. Texts are cut at those points, and the ids of the parts
+    are remembered. Broadcast the encoder, so that each Python worker loads it once and keeps what it has
+    remembered from task to task.
     """
 
     def __init__(self, tokenizer: Tokenizer):
@@ -50,6 +51,7 @@ class SubwordEncoder:
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         for token, number in vocabulary.items():
             self._token_bytes[number] = len(token.encode() if token in added else token)
+        self._starts_word = _IS_VISIBLE & ~np.isin(np.arange(256), [token.encode()[0] for token in added])
         self._ids_of = WordMemo(self.tokenize)
 
     @property
@@ -61,7 +63,7 @@ class SubwordEncoder:
         """The ids of all texts in one array, and how many each has."""
         data, sizes = from_binary(texts)
         text_bounds = bounds_of(sizes)
-        is_cut = _safe_cuts(data)
+        is_cut = self._safe_cuts(data, text_bounds)
         is_cut[text_bounds] = True
         cuts = np.flatnonzero(is_cut)
         parts, codes = distinct(to_binary(data, np.diff(cuts)))
@@ -73,9 +75,8 @@ class SubwordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         data, sizes = from_binary(parts)
         bounds = bounds_of(sizes)
-        starts_text = ~_safe_cuts(data)[bounds]
+        starts_text = ~self._safe_cuts(data, bounds)[bounds]
         starts_text[::_WORDS_PER_TEXT] = True
-        starts_text[:-1] |= sizes < 2
         texts = to_binary(data, np.diff(bounds[starts_text])).cast(pa.string()).to_pylist()
         found = [np.empty(0, np.int32)]
         for first in range(0, len(texts), _TEXTS_PER_CALL):
@@ -86,15 +87,14 @@ class SubwordEncoder:
         offsets = np.searchsorted(bounds_of(self._token_bytes[ids]), bounds)
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
+    def _safe_cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """For every position up to and including the end, whether a break and a word follow within one text."""
+        word_follows = np.append(self._starts_word.take(data), [False, False])
+        word_follows[bounds] = False
+        return np.append(_IS_BREAK.take(data), False) & word_follows[1:]
+
 
 def join_parts(ids: pa.Array, codes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All ids, and how many each text has, for texts of `sizes` parts each, whose `codes` point into lists of ids."""
     lists = ids.take(codes)
     return lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy()[bounds_of(sizes)]).astype(np.int64)
-
-
-def _safe_cuts(data: np.ndarray) -> np.ndarray:
-    """For every position up to and including the end, whether a break and a visible character follow."""
-    safe = np.zeros(len(data) + 1, bool)
-    safe[:-2] = _IS_BREAK.take(data[:-1]) & _IS_VISIBLE.take(data[1:])
-    return safe

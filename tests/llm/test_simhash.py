@@ -70,3 +70,10 @@ def test_one_document_of_each_group_stays(spark):
 
 def test_an_empty_corpus_has_no_groups(spark):
     assert drop_near_duplicates(table(spark, [], DOCUMENT)).collect() == []
+
+
+def test_texts_with_unique_ids_are_not_shuffled_to_drop_a_few(spark, capsys):
+    kept = drop_near_duplicates(table(spark, [(1, "a b"), (2, "A  b"), (3, "c d"), (None, "e f")], DOCUMENT))
+    assert {row.doc_id for row in kept.collect()} == {1, 3, None}
+    kept.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out

@@ -69,9 +69,17 @@ def drop_near_duplicates(
     Of rows with the same id and text one stays. Rows without id cannot be told apart, so each of their texts stays.
     """
     groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    outranked = groups.groupBy("doc_id").agg(F.bool_and(F.col("doc_id") != F.col("component_id")).alias("outranked"))
-    dropped = scratch.materialize(outranked.where("outranked").select("doc_id"), "duplicates")
-    return docs.join(dropped, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs["*"])
+    outranked = F.bool_and(F.col("doc_id") != F.col("component_id")).eqNullSafe(True)
+    ids = groups.groupBy("doc_id").agg(outranked.alias("outranked"), (F.count("*") > 1).alias("repeated"))
+    listed = scratch.materialize(ids.where("outranked OR repeated").drop("repeated"), "duplicates")
+    same_id = docs["doc_id"].eqNullSafe(listed["doc_id"])
+    kept = docs.join(listed, same_id, "left_anti")
+
+    # Only rows that share an id are compared by their texts. Usually there are none, which saves a second scan.
+    repeated = listed.where(~F.col("outranked"))
+    if repeated.isEmpty():
+        return kept
+    return kept.union(docs.join(repeated, same_id, "left_semi").dropDuplicates(["doc_id", "text"]))
 
 
 def fingerprint_groups(prints: DataFrame, max_distance: int = MAX_DISTANCE, tile_size: int = TILE_SIZE) -> DataFrame:
